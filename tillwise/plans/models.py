@@ -66,6 +66,12 @@ class Inputs:
             df = df.filter(F.col("landed_at") <= F.lit(self.landed_by).cast("timestamp_ntz"))
         return df
 
+    def with_tables(self, **tables: DataFrame) -> "Inputs":
+        """Use already stored tables (sales, indicators, weather, operations)
+        instead of loading them from the feeds."""
+        self.__dict__.update(tables)
+        return self
+
     @cached_property
     def sales(self) -> DataFrame:
         return L.load_retail_sales_from(self._feed("sales_feed"), self.now)
@@ -353,8 +359,11 @@ def feature_engineering_observed_from(stg_sales: DataFrame, stg_fred: DataFrame,
 class Models:
     """Every model of one run, built lazily from :class:`Inputs`."""
 
-    def __init__(self, inputs: Inputs):
+    def __init__(self, inputs: Inputs, **built: DataFrame):
+        """``built`` supplies models already materialised (for example read
+        back from published tables); the rest are derived on demand."""
         self.inputs = inputs
+        self.__dict__.update(built)
 
     @cached_property
     def stg_census_retail_sales(self):
