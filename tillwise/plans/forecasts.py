@@ -4,18 +4,18 @@ The forecast log is joined to the stored sales table on (month, state,
 store_id) -- a shuffle join of two tables that both grow with the number of
 stores.  Error metrics are combining aggregates.
 
-``demand_forecast`` trains a gradient-boosted regressor (Spark MLlib) on the
-feature view.  It predicts the ratio of a month's sales to the previous
-month's, from features known before the month starts, so one model serves
-stores of every size; the forecast is that ratio times the previous month's
-sales.  Training and scoring are distributed MLlib jobs.
+``demand_forecast`` learns, with Spark MLlib, how to weigh several simple
+forecasts of a store-month (previous month, three-month mean, last year,
+last year adjusted by the recent year-over-year change), each scaled by the
+seasonal-naive baseline so one model serves stores of every size.  Only
+values from earlier months enter.  Training and scoring are distributed.
 """
 
 from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import safe_divide
@@ -128,77 +128,74 @@ def naive_forecast_baseline(spark: SparkSession, data_dir: str,
 
 TRAIN_CUTOFF = date(2024, 7, 1)
 SCORE_END = date(2024, 12, 1)
+CANDIDATES = ["c_seasonal", "c_prev_month", "c_moving_avg", "c_prev_year"]
 
 
-def _ratio_features(c: str) -> list:
-    """Predictors known before the target month, scaled by the previous
-    month's sales so stores of any size share one model."""
-    prev = F.col(f"prev_month_{c}")
-    cols = [
-        safe_divide(f"prev_2month_{c}", prev).alias(f"r2_{c}"),
-        safe_divide(f"prev_year_{c}", prev).alias(f"ry_{c}"),
-        safe_divide(f"moving_avg_3m_{c}", prev).alias(f"rm_{c}"),
-    ]
-    return cols
+def _design(features: DataFrame, c: str) -> DataFrame:
+    """Candidate forecasts for category ``c``, each divided by the baseline.
 
-
-PREDICTORS = ["month_number", "month_sin", "month_cos", "is_winter", "is_summer",
-              "is_holiday_season", "normalized_confidence", "normalized_unemployment",
-              "inflation_rate", "is_freezing", "is_cold", "is_mild", "is_hot", "is_dry",
-              "is_heavy_rain"]
-
-
-def _design(features: DataFrame, c: str) -> tuple[DataFrame, list[str]]:
+    The baseline is last year's same month, else the mean of the three
+    previous months.  Candidates use only earlier rows of the store's series:
+    the previous month, the three-month mean, last year's value, and last
+    year's value scaled by the year-over-year change of the last three
+    months (lags 1-3 over lags 13-15).  Dividing by the baseline lets stores
+    of every size share one model.
+    """
+    w = Window.partitionBy("state", "store_id").orderBy("month")
+    t = F.col(f"target_{c}")
     df = features.select(
-        "month", "state", "store_id", f"target_{c}", f"prev_month_{c}",
-        f"prev_year_{c}", f"moving_avg_3m_{c}", *PREDICTORS, *_ratio_features(c))
-    inputs = [*PREDICTORS, f"r2_{c}", f"ry_{c}", f"rm_{c}"]
-    # GBT handles missing values poorly; a sentinel outside every real range
-    # keeps "unknown" distinguishable from any observed value.
-    df = df.fillna(-999.0, subset=inputs)
-    return df, inputs
-
-
-def fit_forecaster(features: DataFrame, cutoff: date = TRAIN_CUTOFF, seed: int = 7):
-    """Fit one ratio model per category on rows before ``cutoff``."""
-    from pyspark.ml import Pipeline
+        "month", "state", "store_id", t.alias("y"),
+        F.col(f"prev_month_{c}").alias("p1"), F.col(f"prev_2month_{c}").alias("p2"),
+        F.lag(t, 3).over(w).alias("p3"), F.col(f"prev_year_{c}").alias("p12"),
+        F.lag(t, 13).over(w).alias("p13"), F.lag(t, 14).over(w).alias("p14"),
+        F.lag(t, 15).over(w).alias("p15"), F.col(f"moving_avg_3m_{c}").alias("ma"))
+    base = F.coalesce("p12", "ma")
+    yoy = safe_divide(F.col("p1") + F.col("p2") + F.col("p3"),
+                      F.col("p13") + F.col("p14") + F.col("p15"))
+    cands = {"c_seasonal": F.col("p12") * yoy, "c_prev_month": F.col("p1"),
+             "c_moving_avg": F.col("ma"), "c_prev_year": F.col("p12")}
+    df = df.withColumn("base", base)
+    df = df.select("*", *[safe_divide(v, F.col("base")).alias(k) for k, v in cands.items()])
+    # A missing candidate stands in as the baseline itself (ratio 1).
+    return df.fillna(1.0, subset=CANDIDATES) \
+        .withColumn("label", safe_divide(F.col("y"), F.col("base")))
+
+
+def fit_forecaster(features: DataFrame, cutoff: date = TRAIN_CUTOFF):
+    """Fit one linear stack of the candidates per category (MLlib, Huber
+    loss, so a few extreme months do not dominate) on rows before
+    ``cutoff``."""
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
+    from pyspark.ml.regression import LinearRegression
 
     fitted = {}
+    assembler = VectorAssembler(inputCols=CANDIDATES, outputCol="features")
     for c in CATS:
-        df, inputs = _design(features, c)
-        prev, target = F.col(f"prev_month_{c}"), F.col(f"target_{c}")
-        train = df.filter((F.col("month") < F.lit(cutoff)) & (prev > 0)
-                          & target.isNotNull() & (target >= 0)) \
-            .withColumn("label", F.least(target / prev, F.lit(5.0)))
-        pipe = Pipeline(stages=[
-            VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"),
-            GBTRegressor(featuresCol="features", labelCol="label", maxDepth=4,
-                         maxIter=40, stepSize=0.1, seed=seed, lossType="absolute")])
-        fitted[c] = (pipe.fit(train), inputs)
+        df = _design(features, c)
+        train = df.filter((F.col("month") < F.lit(cutoff)) & (F.col("base") > 0)
+                          & F.col("label").isNotNull() & (F.col("label") < 5))
+        model = LinearRegression(featuresCol="features", labelCol="label",
+                                 loss="huber").fit(assembler.transform(train))
+        fitted[c] = model
     return fitted
 
 
 def score_forecaster(fitted, features: DataFrame, start: date = TRAIN_CUTOFF,
                      end: date = SCORE_END) -> DataFrame:
-    """Forecasts for feature rows with month in [start, end].
+    """Forecasts for feature rows with month in [start, end]: the fitted
+    ratio times the baseline (the baseline itself when it is not positive)."""
+    from pyspark.ml.feature import VectorAssembler
 
-    With a previous month the forecast is ratio x previous sales; without
-    one, the seasonal-naive baseline.
-    """
-    rows = features.filter(F.col("month").between(F.lit(start), F.lit(end)))
-    out = rows.select("month", "state", "store_id")
+    assembler = VectorAssembler(inputCols=CANDIDATES, outputCol="features")
+    out = None
     for c in CATS:
-        model, inputs = fitted[c]
-        df, _ = _design(rows, c)
-        scored = model.transform(df).select(
+        df = _design(features, c).filter(F.col("month").between(F.lit(start), F.lit(end)))
+        scored = fitted[c].transform(assembler.transform(df)).select(
             "month", "state", "store_id",
-            F.when(F.col(f"prev_month_{c}").isNotNull(),
-                   F.greatest(F.col("prediction"), F.lit(0.0)) * F.col(f"prev_month_{c}"))
-            .otherwise(F.coalesce(f"prev_year_{c}", f"moving_avg_3m_{c}"))
-            .alias(f"forecast_{c}_sales"))
-        out = out.join(scored, ["month", "state", "store_id"])
+            F.when(F.col("base") > 0,
+                   F.greatest(F.col("prediction"), F.lit(0.0)) * F.col("base"))
+            .otherwise(F.col("base")).alias(f"forecast_{c}_sales"))
+        out = scored if out is None else out.join(scored, ["month", "state", "store_id"])
     return out
 
 
@@ -212,7 +209,7 @@ def demand_forecast(spark: SparkSession, data_dir: str, now: datetime = L.DEFAUL
 
 
 def run_demand_forecast(spark: SparkSession, data_dir: str, model_root: str,
-                        log_root: str, run_at: datetime, model_name: str = "gbm_ratio",
+                        log_root: str, run_at: datetime, model_name: str = "linear_stack",
                         now: datetime = L.DEFAULT_NOW, cutoff: date = TRAIN_CUTOFF,
                         end: date = SCORE_END) -> DataFrame:
     """The forecasting job: fit, save the models with their training cutoff,
@@ -220,7 +217,7 @@ def run_demand_forecast(spark: SparkSession, data_dir: str, model_root: str,
     feats = models(spark, data_dir, now).feature_engineering
     fitted = fit_forecaster(feats, cutoff)
     stamp = f"{model_name}-cutoff-{cutoff:%Y%m%d}-run-{run_at:%Y%m%dT%H%M%S}"
-    for c, (model, _) in fitted.items():
+    for c, model in fitted.items():
         model.write().overwrite().save(f"{model_root.rstrip('/')}/{stamp}/category_{c}")
     forecasts = score_forecaster(fitted, feats, cutoff, end)
     log = forecasts.select(
