@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import (calendar_columns, cyclical_month,
@@ -277,49 +277,55 @@ def _sales_features(stg_sales: DataFrame) -> DataFrame:
 
 
 def _economic_features(stg_fred: DataFrame) -> DataFrame:
-    """z-scores over all indicator rows; the statistics are one aggregate row."""
-    stats = stg_fred.agg(
-        F.avg("consumer_confidence").alias("_mc"),
-        F.stddev_samp("consumer_confidence").alias("_sc"),
-        F.avg("unemployment_rate").alias("_mu"),
-        F.stddev_samp("unemployment_rate").alias("_su"))
-    return stg_fred.crossJoin(F.broadcast(stats)).select(
-        "month",
-        safe_divide(F.col("consumer_confidence") - F.col("_mc"), F.col("_sc"))
-        .alias("normalized_confidence"),
-        safe_divide(F.col("unemployment_rate") - F.col("_mu"), F.col("_su"))
-        .alias("normalized_unemployment"),
-        "inflation_rate")
+    """z-scores over all indicator rows.
+
+    The statistics are a window over the whole indicator table, which holds
+    one row per month and so stays small; no join is needed.
+    """
+    everything = Window.partitionBy()
+    out = []
+    for col, name in [("consumer_confidence", "normalized_confidence"),
+                      ("unemployment_rate", "normalized_unemployment")]:
+        mean = F.avg(col).over(everything)
+        std = F.stddev_samp(col).over(everything)
+        out.append(safe_divide(F.col(col) - mean, std).alias(name))
+    return stg_fred.select("month", *out, "inflation_rate")
 
 
 def feature_engineering_from(stg_sales: DataFrame, stg_fred: DataFrame,
                              stg_weather: DataFrame) -> DataFrame:
     """Model-ready features per store and month (climate weather).
 
-    Weather applies to a row only when the row's year has indicator rows; the
-    year list is distinct years, so each feature row appears exactly once.
+    Weather applies to a row only when the row's year has indicator rows:
+    the panel joins the distinct indicator years on its year, so each feature
+    row appears exactly once.
     """
-    years = stg_fred.select(F.year("month").alias("_year")).distinct()
+    years = stg_fred.select(F.year("month").alias("_year")).distinct() \
+        .withColumn("_has_year", F.lit(True))
     w = stg_weather.select(
         F.col("state").alias("_w_state"), F.col("month").cast("int").alias("_w_month"),
-        "mean_temp", "mean_precipitation")
-    # One weather row per state, month of year and indicator year: bounded by
-    # states x 12 x years, broadcast.
-    dated = w.crossJoin(F.broadcast(years))
-    dated = dated.select("_w_state", "_w_month", "_year",
-                         *weather_flags("mean_temp", "mean_precipitation"))
-    return _features_with_weather(stg_sales, stg_fred, dated,
-                                  lambda p, d: ((p["state"] == d["_w_state"])
-                                                & (F.month(p["month"]) == d["_w_month"])
-                                                & (F.year(p["month"]) == d["_year"])))
+        *weather_flags("mean_temp", "mean_precipitation"))
+
+    def with_weather(panel: DataFrame) -> DataFrame:
+        # Indicator years and weather rows are both bounded by the calendar
+        # and the two-letter state codes, so both sides are broadcast.
+        panel = panel.join(F.broadcast(years), F.year(panel["month"]) == years["_year"],
+                           "left")
+        panel = panel.join(F.broadcast(w), (panel["state"] == w["_w_state"])
+                           & (F.month(panel["month"]) == w["_w_month"]), "left")
+        flags = ["is_freezing", "is_cold", "is_mild", "is_hot", "is_dry", "is_heavy_rain"]
+        return panel.select(*[F.when(F.col("_has_year"), F.col(c)).alias(c) if c in flags
+                              else F.col(c) for c in panel.columns])
+
+    return _features_with_weather(stg_sales, stg_fred, with_weather)
 
 
 def _features_with_weather(stg_sales: DataFrame, stg_fred: DataFrame,
-                           weather: DataFrame, cond) -> DataFrame:
+                           add_weather) -> DataFrame:
     sales_f = _sales_features(stg_sales)
     econ_f = _economic_features(stg_fred)
     panel = sales_f.join(F.broadcast(econ_f), "month", "left")
-    panel = panel.join(F.broadcast(weather), cond(panel, weather), "left")
+    panel = add_weather(panel)
     panel = panel.select("*", *calendar_columns(F.col("month")))
     panel = panel.select("*", *cyclical_month(F.col("month_number")))
     panel = panel.select(
@@ -347,9 +353,10 @@ def feature_engineering_observed_from(stg_sales: DataFrame, stg_fred: DataFrame,
     # table grows only with states x months, so it is broadcast-sized.
     obs = rollup.select(F.col("state").alias("_w_state"),
                         F.col("month").alias("_w_date"), *flags)
-    return _features_with_weather(stg_sales, stg_fred, obs,
-                                  lambda p, d: ((p["state"] == d["_w_state"])
-                                                & (p["month"] == d["_w_date"])))
+    return _features_with_weather(
+        stg_sales, stg_fred,
+        lambda p: p.join(F.broadcast(obs), (p["state"] == obs["_w_state"])
+                         & (p["month"] == obs["_w_date"]), "left"))
 
 
 # ---------------------------------------------------------------------------

@@ -226,10 +226,11 @@ def sales_index_vs_confidence(spark: SparkSession, data_dir: str,
         F.sum("category_448_sales").alias("total_448_sales"),
         F.max("consumer_confidence").alias("consumer_confidence"),
         F.max("unemployment_rate").alias("unemployment_rate"))
-    base = monthly.agg(
-        F.min_by("total_445_sales", "month").alias("_b445"),
-        F.min_by("total_448_sales", "month").alias("_b448"))
-    j = monthly.crossJoin(F.broadcast(base))
+    # One row per month: a window over the whole table stays small.
+    first = Window.orderBy("month").rowsBetween(Window.unboundedPreceding,
+                                                Window.unboundedFollowing)
+    j = monthly.select("*", F.first("total_445_sales").over(first).alias("_b445"),
+                       F.first("total_448_sales").over(first).alias("_b448"))
     return j.select(
         "month", "total_445_sales", "total_448_sales",
         (F.lit(100.0) * safe_divide("total_445_sales", "_b445")).alias("sales_index_445"),
@@ -302,9 +303,11 @@ def state_weather_effect(spark: SparkSession, data_dir: str,
                        ["state", "category_code", "regressor"])
 
 
-SEASON = (F.when(F.month("month").isin(12, 1, 2), "winter")
-          .when(F.month("month").isin(3, 4, 5), "spring")
-          .when(F.month("month").isin(6, 7, 8), "summer").otherwise("autumn"))
+def season(month: str = "month") -> Column:
+    """Meteorological season of a month: winter starts in December."""
+    m = F.month(month)
+    return (F.when(m.isin(12, 1, 2), "winter").when(m.isin(3, 4, 5), "spring")
+            .when(m.isin(6, 7, 8), "summer").otherwise("autumn"))
 
 QUARTILES = ([0.25, 0.5, 0.75], ["p25", "median", "p75"])
 DIST_COLUMNS = ["category_code", "season", "n", "min_sales", "p25", "median", "p75",
@@ -313,7 +316,7 @@ DIST_COLUMNS = ["category_code", "season", "n", "min_sales", "p25", "median", "p
 
 def _seasonal_long(spark, data_dir, now):
     mart = models(spark, data_dir, now).mart_retail_analysis
-    long = _by_category(mart.withColumn("season", SEASON), ["season"],
+    long = _by_category(mart.withColumn("season", season()), ["season"],
                         {"sales": "category_{c}_sales"})
     return long
 
