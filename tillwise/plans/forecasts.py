@@ -22,6 +22,7 @@ from tillwise.functions.columns import safe_divide
 from tillwise.operators.latest import latest_per_key
 from tillwise.plans import loads as L
 from tillwise.plans.models import CATS, models
+from tillwise.session import materialize
 from tillwise.sources.tables import Tables
 
 TARGET_PERCENT = 15.0
@@ -131,81 +132,81 @@ SCORE_END = date(2024, 12, 1)
 CANDIDATES = ["c_seasonal", "c_prev_month", "c_moving_avg", "c_prev_year"]
 
 
-def _design(features: DataFrame, c: str) -> DataFrame:
-    """Candidate forecasts for category ``c``, each divided by the baseline.
+def _design(features: DataFrame) -> DataFrame:
+    """Candidate forecasts of both categories, each divided by the baseline.
 
     The baseline is last year's same month, else the mean of the three
     previous months.  Candidates use only earlier rows of the store's series:
     the previous month, the three-month mean, last year's value, and last
     year's value scaled by the year-over-year change of the last three
     months (lags 1-3 over lags 13-15).  Dividing by the baseline lets stores
-    of every size share one model.
+    of every size share one model.  Columns are suffixed with the category.
     """
     w = Window.partitionBy("state", "store_id").orderBy("month")
-    t = F.col(f"target_{c}")
-    df = features.select(
-        "month", "state", "store_id", t.alias("y"),
-        F.col(f"prev_month_{c}").alias("p1"), F.col(f"prev_2month_{c}").alias("p2"),
-        F.lag(t, 3).over(w).alias("p3"), F.col(f"prev_year_{c}").alias("p12"),
-        F.lag(t, 13).over(w).alias("p13"), F.lag(t, 14).over(w).alias("p14"),
-        F.lag(t, 15).over(w).alias("p15"), F.col(f"moving_avg_3m_{c}").alias("ma"))
-    base = F.coalesce("p12", "ma")
-    yoy = safe_divide(F.col("p1") + F.col("p2") + F.col("p3"),
-                      F.col("p13") + F.col("p14") + F.col("p15"))
-    cands = {"c_seasonal": F.col("p12") * yoy, "c_prev_month": F.col("p1"),
-             "c_moving_avg": F.col("ma"), "c_prev_year": F.col("p12")}
-    df = df.withColumn("base", base)
-    df = df.select("*", *[safe_divide(v, F.col("base")).alias(k) for k, v in cands.items()])
-    # A missing candidate stands in as the baseline itself (ratio 1).
-    return df.fillna(1.0, subset=CANDIDATES) \
-        .withColumn("label", safe_divide(F.col("y"), F.col("base")))
-
-
-def fit_forecaster(features: DataFrame, cutoff: date = TRAIN_CUTOFF):
+    cols = ["month", "state", "store_id"]
+    for c in CATS:
+        t = F.col(f"target_{c}")
+        p1, p2, p3 = F.col(f"prev_month_{c}"), F.col(f"prev_2month_{c}"), F.lag(t, 3).over(w)
+        p12, ma = F.col(f"prev_year_{c}"), F.col(f"moving_avg_3m_{c}")
+        p13, p14, p15 = (F.lag(t, k).over(w) for k in (13, 14, 15))
+        base = F.coalesce(p12, ma)
+        yoy = safe_divide(p1 + p2 + p3, p13 + p14 + p15)
+        cands = {"c_seasonal": p12 * yoy, "c_prev_month": p1, "c_moving_avg": ma,
+                 "c_prev_year": p12}
+        cols += [t.alias(f"y_{c}"), base.alias(f"base_{c}")]
+        # A missing candidate stands in as the baseline itself (ratio 1).
+        cols += [F.coalesce(safe_divide(v, base), F.lit(1.0)).alias(f"{k}_{c}")
+                 for k, v in cands.items()]
+    return features.select(*cols)
+
+
+def _assembler(c: str):
+    from pyspark.ml.feature import VectorAssembler
+    return VectorAssembler(inputCols=[f"{k}_{c}" for k in CANDIDATES], outputCol="features")
+
+
+def fit_forecaster(design: DataFrame, cutoff: date = TRAIN_CUTOFF):
     """Fit one linear stack of the candidates per category (MLlib, Huber
     loss, so a few extreme months do not dominate) on rows before
-    ``cutoff``."""
-    from pyspark.ml.feature import VectorAssembler
+    ``cutoff``.  ``design`` comes from :func:`_design`."""
     from pyspark.ml.regression import LinearRegression
 
     fitted = {}
-    assembler = VectorAssembler(inputCols=CANDIDATES, outputCol="features")
     for c in CATS:
-        df = _design(features, c)
-        train = df.filter((F.col("month") < F.lit(cutoff)) & (F.col("base") > 0)
-                          & F.col("label").isNotNull() & (F.col("label") < 5))
-        model = LinearRegression(featuresCol="features", labelCol="label",
-                                 loss="huber").fit(assembler.transform(train))
-        fitted[c] = model
+        label = safe_divide(F.col(f"y_{c}"), F.col(f"base_{c}"))
+        train = design.filter((F.col("month") < F.lit(cutoff)) & (F.col(f"base_{c}") > 0)
+                              & label.isNotNull() & (label < 5)) \
+            .withColumn("label", label)
+        fitted[c] = LinearRegression(featuresCol="features", labelCol="label",
+                                     loss="huber").fit(_assembler(c).transform(train))
     return fitted
 
 
-def score_forecaster(fitted, features: DataFrame, start: date = TRAIN_CUTOFF,
+def score_forecaster(fitted, design: DataFrame, start: date = TRAIN_CUTOFF,
                      end: date = SCORE_END) -> DataFrame:
-    """Forecasts for feature rows with month in [start, end]: the fitted
-    ratio times the baseline (the baseline itself when it is not positive)."""
-    from pyspark.ml.feature import VectorAssembler
-
-    assembler = VectorAssembler(inputCols=CANDIDATES, outputCol="features")
-    out = None
+    """Forecasts for design rows with month in [start, end]: the fitted ratio
+    times the baseline (the baseline itself when it is not positive)."""
+    out = design.filter(F.col("month").between(F.lit(start), F.lit(end)))
     for c in CATS:
-        df = _design(features, c).filter(F.col("month").between(F.lit(start), F.lit(end)))
-        scored = fitted[c].transform(assembler.transform(df)).select(
-            "month", "state", "store_id",
-            F.when(F.col("base") > 0,
-                   F.greatest(F.col("prediction"), F.lit(0.0)) * F.col("base"))
-            .otherwise(F.col("base")).alias(f"forecast_{c}_sales"))
-        out = scored if out is None else out.join(scored, ["month", "state", "store_id"])
-    return out
+        base = F.col(f"base_{c}")
+        out = fitted[c].transform(_assembler(c).transform(out)).select(
+            *[x for x in out.columns],
+            F.when(base > 0, F.greatest(F.col("prediction"), F.lit(0.0)) * base)
+            .otherwise(base).alias(f"forecast_{c}_sales"))
+    return out.select("month", "state", "store_id", "forecast_445_sales",
+                      "forecast_448_sales")
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, now: datetime = L.DEFAULT_NOW,
                     cutoff: date = TRAIN_CUTOFF, end: date = SCORE_END) -> DataFrame:
-    """Next-month food and clothing forecasts for July to December 2024."""
-    feats = models(spark, data_dir, now).feature_engineering
-    fitted = fit_forecaster(feats, cutoff)
-    return score_forecaster(fitted, feats, cutoff, end).select(
-        "month", "state", "store_id", "forecast_445_sales", "forecast_448_sales")
+    """Next-month food and clothing forecasts for July to December 2024.
+
+    The design rows are computed once and materialised: the fit passes over
+    them many times and the scoring reads them again.
+    """
+    design = materialize(_design(models(spark, data_dir, now).feature_engineering))
+    fitted = fit_forecaster(design, cutoff)
+    return score_forecaster(fitted, design, cutoff, end)
 
 
 def run_demand_forecast(spark: SparkSession, data_dir: str, model_root: str,
@@ -214,12 +215,12 @@ def run_demand_forecast(spark: SparkSession, data_dir: str, model_root: str,
                         end: date = SCORE_END) -> DataFrame:
     """The forecasting job: fit, save the models with their training cutoff,
     score, and append the forecasts to a forecast log."""
-    feats = models(spark, data_dir, now).feature_engineering
-    fitted = fit_forecaster(feats, cutoff)
+    design = materialize(_design(models(spark, data_dir, now).feature_engineering))
+    fitted = fit_forecaster(design, cutoff)
     stamp = f"{model_name}-cutoff-{cutoff:%Y%m%d}-run-{run_at:%Y%m%dT%H%M%S}"
     for c, model in fitted.items():
         model.write().overwrite().save(f"{model_root.rstrip('/')}/{stamp}/category_{c}")
-    forecasts = score_forecaster(fitted, feats, cutoff, end)
+    forecasts = score_forecaster(fitted, design, cutoff, end)
     log = forecasts.select(
         F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
         F.lit(model_name).alias("model_name"),

@@ -49,13 +49,27 @@ def _ts(value: datetime):
     return F.lit(value).cast("timestamp_ntz")
 
 
+def spread_for_parsing(feed: DataFrame) -> DataFrame:
+    """Spread feed rows over the cluster before the CPU-heavy JSON parsing.
+
+    A large landing is already split into many scan partitions and passes
+    through unchanged.  A few large row groups would otherwise be parsed by a
+    handful of tasks, so they are redistributed round-robin first.
+    """
+    spark = feed.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < cores:
+        return feed.repartition(cores)
+    return feed
+
+
 # ---------------------------------------------------------------------------
 # sales
 
 
 def sales_records_from(feed: DataFrame) -> DataFrame:
     """All records of valid sales documents, accepted or rejected."""
-    parsed = P.parse_sales(feed.select("file_name", "landed_at", "body"))
+    parsed = P.parse_sales(spread_for_parsing(feed.select("file_name", "landed_at", "body")))
     return P.sales_records(parsed)
 
 
@@ -79,7 +93,7 @@ def load_retail_sales_from(feed: DataFrame, now: datetime = DEFAULT_NOW) -> Data
 
 def sales_rejections_from(feed: DataFrame) -> DataFrame:
     """Every refused document (one row per feed row) and refused record."""
-    parsed = P.parse_sales(feed.select("file_name", "landed_at", "body"))
+    parsed = P.parse_sales(spread_for_parsing(feed.select("file_name", "landed_at", "body")))
     bad_docs = parsed.filter(F.col("reason").isNotNull()).select(
         "file_name", "landed_at", "store_id",
         F.lit(None).cast("string").alias("month_key"),
@@ -266,3 +280,14 @@ def load_business_performance_from(raw: DataFrame) -> DataFrame:
 def load_business_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed operations rows, latest statement per month, store, category."""
     return load_business_performance_from(Tables(spark, data_dir).business_performance)
+
+
+def rejected_weather_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Climate files and records the weather load refuses, with the first reason."""
+    return weather_rejections_from(Tables(spark, data_dir).weather_feed)
+
+
+def rejected_business_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operations rows the load refuses: unknown category or an ambiguous
+    latest statement."""
+    return business_performance_split(Tables(spark, data_dir).business_performance)[1]

@@ -49,3 +49,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage.
+
+    With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are
+    written there by ``checkpoint()``, so later stages survive executor loss
+    without recomputing upstream work; otherwise they are persisted in memory
+    and on local disk.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
+    if sc.getCheckpointDir() is not None:
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
