@@ -1,15 +1,45 @@
 """DuckDB statements of what some queries return, used as independent tests.
 
-Each ``<query>.sql`` file beside this module is a complete statement over
-views named after the raw tables.
+Each ``<query>.sql`` file beside this module computes one query over views
+named after the raw tables.  A file may start with ``-- uses: a, b``: the
+statements of ``a`` and ``b`` (and, in turn, what they use) are then
+available to it as named relations, and :func:`statement` joins them into a
+single ``WITH`` statement.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_USES = re.compile(r"^--\s*uses:\s*(.*)$", re.MULTILINE)
+
+
+def _text(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text()
+
+
+def _uses(name: str) -> list[str]:
+    m = _USES.search(_text(name))
+    return [u.strip() for u in m.group(1).split(",") if u.strip()] if m else []
+
+
+def _order(name: str, seen: list[str]) -> list[str]:
+    for dep in _uses(name):
+        if dep not in seen:
+            _order(dep, seen)
+    if name not in seen:
+        seen.append(name)
+    return seen
+
+
+def statement(name: str) -> str:
+    """The complete DuckDB statement for ``name``."""
+    chain = _order(name, [])
+    ctes = ",\n".join(f"{n} AS (\n{_text(n)}\n)" for n in chain)
+    return f"WITH {ctes}\nSELECT * FROM {name}"
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    return {p.stem: statement(p.stem) for p in sorted(_HERE.glob("*.sql"))}
