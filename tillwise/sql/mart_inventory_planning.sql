@@ -1,0 +1,16 @@
+-- uses: int_inventory_metrics, int_economic_trends, stg_weather_stats
+SELECT i.*, e.consumer_confidence, e.consumer_sentiment_trend,
+       w.temp_category, w.precipitation_category,
+       CASE e.consumer_sentiment_trend WHEN 'Improving' THEN i.safety_stock_445 * 1.1
+            WHEN 'Declining' THEN i.safety_stock_445 * 0.9 ELSE i.safety_stock_445 END AS adjusted_safety_stock_445,
+       CASE e.consumer_sentiment_trend WHEN 'Improving' THEN i.safety_stock_448 * 1.1
+            WHEN 'Declining' THEN i.safety_stock_448 * 0.9 ELSE i.safety_stock_448 END AS adjusted_safety_stock_448,
+       CASE WHEN i.category_445_sales > i.avg_monthly_445_sales + i.safety_stock_445 THEN 'Increase'
+            WHEN i.category_445_sales < i.avg_monthly_445_sales - i.safety_stock_445 THEN 'Decrease'
+            ELSE 'Maintain' END AS stock_recommendation_445,
+       CASE WHEN i.category_448_sales > i.avg_monthly_448_sales + i.safety_stock_448 THEN 'Increase'
+            WHEN i.category_448_sales < i.avg_monthly_448_sales - i.safety_stock_448 THEN 'Decrease'
+            ELSE 'Maintain' END AS stock_recommendation_448
+FROM int_inventory_metrics i
+LEFT JOIN int_economic_trends e ON e.month = i.month
+LEFT JOIN stg_weather_stats w ON w.state = i.state AND CAST(w.month AS INTEGER) = month(i.month)
