@@ -1,0 +1,4 @@
+-- uses: mart_inventory_planning
+SELECT month, state, store_id, stock_recommendation_445, stock_recommendation_448,
+       adjusted_safety_stock_445, adjusted_safety_stock_448
+FROM mart_inventory_planning

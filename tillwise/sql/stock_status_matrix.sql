@@ -1,0 +1,11 @@
+-- uses: mart_inventory_planning
+SELECT state, category_code,
+       count(*) FILTER (WHERE rec = 'Increase') AS increase_count,
+       count(*) FILTER (WHERE rec = 'Decrease') AS decrease_count,
+       count(*) FILTER (WHERE rec = 'Maintain') AS maintain_count
+FROM (
+    SELECT state, '445' AS category_code, stock_recommendation_445 AS rec FROM mart_inventory_planning
+    UNION ALL
+    SELECT state, '448', stock_recommendation_448 FROM mart_inventory_planning
+) u
+GROUP BY state, category_code

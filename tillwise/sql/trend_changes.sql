@@ -1,0 +1,7 @@
+-- uses: int_economic_trends
+SELECT month, previous_trend, consumer_sentiment_trend FROM (
+    SELECT month, lag(consumer_sentiment_trend) OVER (ORDER BY month) AS previous_trend,
+           consumer_sentiment_trend
+    FROM int_economic_trends
+) t
+WHERE previous_trend IS NOT NULL AND previous_trend <> consumer_sentiment_trend
