@@ -1,0 +1,20 @@
+-- uses: stg_weather_stats, mart_inventory_planning
+SELECT 'stg_weather_stats' AS table_name, 'month' AS column_name, 'accepted_values' AS rule,
+       count(*) FILTER (WHERE month IS NOT NULL AND month NOT IN
+           ('01','02','03','04','05','06','07','08','09','10','11','12')) AS failures
+FROM stg_weather_stats
+UNION ALL
+SELECT 'stg_weather_stats', 'temp_category', 'accepted_values',
+       count(*) FILTER (WHERE temp_category IS NOT NULL AND temp_category NOT IN
+           ('Very Cold', 'Cold', 'Mild', 'Warm', 'Hot'))
+FROM stg_weather_stats
+UNION ALL
+SELECT 'mart_inventory_planning', 'stock_recommendation_445', 'accepted_values',
+       count(*) FILTER (WHERE stock_recommendation_445 IS NOT NULL AND stock_recommendation_445
+           NOT IN ('Increase', 'Decrease', 'Maintain'))
+FROM mart_inventory_planning
+UNION ALL
+SELECT 'mart_inventory_planning', 'stock_recommendation_448', 'accepted_values',
+       count(*) FILTER (WHERE stock_recommendation_448 IS NOT NULL AND stock_recommendation_448
+           NOT IN ('Increase', 'Decrease', 'Maintain'))
+FROM mart_inventory_planning

@@ -1,0 +1,32 @@
+-- uses: load_retail_sales, load_economic_indicators, load_weather_stats, stg_census_retail_sales, stg_weather_stats, int_retail_metrics, mart_retail_analysis, mart_inventory_planning, feature_engineering
+SELECT 'load_retail_sales' AS table_name, 'month' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE month IS NULL) AS failures FROM load_retail_sales
+UNION ALL SELECT 'load_retail_sales', 'state', 'not_null', count(*) FILTER (WHERE state IS NULL) FROM load_retail_sales
+UNION ALL SELECT 'load_economic_indicators', 'month', 'not_null', count(*) FILTER (WHERE month IS NULL) FROM load_economic_indicators
+UNION ALL SELECT 'load_weather_stats', 'state', 'not_null', count(*) FILTER (WHERE state IS NULL) FROM load_weather_stats
+UNION ALL SELECT 'load_weather_stats', 'month', 'not_null', count(*) FILTER (WHERE month IS NULL) FROM load_weather_stats
+UNION ALL SELECT 'load_weather_stats', 'mean_temp', 'not_null', count(*) FILTER (WHERE mean_temp IS NULL) FROM load_weather_stats
+UNION ALL SELECT 'business_performance', 'month', 'not_null', count(*) FILTER (WHERE month IS NULL) FROM business_performance
+UNION ALL SELECT 'business_performance', 'state', 'not_null', count(*) FILTER (WHERE state IS NULL) FROM business_performance
+UNION ALL SELECT 'stg_census_retail_sales', 'month', 'not_null', count(*) FILTER (WHERE month IS NULL) FROM stg_census_retail_sales
+UNION ALL SELECT 'stg_census_retail_sales', 'state', 'not_null', count(*) FILTER (WHERE state IS NULL) FROM stg_census_retail_sales
+UNION ALL SELECT 'stg_census_retail_sales', 'category_445_sales', 'not_null', count(*) FILTER (WHERE category_445_sales IS NULL) FROM stg_census_retail_sales
+UNION ALL SELECT 'stg_census_retail_sales', 'category_448_sales', 'not_null', count(*) FILTER (WHERE category_448_sales IS NULL) FROM stg_census_retail_sales
+UNION ALL SELECT 'stg_census_retail_sales', 'category_445_share', 'not_null', count(*) FILTER (WHERE category_445_share IS NULL) FROM stg_census_retail_sales
+UNION ALL SELECT 'stg_census_retail_sales', 'category_448_share', 'not_null', count(*) FILTER (WHERE category_448_share IS NULL) FROM stg_census_retail_sales
+UNION ALL SELECT 'stg_weather_stats', 'state', 'not_null', count(*) FILTER (WHERE state IS NULL) FROM stg_weather_stats
+UNION ALL SELECT 'stg_weather_stats', 'month', 'not_null', count(*) FILTER (WHERE month IS NULL) FROM stg_weather_stats
+UNION ALL SELECT 'stg_weather_stats', 'mean_temp', 'not_null', count(*) FILTER (WHERE mean_temp IS NULL) FROM stg_weather_stats
+UNION ALL SELECT 'stg_weather_stats', 'mean_precipitation', 'not_null', count(*) FILTER (WHERE mean_precipitation IS NULL) FROM stg_weather_stats
+UNION ALL SELECT 'int_retail_metrics', 'month', 'not_null', count(*) FILTER (WHERE month IS NULL) FROM int_retail_metrics
+UNION ALL SELECT 'int_retail_metrics', 'state', 'not_null', count(*) FILTER (WHERE state IS NULL) FROM int_retail_metrics
+UNION ALL SELECT 'int_retail_metrics', 'category_445_sales', 'not_null', count(*) FILTER (WHERE category_445_sales IS NULL) FROM int_retail_metrics
+UNION ALL SELECT 'int_retail_metrics', 'category_448_sales', 'not_null', count(*) FILTER (WHERE category_448_sales IS NULL) FROM int_retail_metrics
+UNION ALL SELECT 'mart_retail_analysis', 'state', 'not_null', count(*) FILTER (WHERE state IS NULL) FROM mart_retail_analysis
+UNION ALL SELECT 'mart_retail_analysis', 'category_445_sales', 'not_null', count(*) FILTER (WHERE category_445_sales IS NULL) FROM mart_retail_analysis
+UNION ALL SELECT 'mart_retail_analysis', 'category_448_sales', 'not_null', count(*) FILTER (WHERE category_448_sales IS NULL) FROM mart_retail_analysis
+UNION ALL SELECT 'mart_inventory_planning', 'month', 'not_null', count(*) FILTER (WHERE month IS NULL) FROM mart_inventory_planning
+UNION ALL SELECT 'mart_inventory_planning', 'state', 'not_null', count(*) FILTER (WHERE state IS NULL) FROM mart_inventory_planning
+UNION ALL SELECT 'feature_engineering', 'month', 'not_null', count(*) FILTER (WHERE month IS NULL) FROM feature_engineering
+UNION ALL SELECT 'feature_engineering', 'state', 'not_null', count(*) FILTER (WHERE state IS NULL) FROM feature_engineering
+UNION ALL SELECT 'feature_engineering', 'target_445', 'not_null', count(*) FILTER (WHERE target_445 IS NULL) FROM feature_engineering
+UNION ALL SELECT 'feature_engineering', 'target_448', 'not_null', count(*) FILTER (WHERE target_448 IS NULL) FROM feature_engineering

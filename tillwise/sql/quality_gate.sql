@@ -1,0 +1,4 @@
+-- uses: run_data_tests
+SELECT count(*) FILTER (WHERE status = 'fail') AS failed_tests,
+       CASE WHEN count(*) FILTER (WHERE status = 'fail') = 0 THEN 'pass' ELSE 'fail' END AS verdict
+FROM run_data_tests

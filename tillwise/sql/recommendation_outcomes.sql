@@ -1,0 +1,13 @@
+-- uses: mart_inventory_planning, load_business_performance
+WITH u AS (
+    SELECT month, state, store_id, '445' AS category_code, stock_recommendation_445 AS recommendation
+    FROM mart_inventory_planning
+    UNION ALL
+    SELECT month, state, store_id, '448', stock_recommendation_448 FROM mart_inventory_planning
+)
+SELECT u.category_code, u.recommendation, count(*) AS n_rows,
+       count(*) FILTER (WHERE o.stockout_events > 0) AS stockout_rows,
+       avg(o.stockout_events) AS mean_stockout_events, sum(o.lost_sales_value) AS lost_sales_value
+FROM u JOIN load_business_performance o
+  ON o.month = u.month AND o.state = u.state AND o.store_id = u.store_id AND o.category_code = u.category_code
+GROUP BY u.category_code, u.recommendation

@@ -1,0 +1,3 @@
+-- uses: check_not_null, check_accepted_values
+SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM (SELECT * FROM check_not_null UNION ALL SELECT * FROM check_accepted_values) t

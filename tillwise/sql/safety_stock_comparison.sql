@@ -1,0 +1,16 @@
+-- uses: mart_inventory_planning, load_business_performance
+WITH latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY state, store_id ORDER BY month DESC) AS rn
+        FROM mart_inventory_planning) t WHERE rn = 1
+),
+u AS (
+    SELECT state, store_id, '445' AS category_code, month, safety_stock_445 AS safety_stock,
+           adjusted_safety_stock_445 AS adjusted_safety_stock FROM latest
+    UNION ALL
+    SELECT state, store_id, '448', month, safety_stock_448, adjusted_safety_stock_448 FROM latest
+)
+SELECT u.state, u.store_id, u.category_code, u.month, o.inventory_value,
+       u.safety_stock, u.adjusted_safety_stock
+FROM u LEFT JOIN load_business_performance o
+  ON o.month = u.month AND o.store_id = u.store_id AND o.category_code = u.category_code
