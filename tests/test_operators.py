@@ -71,3 +71,31 @@ def test_upsert_replaces_with_nulls_and_keeps_load_time(spark):
     again = upsert(out, batch, ["k"], ["v"], t2, touch=["last_updated"],
                    keep_on_match=["loaded_at"])
     assert sorted(again.collect()) == sorted(out.collect())
+
+
+def test_merge_partitions_touches_only_batch_months_and_replays(spark, scratch):
+    from datetime import date
+
+    from tillwise.operators import storage
+
+    schema = "k int, v double, t int, m date"
+
+    def merge(current, new):
+        both = new if current is None else current.unionByName(new)
+        return latest_per_key(both, ["k", "m"], ["t"])
+
+    first = spark.createDataFrame(
+        [(1, 1.0, 1, date(2020, 1, 1)), (2, 2.0, 1, date(2020, 2, 1))], schema)
+    storage.merge_partitions(spark, scratch, "tbl", first, "m", merge, 0, schema)
+    later = spark.createDataFrame(
+        [(1, 9.0, 2, date(2020, 1, 1)), (3, 3.0, 2, date(2020, 1, 1))], schema)
+    storage.merge_partitions(spark, scratch, "tbl", later, "m", merge, 1, schema)
+    once = sorted(tuple(r) for r in storage.read_partitioned(spark, scratch, "tbl", schema)
+                  .select("k", "v", "m").collect())
+    assert once == [(1, 9.0, date(2020, 1, 1)), (2, 2.0, date(2020, 2, 1)),
+                    (3, 3.0, date(2020, 1, 1))]
+    # A replay of the same batch (its staging copy exists) changes nothing.
+    storage.merge_partitions(spark, scratch, "tbl", later, "m", merge, 1, schema)
+    again = sorted(tuple(r) for r in storage.read_partitioned(spark, scratch, "tbl", schema)
+                   .select("k", "v", "m").collect())
+    assert again == once
