@@ -1,7 +1,8 @@
 """DuckDB statements of what some queries return, used as independent tests.
 
 Each ``<query>.sql`` file beside this module computes one query over views
-named after the raw tables.  A file may start with ``-- uses: a, b``: the
+named after the raw tables; ``parts/`` holds shared steps that are not
+queries themselves.  A file may start with ``-- uses: a, b``: the
 statements of ``a`` and ``b`` (and, in turn, what they use) are then
 available to it as named relations, and :func:`statement` joins them into a
 single ``WITH`` statement.
@@ -17,7 +18,11 @@ _USES = re.compile(r"^--\s*uses:\s*(.*)$", re.MULTILINE)
 
 
 def _text(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    """A statement beside this module, or a shared part in ``parts/``."""
+    path = _HERE / f"{name}.sql"
+    if not path.exists():
+        path = _HERE / "parts" / f"{name}.sql"
+    return path.read_text()
 
 
 def _uses(name: str) -> list[str]:

@@ -1,45 +1,13 @@
+-- uses: indicator_records
 -- The stored indicator table: per month, the six metrics of the last landed
--- delivery that holds the month.
-WITH docs AS (
-    SELECT row_number() OVER () AS rid, file_name, landed_at,
-           CASE WHEN body IS NULL OR trim(body) = '' THEN NULL
-                WHEN NOT json_valid(body) THEN NULL
-                WHEN json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS j
-    FROM indicator_feed
-),
-months AS (
-    SELECT d.rid, d.file_name, d.landed_at, t.mk, t.mi, d.j -> t.mk AS mv
-    FROM docs d, unnest(json_keys(d.j)) WITH ORDINALITY AS t(mk, mi)
-    WHERE d.j IS NOT NULL
-),
-bad_files AS (
-    SELECT DISTINCT rid FROM months
-    WHERE json_type(mv) <> 'OBJECT' OR NOT regexp_full_match(mk, '\d{4}-\d{2}-\d{2}')
-       OR TRY_CAST(mk AS DATE) IS NULL
-),
-records AS (
-    SELECT m.*, CAST(m.mk AS DATE) AS month FROM months m
-    WHERE m.rid NOT IN (SELECT rid FROM bad_files)
-),
-ranked AS (
+-- delivery that holds the month, NULLs included.
+WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY month
                                  ORDER BY landed_at DESC, file_name DESC, mi DESC) AS rn
-    FROM records
-),
-picked AS (SELECT month, mv FROM ranked WHERE rn = 1)
-SELECT month,
-       CASE WHEN json_type(mv -> 'consumer_confidence') = 'OBJECT'
-            THEN nullif(TRY_CAST(mv -> 'consumer_confidence' ->> 'value' AS DOUBLE), 'NaN') END AS consumer_confidence,
-       CASE WHEN json_type(mv -> 'unemployment_rate') = 'OBJECT'
-            THEN nullif(TRY_CAST(mv -> 'unemployment_rate' ->> 'value' AS DOUBLE), 'NaN') END AS unemployment_rate,
-       CASE WHEN json_type(mv -> 'inflation_rate') = 'OBJECT'
-            THEN nullif(TRY_CAST(mv -> 'inflation_rate' ->> 'value' AS DOUBLE), 'NaN') END AS inflation_rate,
-       CASE WHEN json_type(mv -> 'gdp_growth_rate') = 'OBJECT'
-            THEN nullif(TRY_CAST(mv -> 'gdp_growth_rate' ->> 'value' AS DOUBLE), 'NaN') END AS gdp_growth_rate,
-       CASE WHEN json_type(mv -> 'federal_funds_rate') = 'OBJECT'
-            THEN nullif(TRY_CAST(mv -> 'federal_funds_rate' ->> 'value' AS DOUBLE), 'NaN') END AS federal_funds_rate,
-       CASE WHEN json_type(mv -> 'retail_sales') = 'OBJECT'
-            THEN nullif(TRY_CAST(mv -> 'retail_sales' ->> 'value' AS DOUBLE), 'NaN') END AS retail_sales,
+    FROM indicator_records
+)
+SELECT month, consumer_confidence, unemployment_rate, inflation_rate, gdp_growth_rate,
+       federal_funds_rate, retail_sales,
        TIMESTAMP '2025-08-05 08:00:00' AS last_updated,
        TIMESTAMP '2025-08-05 08:00:00' AS loaded_at
-FROM picked
+FROM ranked WHERE rn = 1

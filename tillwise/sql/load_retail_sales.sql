@@ -1,89 +1,12 @@
--- The stored sales table: every valid document flattened, bad records refused,
--- the last landed record kept per (month, state, store_id).
-WITH docs AS (
-    SELECT row_number() OVER () AS rid, file_name, landed_at, body,
-           CASE WHEN body IS NULL OR trim(body) = '' THEN NULL
-                WHEN NOT json_valid(body) THEN NULL
-                WHEN json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS j
-    FROM sales_feed
-),
-months AS (
-    SELECT d.rid, t.mk, t.mi, d.j -> 'sales_data' -> t.mk AS mv
-    FROM docs d, unnest(json_keys(d.j -> 'sales_data')) WITH ORDINALITY AS t(mk, mi)
-    WHERE json_type(d.j -> 'sales_data') = 'OBJECT'
-),
-states AS (
-    SELECT m.rid, m.mk, m.mi, t.sk, t.si, m.mv, m.mv -> 'states' -> t.sk AS sv
-    FROM months m, unnest(json_keys(m.mv -> 'states')) WITH ORDINALITY AS t(sk, si)
-    WHERE json_type(m.mv -> 'states') = 'OBJECT'
-),
-state_ok AS (
-    SELECT rid, bool_and(
-        json_type(sv) = 'OBJECT'
-        AND json_type(sv -> 'category_445') = 'OBJECT'
-        AND json_type(sv -> 'category_448') = 'OBJECT'
-        AND json_type(sv -> 'category_445' -> 'sales_value') IS NOT NULL
-        AND json_type(sv -> 'category_445' -> 'state_share') IS NOT NULL
-        AND json_type(sv -> 'category_448' -> 'sales_value') IS NOT NULL
-        AND json_type(sv -> 'category_448' -> 'state_share') IS NOT NULL) AS ok
-    FROM states GROUP BY rid
-),
-month_ok AS (
-    SELECT rid, bool_and(
-        coalesce(json_type(mv -> 'national_total') = 'OBJECT'
-                 AND json_type(mv -> 'national_total' -> 'category_445') IS NOT NULL
-                 AND json_type(mv -> 'national_total' -> 'category_448') IS NOT NULL
-                 AND json_type(mv -> 'states') = 'OBJECT'
-                 AND len(json_keys(mv -> 'states')) > 0, false)) AS ok
-    FROM months GROUP BY rid
-),
-valid_docs AS (
-    SELECT d.rid, d.file_name, d.landed_at,
-           CAST(CAST(d.j -> 'metadata' ->> 'last_updated' AS DATE) AS TIMESTAMP) AS last_updated,
-           CAST(d.j -> 'metadata' ->> 'store_id' AS BIGINT) AS store_id
-    FROM docs d
-    LEFT JOIN month_ok mo ON mo.rid = d.rid
-    LEFT JOIN state_ok so ON so.rid = d.rid
-    WHERE d.j IS NOT NULL
-      AND json_type(d.j -> 'metadata') = 'OBJECT'
-      AND json_type(d.j -> 'metadata' -> 'last_updated') = 'VARCHAR'
-      AND regexp_full_match(d.j -> 'metadata' ->> 'last_updated', '\d{4}-\d{2}-\d{2}')
-      AND TRY_CAST(d.j -> 'metadata' ->> 'last_updated' AS DATE) IS NOT NULL
-      AND json_type(d.j -> 'metadata' -> 'store_id') IN ('BIGINT', 'UBIGINT')
-      AND json_type(d.j -> 'sales_data') = 'OBJECT'
-      AND len(json_keys(d.j -> 'sales_data')) > 0
-      AND coalesce(mo.ok, true) AND coalesce(so.ok, true)
-),
-records AS (
-    SELECT v.file_name, v.landed_at, v.store_id, v.last_updated, s.mi, s.si,
-           CASE WHEN regexp_full_match(s.mk, '\d{4}-\d{2}')
-                THEN TRY_CAST(s.mk || '-01' AS DATE)
-                WHEN regexp_full_match(s.mk, '\d{4}-\d{2}-\d{2}')
-                THEN CAST(date_trunc('month', TRY_CAST(s.mk AS DATE)) AS DATE) END AS month,
-           upper(trim(s.sk)) AS state,
-           TRY_CAST(s.sv -> 'category_445' ->> 'sales_value' AS DOUBLE) AS s445,
-           TRY_CAST(s.sv -> 'category_445' ->> 'state_share' AS DOUBLE) AS h445,
-           TRY_CAST(s.sv -> 'category_448' ->> 'sales_value' AS DOUBLE) AS s448,
-           TRY_CAST(s.sv -> 'category_448' ->> 'state_share' AS DOUBLE) AS h448,
-           TRY_CAST(s.mv -> 'national_total' ->> 'category_445' AS DOUBLE) AS n445,
-           TRY_CAST(s.mv -> 'national_total' ->> 'category_448' AS DOUBLE) AS n448
-    FROM valid_docs v JOIN states s ON s.rid = v.rid
-),
-accepted AS (
-    SELECT * FROM records
-    WHERE regexp_full_match(state, '[A-Z]{2}') AND month IS NOT NULL
-      AND s445 IS NOT NULL AND NOT isnan(s445) AND h445 IS NOT NULL AND NOT isnan(h445)
-      AND s448 IS NOT NULL AND NOT isnan(s448) AND h448 IS NOT NULL AND NOT isnan(h448)
-      AND n445 IS NOT NULL AND NOT isnan(n445) AND n448 IS NOT NULL AND NOT isnan(n448)
-),
-ranked AS (
+-- uses: sales_entries
+-- The stored sales table: accepted records, the last landed one kept per
+-- (month, state, store_id).
+WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY month, state, store_id
                                  ORDER BY landed_at DESC, file_name DESC, mi DESC, si DESC) AS rn
-    FROM accepted
+    FROM sales_entries WHERE reject IS NULL
 )
-SELECT month, state, store_id,
-       s445 AS category_445_sales, h445 AS category_445_share,
-       s448 AS category_448_sales, h448 AS category_448_share,
-       n445 AS national_445_total, n448 AS national_448_total,
-       last_updated, TIMESTAMP '2025-08-05 08:00:00' AS loaded_at
+SELECT month, state, store_id, category_445_sales, category_445_share, category_448_sales,
+       category_448_share, national_445_total, national_448_total, last_updated,
+       TIMESTAMP '2025-08-05 08:00:00' AS loaded_at
 FROM ranked WHERE rn = 1

@@ -1,68 +1,11 @@
+-- uses: weather_records
 -- The stored weather table: per state and month of year, the measures of the
 -- last record applied (landing time, file name, position in the file).
-WITH docs AS (
-    SELECT row_number() OVER () AS rid, file_name, landed_at,
-           CASE WHEN body IS NULL OR trim(body) = '' THEN NULL
-                WHEN NOT json_valid(body) THEN NULL
-                WHEN json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS j
-    FROM weather_feed
-),
-with_data AS (
-    SELECT * FROM docs
-    WHERE j IS NOT NULL AND json_type(j -> 'weather_data') = 'ARRAY'
-),
-entries AS (
-    SELECT d.rid, d.file_name, d.landed_at, t.e, t.pos - 1 AS position
-    FROM with_data d,
-         unnest(CAST(d.j -> 'weather_data' AS JSON[])) WITH ORDINALITY AS t(e, pos)
-),
-months AS (
-    SELECT e.*, t.mk, t.mi, e.e -> 'monthly_weather' -> t.mk AS mv
-    FROM entries e, unnest(json_keys(e.e -> 'monthly_weather')) WITH ORDINALITY AS t(mk, mi)
-    WHERE json_type(e.e -> 'monthly_weather') = 'OBJECT'
-),
-bad_files AS (
-    SELECT rid FROM entries
-    WHERE json_type(e) <> 'OBJECT' OR json_type(e -> 'state_name') IS NULL
-       OR json_type(e -> 'monthly_weather') IS DISTINCT FROM 'OBJECT'
-    UNION
-    SELECT rid FROM months
-    WHERE json_type(mv) <> 'OBJECT'
-       OR json_type(mv -> 'temp' -> 'mean') IS NULL
-       OR json_type(mv -> 'pressure' -> 'mean') IS NULL
-       OR json_type(mv -> 'humidity' -> 'mean') IS NULL
-       OR json_type(mv -> 'wind' -> 'mean') IS NULL
-       OR json_type(mv -> 'precipitation' -> 'mean') IS NULL
-       OR json_type(mv -> 'clouds' -> 'mean') IS NULL
-       OR json_type(mv -> 'sunshine_hours_total') IS NULL
-),
-records AS (
-    SELECT file_name, landed_at, position, mi,
-           upper(trim(e ->> 'state_name')) AS state,
-           CASE WHEN TRY_CAST(trim(mk) AS INTEGER) BETWEEN 1 AND 12
-                THEN lpad(CAST(TRY_CAST(trim(mk) AS INTEGER) AS VARCHAR), 2, '0') END AS month,
-           nullif(TRY_CAST(mv -> 'temp' ->> 'mean' AS DOUBLE), 'NaN') AS mean_temp,
-           nullif(TRY_CAST(mv -> 'pressure' ->> 'mean' AS DOUBLE), 'NaN') AS mean_pressure,
-           nullif(TRY_CAST(mv -> 'humidity' ->> 'mean' AS DOUBLE), 'NaN') AS mean_humidity,
-           nullif(TRY_CAST(mv -> 'wind' ->> 'mean' AS DOUBLE), 'NaN') AS mean_wind,
-           nullif(TRY_CAST(mv -> 'precipitation' ->> 'mean' AS DOUBLE), 'NaN') AS mean_precipitation,
-           nullif(TRY_CAST(mv -> 'clouds' ->> 'mean' AS DOUBLE), 'NaN') AS mean_clouds,
-           nullif(TRY_CAST(mv ->> 'sunshine_hours_total' AS DOUBLE), 'NaN') AS sunshine_hours_total
-    FROM months WHERE rid NOT IN (SELECT rid FROM bad_files)
-),
-accepted AS (
-    SELECT * FROM records
-    WHERE regexp_full_match(state, '[A-Z]{2}') AND month IS NOT NULL
-      AND mean_temp IS NOT NULL AND mean_pressure IS NOT NULL AND mean_humidity IS NOT NULL
-      AND mean_wind IS NOT NULL AND mean_precipitation IS NOT NULL
-      AND mean_clouds IS NOT NULL AND sunshine_hours_total IS NOT NULL
-),
-ranked AS (
+WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY state, month
                                  ORDER BY landed_at DESC, file_name DESC, position DESC, mi DESC) AS rn
-    FROM accepted
+    FROM weather_records WHERE reject IS NULL
 )
-SELECT state, month, mean_temp, mean_pressure, mean_humidity, mean_wind,
-       mean_precipitation, mean_clouds, sunshine_hours_total,
-       TIMESTAMP '2025-08-05 08:00:00' AS loaded_at
+SELECT state, month, mean_temp, mean_pressure, mean_humidity, mean_wind, mean_precipitation,
+       mean_clouds, sunshine_hours_total, TIMESTAMP '2025-08-05 08:00:00' AS loaded_at
 FROM ranked WHERE rn = 1
