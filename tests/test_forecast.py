@@ -27,3 +27,23 @@ def test_forecast_beats_baseline_and_target(spark):
         (F.col("prev_month_445").isNotNull() & F.col("forecast_445_sales").isNull())
         | (F.col("prev_month_448").isNotNull() & F.col("forecast_448_sales").isNull()))
     assert missing.count() == 0
+
+
+def test_forecast_job_saves_models_and_appends_log(spark, scratch):
+    from datetime import datetime
+    import os
+
+    from pyspark.ml.regression import LinearRegressionModel
+
+    d = data_dir("sf0.001")
+    run_at = datetime(2024, 7, 2, 6, 0)
+    out = forecasts.run_demand_forecast(spark, d, f"{scratch}/models", f"{scratch}/log", run_at)
+    n = out.count()
+    forecasts.run_demand_forecast(spark, d, f"{scratch}/models", f"{scratch}/log", run_at)
+    log = spark.read.parquet(f"{scratch}/log")
+    assert log.count() == 2 * n
+    assert {r["model_name"] for r in log.select("model_name").distinct().collect()} == {"linear_stack"}
+    saved = os.listdir(f"{scratch}/models")
+    assert len(saved) == 1 and "cutoff-20240701" in saved[0]
+    model = LinearRegressionModel.load(f"{scratch}/models/{saved[0]}/category_445")
+    assert len(model.coefficients) == len(forecasts.CANDIDATES)
