@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tillwise.operators.latest import latest_per_key
 from tillwise.operators.quantiles import approx_quantiles, exact_quantiles

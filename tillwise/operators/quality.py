@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REPORT_SCHEMA = "table_name string, column_name string, rule string, failures bigint"
-
 
 def _unpivot_counts(agg_row: DataFrame, labels: list[tuple]) -> DataFrame:
     """Turn a one-row aggregate with columns _0.._n into one row per label."""
