@@ -15,6 +15,8 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 _USES = re.compile(r"^--\s*uses:\s*(.*)$", re.MULTILINE)
+_LANDED_BY = re.compile(r"^--\s*landed by:\s*(.*)$", re.MULTILINE)
+FEEDS = ("sales_feed", "indicator_feed", "weather_feed")
 
 
 def _text(name: str) -> str:
@@ -40,10 +42,19 @@ def _order(name: str, seen: list[str]) -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The complete DuckDB statement for ``name``."""
+    """The complete DuckDB statement for ``name``.
+
+    A ``-- landed by: <timestamp>`` line in the file restricts the three
+    feeds to rows landed at or before that time for the whole statement.
+    """
     chain = _order(name, [])
-    ctes = ",\n".join(f"{n} AS (\n{_text(n)}\n)" for n in chain)
-    return f"WITH {ctes}\nSELECT * FROM {name}"
+    parts = [f"{n} AS (\n{_text(n)}\n)" for n in chain]
+    cutoff = _LANDED_BY.search(_text(name))
+    if cutoff:
+        ts = cutoff.group(1).strip()
+        parts = [f"{f} AS (SELECT * FROM {f} WHERE landed_at <= TIMESTAMP '{ts}')"
+                 for f in FEEDS] + parts
+    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
 
 def oracle_queries() -> dict[str, str]:
