@@ -98,3 +98,14 @@ def test_merge_partitions_touches_only_batch_months_and_replays(spark, scratch):
     again = sorted(tuple(r) for r in storage.read_partitioned(spark, scratch, "tbl", schema)
                    .select("k", "v", "m").collect())
     assert again == once
+
+
+def test_materialize_model_as_view_and_table(spark, scratch):
+    from tillwise.operators import storage
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    view = storage.materialize_model(spark, df, "model_as_view", "view")
+    assert sorted(tuple(r) for r in view.collect()) == [(1, "a"), (2, "b")]
+    table = storage.materialize_model(spark, df, "model_as_table", "table", scratch)
+    assert storage.current_path(spark, scratch, "model_as_table") is not None
+    assert spark.table("model_as_table").count() == 2 == table.count()
