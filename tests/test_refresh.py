@@ -46,3 +46,23 @@ def test_failed_gate_stops_before_the_snapshot(spark, scratch, monkeypatch):
         refresh.run_monthly_refresh(spark, data_dir("sf0.001"), scratch)
     assert storage.read_current(spark, scratch, "retail_metrics_snapshot") is None
     assert storage.read_current(spark, scratch, "mart_retail_analysis") is not None
+
+
+def test_stored_sales_table_is_partitioned_by_month(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tillwise.plans import loads
+
+    d = data_dir("sf0.001")
+    paths = refresh.run_monthly_refresh(spark, d, scratch)
+    folders = [f for f in os.listdir(paths["retail_sales"]) if f.startswith("month=")]
+    stored = spark.read.parquet(paths["retail_sales"])
+    assert len(folders) == stored.select("month").distinct().count() > 1
+    pruned = stored.filter(F.col("month") == F.lit("2021-03-01").cast("date"))
+    assert "PartitionFilters: [isnotnull(month" in pruned._jdf.queryExecution().executedPlan().toString()
+    expect = loads.load_retail_sales(spark, d)
+    cols = [c for c in loads.SALES_COLUMNS if c != "loaded_at"]
+    assert sorted(tuple(r) for r in stored.select(*cols).collect()) == \
+        sorted(tuple(r) for r in expect.select(*cols).collect())
