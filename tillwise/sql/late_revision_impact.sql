@@ -1,0 +1,13 @@
+-- uses: mart_inventory_planning
+-- compare landed by: 2024-01-01 00:00:00 AS a, 2025-01-01 00:00:00 AS b
+-- Recommendations that are new, or changed, once the later landings count.
+SELECT b.month, b.state, b.store_id,
+       CASE WHEN a.month IS NULL THEN 'new' ELSE 'changed' END AS change,
+       a.stock_recommendation_445 AS old_445, b.stock_recommendation_445 AS new_445,
+       a.stock_recommendation_448 AS old_448, b.stock_recommendation_448 AS new_448
+FROM mart_inventory_planning__b b
+LEFT JOIN mart_inventory_planning__a a
+       ON a.month = b.month AND a.state = b.state AND a.store_id = b.store_id
+WHERE a.month IS NULL
+   OR a.stock_recommendation_445 IS DISTINCT FROM b.stock_recommendation_445
+   OR a.stock_recommendation_448 IS DISTINCT FROM b.stock_recommendation_448
