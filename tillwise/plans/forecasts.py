@@ -228,3 +228,24 @@ def run_demand_forecast(spark: SparkSession, data_dir: str, model_root: str,
         "month", "state", "store_id", "forecast_445_sales", "forecast_448_sales")
     log.write.mode("append").parquet(log_root)
     return forecasts
+
+
+def forecast_bias(spark: SparkSession, data_dir: str, now: datetime = L.DEFAULT_NOW):
+    """Signed forecast error per model, horizon and category: positive means
+    the model over-forecasts.  ``mean_error`` is in sales units over rows
+    with both values; ``mean_pct_error`` is 100 x (forecast - actual) /
+    actual over those rows whose actual is not 0."""
+    pairs = forecast_vs_actual(spark, data_dir, now)
+    structs = [F.struct(F.lit(c).alias("category_code"),
+                        F.col(f"actual_{c}_sales").alias("a"),
+                        F.col(f"forecast_{c}_sales").alias("f")) for c in CATS]
+    long = pairs.select("model_name", "horizon_months",
+                        F.explode(F.array(*structs)).alias("_u")) \
+        .select("model_name", "horizon_months", "_u.*") \
+        .filter(F.col("a").isNotNull() & F.col("f").isNotNull())
+    err = F.col("f") - F.col("a")
+    return long.groupBy("model_name", "horizon_months", "category_code").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(err).alias("mean_error"),
+        (F.lit(100.0) * F.avg(F.when(F.col("a") != 0, err / F.col("a"))))
+        .alias("mean_pct_error"))
