@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -36,13 +37,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and streaming checkpoints below it, so they
-    survive the loss of an executor.  The setting must be present: a
-    machine-local fallback would not be visible to other executors.
+    survive the loss of an executor.  A session that runs on one machine may
+    leave the setting out and gets a new temporary folder; on a cluster such a
+    folder would not be visible to other executors, so there it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="tillwise-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -51,22 +56,14 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are
-    written there by ``checkpoint()``, so later stages survive executor loss
-    without recomputing upstream work; otherwise they are persisted in memory
-    and on local disk.
+    The rows are written as Parquet below the shared checkpoint folder and read
+    back, so later stages prune columns and survive executor loss without
+    repeating upstream work.
     """
-    from pyspark import StorageLevel
-
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-    if sc.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = fresh_location(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
