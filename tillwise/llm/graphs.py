@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from tillwise.session import materialize
 
 #: Narrow tables up to this many rows may be broadcast (tens of megabytes).
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 2_000_000
 
 
-def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+def small_side(df: DataFrame, elements: str | None = None) -> DataFrame:
     """``df`` marked for broadcast if it is counted to be small, else as it is,
-    so that a larger table is joined by a shuffle.  ``df`` should be stored."""
-    return F.broadcast(df) if df.count() <= rows else df
+    so that a larger table is joined by a shuffle.
+
+    ``elements`` names an array column whose entries count as rows.  ``df``
+    should be stored, as it is read for the count.
+    """
+    rows = df.agg(F.sum(F.size(elements))).first()[0] or 0 if elements else df.count()
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
 def components(edges: DataFrame) -> DataFrame:

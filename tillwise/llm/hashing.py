@@ -55,6 +55,23 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 _tables = [_powers(0)]
 
 
+def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of a polynomial over the bytes, and what shifts them back."""
+    n = len(data)
+    if len(_tables[0][0]) <= n:
+        _tables[0] = _powers(max(n, SLICE_BYTES))
+    up, down = _tables[0]
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
+    return sums, down
+
+
+def hash_windows(data: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every ``width`` bytes in a row."""
+    sums, down = _sums(data)
+    return mix((sums[width:] - sums[:-width]) * down[:len(data) - width + 1])
+
+
 def spaces(data: np.ndarray) -> np.ndarray:
     """True at space, tab, newline, vertical tab, form feed, carriage return."""
     return (data == 32) | ((data >= 9) & (data <= 13))
@@ -67,9 +84,6 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     Words are runs of bytes that are no white space; ``lower`` folds A-Z.
     """
     n = len(data)
-    if len(_tables[0][0]) <= n:
-        _tables[0] = _powers(max(n, SLICE_BYTES))
-    up, down = _tables[0]
     if lower:
         data = data + ((data >= 65) & (data <= 90)) * np.uint8(32)
     word = np.zeros(n + 2, bool)
@@ -78,7 +92,6 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     edge[offsets] = True
     starts = np.flatnonzero(word[1:] & (~word[:-1] | edge))
     ends = np.flatnonzero(word[:-1] & (~word[1:] | edge))
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
+    sums, down = _sums(data)
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     return hashes, np.searchsorted(starts, offsets)
