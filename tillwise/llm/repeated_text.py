@@ -251,7 +251,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                                             " <> max(doc_id) over (partition by key)"))
               .filter("several"))
     places = materialize(shared.groupBy("doc_id").agg(F.collect_list("at").alias("places")), "anchors")
-    around = (originals.join(small_side(places, "places"), "doc_id").select("doc_id", "version", "text", "places")
+    around = (originals.join(places, "doc_id").select("doc_id", "version", "text", "places")
               .mapInArrow(_surroundings, "key long, whole long, doc_id long, version long, start int,"
                                          " size int, around binary"))
     spans = (around.repartition("key").sortWithinPartitions("key", "whole", "doc_id")
@@ -291,7 +291,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         repeated_spans(rows).groupBy(F.col("doc_id").alias("of"), F.col("version").alias("of_version"))
         .agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
     kind = docs.schema["doc"].dataType.simpleString()
-    return (rows.join(small_side(spans, "spans"), (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("of_version")), "left")
+    return (rows.join(spans, (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("of_version")), "left")
             .select("doc", "text", "spans")
             .mapInArrow(_cut, f"doc {kind}, n_bytes long, n_removed long, n_spans long, kept binary"))
 
