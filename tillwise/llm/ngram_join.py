@@ -11,7 +11,9 @@ of 0.8 or more.  The join is exact:
 3. Similar sets have similar sizes, and their size bounds that difference.  So
    within a band of sizes, a pair that links must agree in a known number of
    blocks (pigeonhole).  Blocks are joined on their value.
-4. Pairs that agree often enough are verified on the full sets.
+4. Pairs that agree often enough are first compared on a short parity sketch of
+   single bits, whose Hamming distance is no larger than the sets' difference
+   either; what passes is verified on the full sets.
 
 A large group of near copies would agree pairwise everywhere.  Therefore each
 block value first links its holders to one leader; only holders that are still
@@ -43,6 +45,10 @@ from tillwise.sources.tables import read_table
 WORDS = 5
 #: Blocks in which two linked sets must agree, at least.
 AGREE = 2
+#: Block values held by more classes than this count as common.
+COMMON = 64
+#: Bits of the short sketch that candidates are compared on.
+SKETCH_BITS = 1024
 _FACTORS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -66,6 +72,12 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(total + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def bit_sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity of the number of shingles at each bit, as 64-bit integers."""
+    bits = (mix(shingles + np.uint64(1)) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(bits, minlength=SKETCH_BITS) & 1).astype(bool)).view(np.int64)
+
+
 def _bands() -> list[int]:
     """The largest set size of each band; each is 1.6 times the one before."""
     tops = [5]
@@ -138,22 +150,56 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            rows = [(node, s.view(np.int64)) for node, s in
+            rows = [(node, len(s), bit_sketch(s), s.view(np.int64)) for node, s in
                     zip(part.column("node").to_pylist(), shingle_sets(part.column("text")))
                     if len(s) and set_id(s) == node]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int64()),
-                 pa.array([r[1] for r in rows], pa.list_(pa.int64()))], ["node", "shingles"])
+                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
+                    [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())])],
+                ["node", "size", "sketch", "shingles"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of classes whose full sets are similar."""
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(one, "a").join(two, "b")
+    side = lambda node, *columns: sets.select(
+        F.col("node").alias(node), *[F.col(c).alias(f"{c}_{node}") for c in columns])
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                        F.lit(0), lambda total, bits: total + bits)
+    near = materialize(
+        pairs.join(side("a", "size", "sketch"), "a").join(side("b", "size", "sketch"), "b")
+        .filter((F.least("size_a", "size_b") * 5 >= F.greatest("size_a", "size_b") * 4)
+                & (apart * 9 <= F.col("size_a") + F.col("size_b"))).select("a", "b"), "candidates")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return (near.join(side("a", "size", "shingles"), "a").join(side("b", "size", "shingles"), "b")
             .withColumn("common", common)
-            .filter("100 * common >= 80 * (size(left) + size(right) - common)").select("a", "b"))
+            .filter("100 * common >= 80 * (size_a + size_b - common)").select("a", "b"))
+
+
+def _paired(held: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Classes of different components that have enough of ``key`` in common."""
+    return (held.join(other, key).filter("root <> other_root")
+            .groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+            .agg(F.count("*").alias("agree")))
+
+
+def _rare_pairs(holders: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of ``holders`` (``node``, ``root``) that can be similar, found by
+    their rarest shingles.
+
+    Two similar sets have one of their rarest fifth (and one more) in common, in
+    any order of rarity that both follow.
+    """
+    shingles = materialize(sets.join(holders, "node").select(
+        "node", "root", "size", F.explode("shingles").alias("shingle")), "shingles")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n"))
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("n", "shingle"))), 1,
+                     (F.first("size") - F.ceil(F.first("size") * 4 / 5) + 1).cast("int"))
+    first = materialize(
+        shingles.join(counts, "shingle").groupBy("node", "root").agg(rarest.alias("rarest"))
+        .select("node", "root", F.explode("rarest").alias("r")).filter("r.n > 1")
+        .select("r.shingle", "node", "root"), "shingles")
+    other = first.toDF("shingle", "other", "other_root")
+    return _paired(first, other, "shingle").select("a", "b")
 
 
 def _linked(shared: DataFrame, sets: DataFrame) -> DataFrame:
@@ -161,27 +207,30 @@ def _linked(shared: DataFrame, sets: DataFrame) -> DataFrame:
 
     ``shared`` holds the block values that several classes have.
     """
-    edges = []
-    stars = None
-    for leader in (F.min, F.max, None):
-        held = shared.withColumn("root", F.col("node"))
-        if stars is not None:
-            held = (shared.join(stars, "node", "left")
-                    .select("key", "node", F.coalesce("root", "node").alias("root")))
-        if leader:
-            other = held.groupBy("key").agg(leader(F.struct("node", "root")).alias("o")).select(
-                "key", F.col("o.node").alias("other"), F.col("o.root").alias("other_root"))
-        else:
-            mixed = held.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"))
-            held = materialize(held.join(mixed.filter("x <> y").select("key"), "key"), "blocks")
-            other = held.toDF("key", "other", "other_root")
-        pairs = (held.join(other, "key").filter("root <> other_root")
-                 .groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-                 .agg(F.count("*").alias("agree"))
-                 .filter(F.col("agree") >= (AGREE if leader else 2 * AGREE)))
+    edges: list[DataFrame] = []
+
+    def settle(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
         edges.append(materialize(_verified(pairs.select("a", "b"), sets), "links"))
         stars = components(reduce(DataFrame.unionByName, edges))
-    return stars
+        return shared.join(stars, "node", "left").select(
+            "key", "node", F.coalesce("root", "node").alias("root")), stars
+
+    held = shared.withColumn("root", F.col("node"))
+    for leader in (F.min, F.max):
+        first = held.groupBy("key").agg(leader(F.struct("node", "root")).alias("o")).select(
+            "key", F.col("o.node").alias("other"), F.col("o.root").alias("other_root"))
+        held, _ = settle(_paired(held, first, "key").filter(F.col("agree") >= AGREE))
+    # What is left: values held in several components.  A value that very many
+    # classes hold (a passage they all quote) says little, so its holders are
+    # paired by their rarest shingles instead.
+    values = held.groupBy("key").agg(
+        F.count("*").alias("holders"), F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
+    held = materialize(held.join(values.select("key", "holders"), "key"), "blocks")
+    few = held.filter(F.col("holders") <= COMMON).drop("holders")
+    many = held.filter(F.col("holders") > COMMON).select("node", "root").distinct()
+    pairs = (_paired(few, few.toDF("key", "other", "other_root"), "key").filter(F.col("agree") >= 2 * AGREE)
+             .select("a", "b").unionByName(_rare_pairs(many, sets)).distinct())
+    return settle(pairs)[1]
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -200,7 +249,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("id")), "classes")
     sets = materialize(
         docs.join(small_side(wanted), F.col("doc_id").eqNullSafe(F.col("id")))
-        .select("node", "text").mapInArrow(_sets, "node long, shingles array<long>")
+        .select("node", "text").mapInArrow(_sets, "node long, size long, sketch array<long>, shingles array<long>")
         .dropDuplicates(["node"]), "sets")
     stars = _linked(shared, sets)
     rooted = classes.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
