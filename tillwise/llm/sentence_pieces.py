@@ -18,6 +18,7 @@ piece in models without those.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -78,11 +79,17 @@ class Pieces:
             model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i))]
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.scores = {model.id_to_piece(i): model.get_score(i) for i in plain}
-        #: Score and id of each piece; None for what pieces only begin with.
-        self.lattice: dict[str, tuple[float, bytes] | None] = {
+        self.names = [model.id_to_piece(i) for i in range(size)]
+        #: Stands for no piece: at the start of a word, and for characters that
+        #: are none.
+        self.none = model.unk_id()
+        self.names[self.none] = ""
+        #: Score, encoded id and id of each piece; None for what pieces only
+        #: begin with.
+        self.lattice: dict[str, tuple[float, bytes, int] | None] = {
             piece[:n]: None for piece in self.ids for n in range(1, len(piece))}
-        self.lattice |= {piece: (self.scores[piece], np.int32(i).tobytes()) for piece, i in self.ids.items()}
-        self.unknown = min(self.scores.values(), default=0.0) - 10, b""
+        self.lattice |= {piece: (self.scores[piece], np.int32(i).tobytes(), i) for piece, i in self.ids.items()}
+        self.outside = min(self.scores.values(), default=0.0) - 10, b"", self.none
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.content = [b""] * size
         for piece, i in self.ids.items():
@@ -93,37 +100,58 @@ class Pieces:
         if any(MARK in piece.lstrip(MARK) for piece in self.ids):
             raise ValueError("pieces of this model reach over the start of a word")
         self.words: dict[str, bytes] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
-
-    def merged(self, text: str) -> list[str]:
-        """Byte-pair merging of a short text, best piece first."""
-        parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.scores.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return parts
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-
-    def _open(self, before: str, piece: str) -> bool:
-        known = self.apart.get((before, piece))
-        if known is None:
-            if len(self.apart) > 4 * REMEMBERED:
-                self.apart.clear()
-            known = self.merged(before + piece) == ([before, piece] if before else [piece])
-            self.apart[before, piece] = known
-        return known
+        self.apart: dict[int, bool] = {}
+        self.merges: dict[str, tuple[float, str, str] | None] = {}
+
+    def _merge(self, piece: str) -> tuple[float, str, str] | None:
+        """When byte-pair merging makes a piece, and from which two; None if it
+        ends in other pieces.  Single characters are there from the start."""
+        if piece not in self.merges:
+            parts, last = list(piece), (-math.inf, "", "")
+            while len(parts) > 1:
+                rank, at = min((-self.scores.get(a + b, -math.inf), i)
+                               for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if rank == math.inf:
+                    break
+                last = rank, parts[at], parts[at + 1]
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            self.merges[piece] = last if len(parts) == 1 else None
+        return self.merges[piece]
+
+    def _open(self, pair: int) -> bool:
+        """Whether merging leaves two pieces (numbers in ``pair``) as they are.
+
+        Goes back in time: the piece made last is taken apart again, and at no
+        stage may the two parts at the border have been merged before that.
+        """
+        left, right = (self.names[n] for n in divmod(pair, len(self.names)))
+        one, two = self._merge(left), self._merge(right)
+        apart = two is not None and (one is not None or not left)
+        limit, again = math.inf, False
+        while apart and left:
+            rank = -self.scores.get(left + right, -math.inf)
+            if rank < limit or rank == limit < math.inf and again:
+                apart = False
+            elif one[0] > two[0]:
+                limit, again, left = one[0], False, one[2]
+                one = self._merge(left)
+            elif two[1]:
+                limit, again, right = two[0], True, two[1]
+                two = self._merge(right)
+            else:
+                break
+        self.apart[pair] = apart
+        return apart
 
     def learn(self, words: list[str]) -> None:
         """Encode new words; ``words`` is sorted."""
         # Forward states by number of characters: last piece, score, ids so far,
         # and where pieces that go on may have begun.
-        last, score, code, begun = [""], [0.0], [b""], [[]]
+        last, score, code, begun = [self.none], [0.0], [b""], [[0]]
         before = ""
-        lattice, unigram, apart = self.lattice, self.unigram, self.apart
+        lattice, unigram, apart, size = self.lattice, self.unigram, self.apart, len(self.names)
+        if len(apart) > 4 * REMEMBERED:
+            apart.clear()
         for word in words:
             same = 0
             for a, b in zip(before, word):
@@ -132,38 +160,45 @@ class Pieces:
                 same += 1
             del last[same + 1:], score[same + 1:], code[same + 1:], begun[same + 1:]
             for end in range(same + 1, len(word) + 1):
-                best, best_start, best_score = "", -1, -1e300
+                best, best_start, best_score = None, -1, -1e300
                 going = []
-                for start in (*begun[end - 1], end - 1):
-                    piece = word[start:end]
-                    own = lattice.get(piece, False)
-                    if own is not False:
-                        going.append(start)
-                    if not own:
+                for start in begun[end - 1]:
+                    own = lattice.get(word[start:end], 0)
+                    if own == 0:  # no piece begins like this
                         if start < end - 1:
                             continue
-                        own = self.unknown
+                        own = self.outside
+                    else:
+                        going.append(start)
+                        if own is None:
+                            if start < end - 1:
+                                continue
+                            own = self.outside
                     if unigram:
                         if score[start] + own[0] > best_score:
-                            best, best_start, best_score = piece, start, score[start] + own[0]
+                            best, best_start, best_score = own, start, score[start] + own[0]
                     elif best_start < 0:
-                        pair = last[start], piece
-                        if apart[pair] if pair in apart else self._open(*pair):
-                            best, best_start, best_score = piece, start, 0.0
-                last.append(best)
+                        if own is self.outside or last[start] == self.none and start:
+                            best, best_start = own, start
+                        else:
+                            pair = last[start] * size + own[2]
+                            if apart[pair] if pair in apart else self._open(pair):
+                                best, best_start = own, start
+                going.append(end)
+                last.append(best[2])
                 score.append(best_score)
                 begun.append(going)
-                own = lattice.get(best)
-                code.append(code[best_start] + (own[1] if own else self._outside(last[best_start], best)))
+                code.append(code[best_start] + (
+                    best[1] or self._outside(best_start > 0 and last[best_start] == self.none, word[end - 1])))
             self.words[word] = code[len(word)]
             before = word
 
-    def _outside(self, before: str, character: str) -> bytes:
+    def _outside(self, again: bool, character: str) -> bytes:
         """Ids of a character that is no piece: its bytes, or one unknown piece
         for all such characters in a row."""
         if self.bytes:
             return np.array([self.bytes[b] for b in character.encode()], np.int32).tobytes()
-        if before and not self.lattice.get(before):
+        if again:
             return b""
         return np.int32(self.processor.unk_id()).tobytes()
 
