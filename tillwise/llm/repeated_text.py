@@ -259,32 +259,34 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return copies.unionByName(spans)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], as_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             rows = []
             for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
                 data = (text or "").encode()
-                kept, at, removed, runs, end = [], 0, 0, 0, -1
-                for span in sorted((s["start"], s["end"]) for s in spans or ()):
-                    if span[0] > end:
+                kept, at, runs, end = [], 0, 0, -1
+                for first, last in sorted((s["start"], s["end"]) for s in spans or ()):
+                    if first > end:
                         runs += 1
-                        kept.append(data[at:span[0]])
-                    end = max(end, span[1])
-                    at = end
-                kept = b"".join([*kept, data[at:]])
-                rows.append((len(data), len(data) - len(kept), runs, kept))
+                        kept.append(data[at:first])
+                    at = end = max(end, last)
+                left = b"".join([*kept, data[at:]])
+                rows.append((len(data), len(data) - len(left), runs,
+                             left.decode("utf-8", "ignore") if as_text else left))
             columns = list(zip(*rows))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc"), *[pa.array(c, pa.int64()) for c in columns[:3]],
-                 pa.array(columns[3], pa.binary())], ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
+                 pa.array(columns[3], pa.string() if as_text else pa.binary())],
+                ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
+def cut_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """The struct column ``doc`` of ``docs`` with what is left of its text.
 
     Adds ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
-    ``kept``, the remaining bytes; a cut may fall inside a character.
+    ``kept``: the remaining bytes, or as text without the characters that a cut
+    has split.
     """
     rows = docs.select("doc", "doc.doc_id", "doc.text")
     spans = materialize(
@@ -293,21 +295,19 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc"].dataType.simpleString()
     return (rows.join(spans, (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("of_version")), "left")
             .select("doc", "text", "spans")
-            .mapInArrow(_cut, f"doc {kind}, n_bytes long, n_removed long, n_spans long, kept binary"))
+            .mapInArrow(lambda batches: _cut(batches, as_text),
+                        f"doc {kind}, n_bytes long, n_removed long, n_spans long,"
+                        f" kept {'string' if as_text else 'binary'}"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``.
-
-    Characters that a cut has split are dropped whole.  ``n_chars``, if there
-    is such a column, follows the new text.
-    """
+    """``docs`` with repeated passages cut out of ``text``; ``n_chars``, if
+    there is such a column, follows the new text."""
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    left = cut_repeats(packed).withColumn("left", F.expr("try_validate_utf8(cast(kept as string))"))
-    text = F.when(F.col("n_removed") == 0, F.col("doc.text")).otherwise(
-        F.coalesce("left", F.regexp_replace(F.decode("kept", "UTF-8"), "�", "")))
+    text = F.when(F.col("n_removed") == 0, F.col("doc.text")).otherwise(F.col("kept"))
     new = {"text": text, "n_chars": F.length(text).cast(dict(docs.dtypes).get("n_chars", "int"))}
-    return left.select(*[new[c].alias(c) if c in new else F.col(f"doc.`{c}`") for c in docs.columns])
+    return cut_repeats(packed, as_text=True).select(
+        *[new[c].alias(c) if c in new else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
