@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,14 +58,34 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+#: Paths of the tables that each open block of :func:`scratch_tables` made.
+_scratch: list[list[str]] = []
+
+
+def materialize(df: DataFrame, name: str = "step", keep: bool = False) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     The rows are written as Parquet below the shared checkpoint folder and read
     back, so later stages prune columns and survive executor loss without
-    repeating upstream work.
+    repeating upstream work.  Inside :func:`scratch_tables` the table goes when
+    the block ends, unless it is to ``keep``.
     """
     spark = df.sparkSession
     path = fresh_location(spark, name)
+    if _scratch and not keep:
+        _scratch[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`materialize` makes in this block at its end."""
+    _scratch.append([])
+    try:
+        yield
+    finally:
+        context = spark.sparkContext
+        for made in _scratch.pop():
+            path = context._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
