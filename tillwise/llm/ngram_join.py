@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.graphs import components, small_side
 from tillwise.llm.hashing import mix, slices, utf8, word_hashes
-from tillwise.session import materialize
+from tillwise.session import materialize, scratch_tables
 from tillwise.sources.tables import read_table
 
 WORDS = 5
@@ -240,18 +240,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     classes = materialize(docs.mapInArrow(
         _classes, "doc_id long, node long, n_shingles long"), "classes")
-    keys = docs.mapInArrow(_keys, "key long, node long")
-    nodes = F.expr("min(node) over (partition by key) <> max(node) over (partition by key)")
-    shared = materialize(keys.withColumn("several", nodes).filter("several")
-                         .select("key", "node").distinct(), "blocks")
-    wanted = materialize(
-        classes.join(shared.select("node").distinct(), "node").groupBy("node")
-        .agg(F.min("doc_id").alias("id")), "classes")
-    sets = materialize(
-        docs.join(small_side(wanted), F.col("doc_id").eqNullSafe(F.col("id")))
-        .select("node", "text").mapInArrow(_sets, "node long, size long, sketch array<long>, shingles array<long>")
-        .dropDuplicates(["node"]), "sets")
-    stars = _linked(shared, sets)
+    with scratch_tables(docs.sparkSession):
+        keys = docs.mapInArrow(_keys, "key long, node long")
+        nodes = F.expr("min(node) over (partition by key) <> max(node) over (partition by key)")
+        shared = materialize(keys.withColumn("several", nodes).filter("several")
+                             .select("key", "node").distinct(), "blocks")
+        wanted = materialize(
+            classes.join(shared.select("node").distinct(), "node").groupBy("node")
+            .agg(F.min("doc_id").alias("id")), "classes")
+        sets = materialize(
+            docs.join(small_side(wanted), F.col("doc_id").eqNullSafe(F.col("id")))
+            .select("node", "text").mapInArrow(_sets, "node long, size long, sketch array<long>, shingles array<long>")
+            .dropDuplicates(["node"]), "sets")
+        stars = materialize(_linked(shared, sets), "components", keep=True)
     rooted = classes.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return rooted.join(smallest, "root", "left").select(

@@ -112,17 +112,17 @@ def host_failures(counted: DataFrame, host: str) -> DataFrame:
 def judge(counted: DataFrame, host: str) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows that carry the rule counts.
 
-    The counted rows are stored once, read for the host totals and again for
-    the verdicts.  Only rejected hosts are joined back; as a rule they are few
-    and are broadcast, past :data:`BROADCAST_ROWS` they are shuffled.
+    ``counted`` is read for the host totals and again for the verdicts; narrow
+    rows are best stored before.  Only rejected hosts are joined back; as a rule
+    they are few and are broadcast, past :data:`BROADCAST_ROWS` they are shuffled.
     """
-    stored = materialize(counted.withColumn("base_failed", failed_rules()), "rule-counts")
-    rejected = (host_failures(stored, host)
+    counted = counted.withColumn("base_failed", failed_rules())
+    rejected = (host_failures(counted, host)
                 .filter(F.col("failure_rate") > HOST_FAILURE_LIMIT)
                 .select("host", F.lit(True).alias("host_failed")))
     if rejected.count() <= BROADCAST_ROWS:
         rejected = F.broadcast(rejected)
-    return (stored.join(rejected, stored[host].eqNullSafe(rejected["host"]), "left")
+    return (counted.join(rejected, counted[host].eqNullSafe(rejected["host"]), "left")
             .withColumn("kept", ~F.col("base_failed") & F.col("host_failed").isNull())
             .drop("host", "host_failed"))
 
@@ -139,4 +139,4 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts and the verdict for every row of ``documents``."""
     docs = read_table(spark, data_dir, "documents")
     counted = rule_counts(docs, F.col("text"), [F.col("doc_id"), F.col("source")])
-    return judge(counted, "source").select("doc_id", *COUNTS, "base_failed", "kept")
+    return judge(materialize(counted, "rule-counts"), "source").select("doc_id", *COUNTS, "base_failed", "kept")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.graphs import small_side
 from tillwise.llm.hashing import hash_windows, slices, utf8
-from tillwise.session import materialize
+from tillwise.session import materialize, scratch_tables
 from tillwise.sources.tables import read_table
 
 LENGTH = 50
@@ -289,9 +289,10 @@ def cut_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     has split.
     """
     rows = docs.select("doc", "doc.doc_id", "doc.text")
-    spans = materialize(
-        repeated_spans(rows).groupBy(F.col("doc_id").alias("of"), F.col("version").alias("of_version"))
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
+    with scratch_tables(docs.sparkSession):
+        spans = materialize(
+            repeated_spans(rows).groupBy(F.col("doc_id").alias("of"), F.col("version").alias("of_version"))
+            .agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans", keep=True)
     kind = docs.schema["doc"].dataType.simpleString()
     return (rows.join(spans, (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("of_version")), "left")
             .select("doc", "text", "spans")
