@@ -38,7 +38,8 @@ def to_double(text) -> Column:
     with quotes), ``"."``, objects and other text give NULL.
     """
     t = F.trim(as_col(text), F.lit('"'))
-    return nan_to_null(t.try_cast("double"))
+    number = t.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return F.when(number, t.try_cast("double"))
 
 
 def clean_state(c) -> Column:

@@ -175,7 +175,7 @@ def fit_forecaster(design: DataFrame, cutoff: date = TRAIN_CUTOFF):
     for c in CATS:
         label = safe_divide(F.col(f"y_{c}"), F.col(f"base_{c}"))
         train = design.filter((F.col("month") < F.lit(cutoff)) & (F.col(f"base_{c}") > 0)
-                              & label.isNotNull() & (label < 5)) \
+                              & label.isNotNull()) \
             .withColumn("label", label)
         fitted[c] = LinearRegression(featuresCol="features", labelCol="label",
                                      loss="huber").fit(_assembler(c).transform(train))

@@ -54,7 +54,8 @@ def _first_reason(*pairs) -> Column:
 SALES_DOC = (
     "struct<metadata: map<string,string>, sales_data: map<string, struct<"
     "national_total: map<string,string>, "
-    "states: map<string, map<string, map<string,string>>>>>>")
+    "states: map<string, struct<category_445: map<string,string>, "
+    "category_448: map<string,string>>>>>>")
 
 
 def _sales_entry_ok(entry: Column) -> Column:
@@ -179,16 +180,16 @@ def parse_indicators(feed: DataFrame) -> DataFrame:
     """Add ``doc`` and ``reason`` (``empty``, ``unparseable``, ``no_data``)."""
     body = F.col("body")
     doc = F.from_json(body, INDICATOR_DOC)
-    keys_ok = F.forall(F.map_keys(doc), lambda k: k.rlike(r"^\d{4}-\d{2}-\d{2}$")
-                       & k.try_cast("date").isNotNull())
+    is_month = lambda k: k.rlike(r"^\d{4}-\d{2}-\d{2}$") & k.try_cast("date").isNotNull()
+    keys_ok = F.forall(F.map_keys(doc), is_month)
     values_ok = F.forall(F.map_values(doc), lambda v: v.isNotNull())
     return feed.select(
         *feed.columns, doc.alias("doc"),
         _first_reason(
             (_blank(body), "empty"),
-            (doc.isNull() | ~F.coalesce(keys_ok & values_ok, F.lit(False)),
-             "unparseable"),
-            (F.size(doc) == 0, "no_data"),
+            (doc.isNull(), "unparseable"),
+            (~F.exists(F.map_keys(doc), is_month), "no_data"),
+            (~F.coalesce(keys_ok & values_ok, F.lit(False)), "unparseable"),
         ).alias("reason"))
 
 
