@@ -31,6 +31,18 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
         assert [r["a"], r["b"], r["c"]] == pytest.approx(list(exp), rel=1e-9, abs=1e-9)
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_exact_quantiles_of_mostly_equal_values(spark, reuse):
+    values = [7.0] * 9000 + [float(i) for i in range(1000)]
+    df = spark.createDataFrame([("g", v) for v in values], "g string, v double").repartition(5)
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        row = exact_quantiles(df, ["g"], "v", [0.005, 0.5, 0.95], ["a", "b", "c"]).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert [row["a"], row["b"], row["c"]] == pytest.approx(list(np.quantile(values, [0.005, 0.5, 0.95])))
+
+
 def test_approx_quantiles_rank_tolerance(spark):
     rnd = random.Random(5)
     rows = [("a", rnd.uniform(-20, 40)) for _ in range(5000)] + [("b", 1.0), ("b", 3.0)]

@@ -4,18 +4,14 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 task's memory, which fails when one group holds a large share of the data.
 ``exact_quantiles`` instead
 
-1. range-partitions the non-null values on (group, value) and sorts each
-   partition, so a hot group is spread over many partitions;
-2. numbers rows inside each partition (``monotonically_increasing_id`` keeps
-   the in-partition index in its low 33 bits);
-3. counts rows per (partition, group) -- a table of partitions x groups --
-   and turns the counts into each group's offset in every partition;
-4. derives the global 0-based rank of every row, keeps only the ranks that a
-   requested quantile needs, and interpolates.
-
-Only the small count table and the few selected rows move beyond the sort.
-Both uses of the numbered rows read the same range-partition exchange (Spark
-reuses it), so the numbering is identical in both.
+1. counts the rows of every (group, value), so equal values shrink to one row
+   before anything is shuffled;
+2. range-partitions these counts on (group, value), which spreads a hot group
+   over many partitions, and stores them with their partition's number;
+3. adds the counts up per partition and group -- a small table -- and turns
+   them into each group's offset in every partition;
+4. derives the 0-based ranks that every value covers, keeps only the values
+   that a requested quantile needs, and interpolates.
 
 ``approx_quantiles`` wraps ``percentile_approx``: each result is an actual
 value whose rank is within ``n / accuracy`` of the exact one.
@@ -28,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_POS_BITS = 33
+from tillwise.session import materialize
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
@@ -44,18 +40,13 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")) \
         .filter(F.col("_v").isNotNull())
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = vals.repartitionByRange(parts, *groups, "_v") \
-        .sortWithinPartitions(*groups, "_v")
-    numbered = ordered.select(
-        *groups, "_v",
-        F.spark_partition_id().alias("_pid"),
-        (F.monotonically_increasing_id()
-         - F.shiftleft(F.spark_partition_id().cast("bigint"), _POS_BITS)).alias("_pos"))
-
-    # (partition, group) -> first in-partition position and row count.
-    blocks = numbered.groupBy("_pid", *groups).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt"),
-        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    counts = materialize(
+        vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+        .repartitionByRange(parts, *groups, "_v")
+        .withColumn("_pid", F.spark_partition_id()), "value-counts")
+
+    blocks = counts.groupBy("_pid", *groups).agg(
+        F.sum("_cnt").alias("_cnt"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     gw = Window.partitionBy(*groups).orderBy("_pid")
     blocks = blocks.select(
         "*",
@@ -75,17 +66,18 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
                                 (pos - lo).alias("frac")))
     wanted = stats.select(*groups, "n", F.explode(F.array(*targets)).alias("t")) \
         .select(*groups, "t.qi", "t.lo", "t.frac", "n")
-    ranks = wanted.select(*groups, F.explode(F.array(
-        F.col("lo"), F.least(F.col("lo") + 1, F.col("n") - 1))).alias("_rank")).distinct()
-
-    # blocks has at most partitions + groups rows (each partition holds a
-    # contiguous run of groups); ranks two per quantile and group.  Adaptive
-    # execution broadcasts them from their measured size.
-    located = numbered.join(
-        blocks.select("_pid", *groups, "_first", "_offset"), ["_pid", *groups]) \
-        .select(*groups, "_v",
-                (F.col("_offset") + F.col("_pos") - F.col("_first")).alias("_rank"))
-    picked = located.join(ranks, [*groups, "_rank"])
+    ranks = wanted.groupBy(*groups).agg(F.array_distinct(F.flatten(F.collect_list(F.array(
+        F.col("lo"), F.least(F.col("lo") + 1, F.col("n") - 1))))).alias("_ranks"))
+
+    # blocks has at most partitions + groups rows, ranks one per group.
+    # Adaptive execution broadcasts them from their measured size.
+    within = Window.partitionBy("_pid", *groups).orderBy("_v") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = counts.withColumn("_upto", F.sum("_cnt").over(within)) \
+        .join(blocks.select("_pid", *groups, "_offset"), ["_pid", *groups]) \
+        .withColumn("_end", F.col("_offset") + F.col("_upto"))
+    picked = located.join(ranks, groups).select(*groups, "_v", F.explode(F.filter(
+        "_ranks", lambda r: (r < F.col("_end")) & (r >= F.col("_end") - F.col("_cnt")))).alias("_rank"))
 
     lo_v = picked.withColumnRenamed("_rank", "lo").withColumnRenamed("_v", "_lo_v")
     hi_v = picked.withColumn("hi", F.col("_rank")).drop("_rank") \
