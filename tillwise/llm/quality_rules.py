@@ -112,8 +112,9 @@ def host_failures(counted: DataFrame, host: str) -> DataFrame:
 def judge(counted: DataFrame, host: str) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows that carry the rule counts.
 
-    ``counted`` is read for the host totals and again for the verdicts; narrow
-    rows are best stored before.  Only rejected hosts are joined back; as a rule
+    ``counted`` should be stored: it is read for the host totals and again for
+    the verdicts, and a filter on rows that are not would count anew for every
+    condition.  Only rejected hosts are joined back; as a rule
     they are few and are broadcast, past :data:`BROADCAST_ROWS` they are shuffled.
     """
     counted = counted.withColumn("base_failed", failed_rules())
@@ -132,7 +133,7 @@ def filter_documents(docs: DataFrame) -> DataFrame:
     counted = rule_counts(docs, F.col("text"), [
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
         F.col("source").alias("domain")])
-    return judge(counted, "domain").filter("kept").select("doc.*")
+    return judge(materialize(counted, "rule-counts"), "domain").filter("kept").select("doc.*")
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
