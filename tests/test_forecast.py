@@ -1,10 +1,15 @@
 """Held-out accuracy of the demand forecaster: July-December 2024 are never
 seen in training."""
 
+from datetime import date, datetime
+
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillwise.plans import forecasts
+from tillwise.operators import storage
+from tillwise.plans import forecasts, loads
+from tillwise.sources.tables import Tables
 
 
 def test_forecast_beats_baseline_and_target(spark):
@@ -29,21 +34,53 @@ def test_forecast_beats_baseline_and_target(spark):
     assert missing.count() == 0
 
 
-def test_forecast_job_saves_models_and_appends_log(spark, scratch):
-    from datetime import datetime
-    import os
+def test_monthly_forecasts_meet_the_target_and_the_logged_baseline(spark, scratch):
+    d = data_dir("sf0.01")
+    rows = forecasts.log_monthly_forecasts(spark, d, root=scratch)
+    again = forecasts.log_monthly_forecasts(spark, d, root=scratch)
+    log = storage.read_current(spark, scratch, "forecast_log")
+    assert rows.count() == again.count() == log.count() > 0  # a retry adds none
+    given = Tables(spark, d).forecast_log
+    assert log.columns == given.columns
+    assert log.join(given, "forecast_id").isEmpty()
+    assert log.select("forecast_id").distinct().count() == log.count()
+    assert log.filter("forecast_445_sales is null or forecast_448_sales is null").isEmpty()
+
+    sales = loads.load_retail_sales(spark, d)
+    run_month = given.filter("date_trunc('month', run_at) = timestamp_ntz'2024-10-01'"
+                             " and model_name = 'seasonal_naive'")
+    ours = forecasts.forecast_vs_actual_from(log, sales)
+    naive = forecasts.forecast_vs_actual_from(run_month, sales)
+    key = ["month", "store_id"]
+    for c in ("445", "448"):
+        def error(pairs):
+            return forecasts.mape_by(pairs.filter(f"actual_{c}_sales > 0"), []).first()[f"mape_{c}"]
+        both = naive.filter(f"forecast_{c}_sales is not null").select(*key)
+        assert error(ours) < forecasts.TARGET_PERCENT
+        assert error(ours.join(both, key, "left_semi")) <= error(naive.join(
+            log.select(*key), key, "left_semi"))
 
-    from pyspark.ml.regression import LinearRegressionModel
 
+def test_monthly_run_saves_its_models_and_numbers_later_runs_on(spark, scratch):
     d = data_dir("sf0.001")
-    run_at = datetime(2024, 7, 2, 6, 0)
-    out = forecasts.run_demand_forecast(spark, d, f"{scratch}/models", f"{scratch}/log", run_at)
-    n = out.count()
-    forecasts.run_demand_forecast(spark, d, f"{scratch}/models", f"{scratch}/log", run_at)
-    log = spark.read.parquet(f"{scratch}/log")
-    assert log.count() == 2 * n
-    assert {r["model_name"] for r in log.select("model_name").distinct().collect()} == {"linear_stack"}
-    saved = os.listdir(f"{scratch}/models")
-    assert len(saved) == 1 and "cutoff-20240701" in saved[0]
-    model = LinearRegressionModel.load(f"{scratch}/models/{saved[0]}/category_445")
-    assert len(model.coefficients) == len(forecasts.CANDIDATES)
+    for run_at in (datetime(2024, 7, 2, 6), datetime(2024, 8, 2, 6)):
+        forecasts.log_monthly_forecasts(spark, d, run_at, scratch)
+    log = storage.read_current(spark, scratch, "forecast_log")
+    assert log.select("run_at").distinct().count() == 2
+    assert log.select("forecast_id").distinct().count() == log.count()
+    model = LinearRegressionModel.load(
+        f"{scratch}/models/run-20240702T060000/category_445")
+    assert len(model.coefficients) == len(forecasts.RATIOS)
+
+
+def test_stores_with_little_history_still_get_a_forecast(spark):
+    # Made-up stores: one sold food once, one is in no valid state.
+    sales = spark.createDataFrame(
+        [(date(2024, 5, 1), "TX", 1, 80.0, None), (date(2024, 5, 1), "ZZ", 2, 5.0, 5.0)],
+        "month date, state string, store_id bigint, category_445_sales double, "
+        "category_448_sales double")
+    states = spark.createDataFrame([("TX",)], "state string")
+    out = forecasts.monthly_forecasts_from(sales, states, datetime(2024, 12, 2), 7).collect()
+    assert sorted((r.forecast_id, r.month, r.store_id) for r in out) == [
+        (7, date(2024, 12, 1), 1), (8, date(2025, 1, 1), 1), (9, date(2025, 2, 1), 1)]
+    assert all(r.forecast_445_sales > 0 and r.forecast_448_sales == 0 for r in out)

@@ -119,5 +119,5 @@ def test_materialize_model_as_view_and_table(spark, scratch):
     view = storage.materialize_model(spark, df, "model_as_view", "view")
     assert sorted(tuple(r) for r in view.collect()) == [(1, "a"), (2, "b")]
     table = storage.materialize_model(spark, df, "model_as_table", "table", scratch)
-    assert storage.current_path(spark, scratch, "model_as_table") is not None
+    assert storage.current_version(spark, scratch, "model_as_table") is not None
     assert spark.table("model_as_table").count() == 2 == table.count()

@@ -1,22 +1,23 @@
 """The monthly job writes and publishes its tables, and the quality gate
 decides whether the history snapshot is written."""
 
+import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillwise.operators import storage
-from tillwise.plans import checks, history, refresh
+from tillwise.plans import checks, history, loads, refresh
+from tillwise.sources.tables import Tables
 
 
 def test_two_monthly_runs_version_every_mart_row(spark, scratch):
     d = data_dir("sf0.001")
     t1, t2 = datetime(2025, 7, 5, 8, 0), datetime(2025, 8, 5, 8, 0)
-    paths = refresh.run_monthly_refresh(spark, d, scratch, now=t1)
-    assert {"retail_sales", "mart_retail_analysis", "mart_inventory_planning",
-            "data_test_report", "retail_metrics_snapshot"} <= set(paths)
-    mart_rows = spark.read.parquet(paths["mart_retail_analysis"]).count()
+    refresh.run_monthly_refresh(spark, d, scratch, now=t1)
+    mart_rows = storage.read_current(spark, scratch, "mart_retail_analysis").count()
     refresh.run_monthly_refresh(spark, d, scratch, now=t2)
     hist = storage.read_current(spark, scratch, "retail_metrics_snapshot",
                                 history.HISTORY_SCHEMA)
@@ -24,6 +25,9 @@ def test_two_monthly_runs_version_every_mart_row(spark, scratch):
     assert hist.filter("valid_to is null").count() == mart_rows
     report = storage.read_current(spark, scratch, "data_test_report")
     assert report.count() == 35
+    before = storage.current_version(spark, scratch, "retail_metrics_snapshot")
+    refresh.run_monthly_refresh(spark, d, scratch, now=t2)  # a repeated run
+    assert storage.current_version(spark, scratch, "retail_metrics_snapshot") == before
 
 
 def test_gate_blocks_on_any_failed_test(spark):
@@ -49,16 +53,11 @@ def test_failed_gate_stops_before_the_snapshot(spark, scratch, monkeypatch):
 
 
 def test_stored_sales_table_is_partitioned_by_month(spark, scratch):
-    import os
-
-    from pyspark.sql import functions as F
-
-    from tillwise.plans import loads
-
     d = data_dir("sf0.001")
-    paths = refresh.run_monthly_refresh(spark, d, scratch)
-    folders = [f for f in os.listdir(paths["retail_sales"]) if f.startswith("month=")]
-    stored = spark.read.parquet(paths["retail_sales"])
+    refresh.merge_deliveries(spark, d, scratch, loads.DEFAULT_NOW)
+    path, = storage.current_version(spark, scratch, "retail_sales")["paths"]
+    folders = [f for f in os.listdir(path) if f.startswith("month=")]
+    stored = spark.read.parquet(path)
     assert len(folders) == stored.select("month").distinct().count() > 1
     pruned = stored.filter(F.col("month") == F.lit("2021-03-01").cast("date"))
     assert "PartitionFilters: [isnotnull(month" in pruned._jdf.queryExecution().executedPlan().toString()
@@ -66,3 +65,41 @@ def test_stored_sales_table_is_partitioned_by_month(spark, scratch):
     cols = [c for c in loads.SALES_COLUMNS if c != "loaded_at"]
     assert sorted(tuple(r) for r in stored.select(*cols).collect()) == \
         sorted(tuple(r) for r in expect.select(*cols).collect())
+
+
+def test_a_second_delivery_is_merged_into_the_stored_tables(spark, scratch):
+    d = data_dir("odd")
+    t1, t2 = datetime(2023, 1, 5, 8), loads.DEFAULT_NOW
+    refresh.merge_deliveries(spark, d, scratch, t1)
+    history_paths = {f.table: storage.current_version(spark, scratch, f"{f.table}_history")["paths"]
+                     for f in refresh.FEEDS}
+    report = refresh.merge_deliveries(spark, d, scratch, t2).collect()
+    assert [r.table_name for r in report] == ["sales", "indicators", "weather"]
+    tables = Tables(spark, d)
+    for f, row in zip(refresh.FEEDS, report):
+        stored = storage.read_current(spark, scratch, f.table)
+        feed = getattr(tables, f.feed)
+        cols = [*f.keys, *f.measures]
+        assert same_rows(stored.select(*cols), f.load(feed, t2).select(*cols))
+        assert row.total == stored.count() == row.inserted + row.revised + row.kept
+        assert row.new_landings == feed.filter(F.col("landed_at") > F.lit(t1)) \
+            .select("file_name", "landed_at").distinct().count() > 0
+        # Every refused file and record is in quarantine once.
+        assert same_rows(storage.read_current(spark, scratch, f"rejected_{f.table}"),
+                         f.refused(feed))
+        # The history grew by the new files alone and equals a full replay.
+        kept = storage.read_current(spark, scratch, f"{f.table}_history", f.history_schema)
+        assert same_rows(kept, f.versions(feed, None).select(*kept.columns))
+        paths = storage.current_version(spark, scratch, f"{f.table}_history")["paths"]
+        assert paths[:-2] == history_paths[f.table][:-1]
+    months = storage.read_current(spark, scratch, "economic_indicators")
+    assert {r[0] for r in months.select("loaded_at").distinct().collect()} == {t1, t2}
+
+    versions = [storage.current_version(spark, scratch, f.table) for f in refresh.FEEDS]
+    again = refresh.merge_deliveries(spark, d, scratch, datetime(2025, 9, 5, 8)).collect()
+    assert all(r.new_landings == r.inserted == r.revised == 0 for r in again)
+    assert versions == [storage.current_version(spark, scratch, f.table) for f in refresh.FEEDS]
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()

@@ -1,7 +1,7 @@
 """Last-write-wins selection per key, skew-safe.
 
 ``latest_per_key`` keeps, for every key, the row whose ordering columns are
-greatest.  It is an aggregation (``max_by`` over a struct), not a
+greatest.  It is an aggregation (the ``max`` of a struct), not a
 ``row_number`` window, so Spark combines partial results on the map side:
 a key holding a third of all rows is reduced inside each input partition
 before the shuffle, and no task ever holds a whole key group.
@@ -23,10 +23,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str],
     are equal in every ordering column; among those the winner is the greatest
     remaining values, which is deterministic.
     """
-    values = [c for c in df.columns if c not in keys]
-    order = F.struct(*[F.col(c) for c in order_by],
-                     *[F.col(c) for c in values if c not in order_by])
-    winner = F.max_by(F.struct(*[F.col(c) for c in values]), order)
-    return (df.groupBy(*keys).agg(winner.alias("_winner"))
+    values = [*order_by, *[c for c in df.columns if c not in keys and c not in order_by]]
+    return (df.groupBy(*keys).agg(F.max(F.struct(*values)).alias("_winner"))
             .select(*keys, *[F.col(f"_winner.{c}").alias(c) for c in values])
             .select(*df.columns))

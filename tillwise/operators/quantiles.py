@@ -27,19 +27,13 @@ from pyspark.sql import functions as F
 from tillwise.session import materialize
 
 
-def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
-                    qs: Sequence[float], names: Sequence[str],
-                    num_partitions: int | None = None) -> DataFrame:
-    """Linear-interpolation quantiles (position q * (n - 1), 0-based) per group.
-
-    Returns groups, ``n``, ``min``, ``max`` and one column per quantile name,
-    for every group with at least one non-null value.
-    """
-    groups = list(groups)
-    spark = df.sparkSession
+def _counted_blocks(df: DataFrame, groups: Sequence[str], value: str,
+                    num_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Steps 1 to 3: counts per (group, value), sorted over partitions, and
+    every partition's offset and size per group."""
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")) \
         .filter(F.col("_v").isNotNull())
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = materialize(
         vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
         .repartitionByRange(parts, *groups, "_v")
@@ -48,12 +42,44 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     blocks = counts.groupBy("_pid", *groups).agg(
         F.sum("_cnt").alias("_cnt"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     gw = Window.partitionBy(*groups).orderBy("_pid")
-    blocks = blocks.select(
+    return counts, blocks.select(
         "*",
         F.coalesce(F.sum("_cnt").over(gw.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
         F.sum("_cnt").over(Window.partitionBy(*groups)).alias("n"))
 
+
+def _located(counts: DataFrame, blocks: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Counted values with ``_end``, the group's rows up to and with the value."""
+    # blocks has at most partitions + groups rows.  Adaptive execution
+    # broadcasts it from its measured size.
+    within = Window.partitionBy("_pid", *groups).orderBy("_v") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumn("_upto", F.sum("_cnt").over(within)) \
+        .join(blocks.select("_pid", *groups, "_offset", "n"), ["_pid", *groups]) \
+        .withColumn("_end", F.col("_offset") + F.col("_upto"))
+
+
+def cumulative_counts(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Every distinct non-null value of each group with its rows (``rows``), the
+    rows up to and including it (``rows_upto``) and the group's size (``n``)."""
+    counts, blocks = _counted_blocks(df, list(groups), value)
+    return _located(counts, blocks, list(groups)).select(
+        *groups, F.col("_v").alias(value), F.col("_cnt").alias("rows"),
+        F.col("_end").alias("rows_upto"), "n")
+
+
+def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
+                    qs: Sequence[float], names: Sequence[str],
+                    num_partitions: int | None = None) -> DataFrame:
+    """Linear-interpolation quantiles (position q * (n - 1), 0-based) per group.
+
+    Returns groups, ``n``, ``min``, ``max`` and one column per quantile name,
+    for every group with at least one non-null value.
+    """
+    groups = list(groups)
+    counts, blocks = _counted_blocks(df, groups, value, num_partitions)
+
     stats = blocks.groupBy(*groups).agg(
         F.first("n").alias("n"), F.min("_min").alias("min"), F.max("_max").alias("max"))
 
@@ -69,13 +95,7 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     ranks = wanted.groupBy(*groups).agg(F.array_distinct(F.flatten(F.collect_list(F.array(
         F.col("lo"), F.least(F.col("lo") + 1, F.col("n") - 1))))).alias("_ranks"))
 
-    # blocks has at most partitions + groups rows, ranks one per group.
-    # Adaptive execution broadcasts them from their measured size.
-    within = Window.partitionBy("_pid", *groups).orderBy("_v") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    located = counts.withColumn("_upto", F.sum("_cnt").over(within)) \
-        .join(blocks.select("_pid", *groups, "_offset"), ["_pid", *groups]) \
-        .withColumn("_end", F.col("_offset") + F.col("_upto"))
+    located = _located(counts, blocks, groups).drop("n")
     picked = located.join(ranks, groups).select(*groups, "_v", F.explode(F.filter(
         "_ranks", lambda r: (r < F.col("_end")) & (r >= F.col("_end") - F.col("_cnt")))).alias("_rank"))
 

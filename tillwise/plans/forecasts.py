@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import safe_divide
+from tillwise.operators import storage
 from tillwise.operators.latest import latest_per_key
 from tillwise.plans import loads as L
 from tillwise.plans.models import CATS, models
-from tillwise.session import materialize
+from tillwise.session import fresh_location, materialize
 from tillwise.sources.tables import Tables
 
 TARGET_PERCENT = 15.0
@@ -209,25 +210,151 @@ def demand_forecast(spark: SparkSession, data_dir: str, now: datetime = L.DEFAUL
     return score_forecaster(fitted, design, cutoff, end)
 
 
-def run_demand_forecast(spark: SparkSession, data_dir: str, model_root: str,
-                        log_root: str, run_at: datetime, model_name: str = "linear_stack",
-                        now: datetime = L.DEFAULT_NOW, cutoff: date = TRAIN_CUTOFF,
-                        end: date = SCORE_END) -> DataFrame:
-    """The forecasting job: fit, save the models with their training cutoff,
-    score, and append the forecasts to a forecast log."""
-    design = materialize(_design(models(spark, data_dir, now).feature_engineering))
-    fitted = fit_forecaster(design, cutoff)
-    stamp = f"{model_name}-cutoff-{cutoff:%Y%m%d}-run-{run_at:%Y%m%dT%H%M%S}"
-    for c, model in fitted.items():
-        model.write().overwrite().save(f"{model_root.rstrip('/')}/{stamp}/category_{c}")
-    forecasts = score_forecaster(fitted, design, cutoff, end)
-    log = forecasts.select(
+# ---------------------------------------------------------------------------
+# the monthly forecast run
+
+MONTHLY_MODEL = "monthly_stack"
+HORIZONS = (1, 2, 3)
+# Months between a store's last known month and the forecast month on which the
+# model learns.  Sales land up to a quarter late.
+TRAIN_GAPS = range(1, 7)
+RATIOS = ["recent", "last_year", "trend", "trend_two_years", "slow_trend"]
+
+
+def _store_series(sales: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """One row per store: its state, last month and sales by month number.
+
+    A store's series has one entry per month, so it is small however many
+    stores there are.  Months are counted from year 0.
+    """
+    number = (F.year("month") * 12 + F.month("month")).cast("int")
+    values = [f"category_{c}_sales" for c in CATS]
+    monthly = sales.join(state_codes.select("state"), "state", "left_semi") \
+        .groupBy("store_id", number.alias("n")).agg(
+            F.min(F.struct("state", *values)).alias("row"))
+    return monthly.groupBy("store_id").agg(
+        F.max_by("row.state", "n").alias("state"), F.max("n").alias("last"),
+        *[F.map_from_entries(F.collect_list(F.when(
+            F.col(f"row.category_{c}_sales").isNotNull(),
+            F.struct("n", f"row.category_{c}_sales")))).alias(f"sales_{c}") for c in CATS])
+
+
+def _ratios(rows: DataFrame, c: str) -> DataFrame:
+    """Simple forecasts of month ``target`` from what was known in month ``last``.
+
+    ``base`` is last year's value, else the mean of the last three months; the
+    others are divided by it, so that stores of every size share one model.
+    """
+    at = lambda month: F.try_element_at(F.col(f"sales_{c}"), month.cast("int"))
+    last, target = F.col("last"), F.col("target")
+
+    def mean(first: int, months: int):
+        known = F.filter(F.array(*[at(last - first - k) for k in range(months)]),
+                         lambda v: v.isNotNull())
+        return safe_divide(F.aggregate(known, F.lit(0.0), lambda a, v: a + v),
+                           F.size(known).cast("double"))
+
+    rows = rows.withColumns({
+        "m3": mean(0, 3), "m3_1": mean(12, 3), "m3_2": mean(24, 3),
+        "m12": mean(0, 12), "m12_1": mean(12, 12),
+        "y1": F.when(target - 12 <= last, at(target - 12)),
+        "y2": F.when(target - 24 <= last, at(target - 24))})
+    base = F.coalesce("y1", "m3")
+    simple = {
+        "recent": F.col("m3"), "last_year": F.col("y1"),
+        "trend": F.col("y1") * safe_divide("m3", "m3_1"),
+        "trend_two_years": F.col("y2") * safe_divide("m3", "m3_2"),
+        "slow_trend": F.col("y1") * safe_divide("m12", "m12_1")}
+    fallback = F.coalesce(simple["trend"], base)
+    return rows.withColumns({
+        "base": base, "actual": at(target),
+        **{k: F.coalesce(safe_divide(F.coalesce(v, fallback), base), F.lit(1.0))
+           for k, v in simple.items()}})
+
+
+def _fit_monthly(series: DataFrame, c: str):
+    """Weights of the simple forecasts, learnt on every known store-month as seen
+    from one to six months before.  None without a usable row."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    past = series.select("store_id", f"sales_{c}", F.explode(
+        F.map_keys(f"sales_{c}")).alias("target")) \
+        .select("*", F.explode(F.array(*map(F.lit, TRAIN_GAPS))).alias("gap")) \
+        .withColumn("last", F.col("target") - F.col("gap"))
+    rows = _ratios(past, c).filter(F.col("base") > 0).select(
+        *RATIOS, (F.col("actual") / F.col("base")).alias("label"))
+    train = materialize(VectorAssembler(inputCols=RATIOS, outputCol="features")
+                        .transform(rows).select("features", "label"), "forecast-training")
+    if train.isEmpty():
+        return None
+    return LinearRegression(loss="huber", regParam=1e-4).fit(train)
+
+
+def monthly_forecasts_from(sales: DataFrame, state_codes: DataFrame, run_at: datetime,
+                           first_id: int, model_root: str | None = None) -> DataFrame:
+    """Forecasts of the run month and the two after it for every known store.
+
+    ``sales`` is the stored table as known at ``run_at``.  A store without a
+    usable model input gets the mean of its known sales, and 0 in a category it
+    never sold.  The fitted models are saved below ``model_root`` if given.
+    """
+    series = materialize(_store_series(sales, state_codes), "store-series")
+    start = run_at.year * 12 + run_at.month
+    out = series.withColumn("horizon_months", F.explode(F.array(*map(F.lit, HORIZONS)))) \
+        .withColumn("target", F.lit(start - 1) + F.col("horizon_months"))
+    for c in CATS:
+        model = _fit_monthly(series, c)
+        kept = [x for x in out.columns]
+        scored = _ratios(out, c)
+        ratio = F.lit(1.0)
+        if model is not None:
+            if model_root:
+                model.write().overwrite().save(f"{model_root}/category_{c}")
+            ratio = F.lit(float(model.intercept)) + sum(
+                F.lit(float(w)) * F.col(r) for w, r in zip(model.coefficients, RATIOS))
+        known = F.map_values(f"sales_{c}")
+        mean = safe_divide(F.aggregate(known, F.lit(0.0), lambda a, v: a + v),
+                           F.size(known).cast("double"))
+        out = scored.select(*kept, F.coalesce(
+            F.when(F.col("base") > 0, F.greatest(ratio, F.lit(0.0)) * F.col("base")),
+            mean, F.lit(0.0)).alias(f"forecast_{c}_sales"))
+    lowest = series.agg(F.min("store_id")).first()[0] or 0
+    year = F.floor((F.col("target") - 1) / 12).cast("int")
+    return out.select(
+        (F.lit(first_id) + (F.col("store_id") - F.lit(lowest)) * len(HORIZONS)
+         + F.col("horizon_months") - 1).cast("bigint").alias("forecast_id"),
         F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
-        F.lit(model_name).alias("model_name"),
-        F.lit(cutoff).alias("training_cutoff"),
-        "month", "state", "store_id", "forecast_445_sales", "forecast_448_sales")
-    log.write.mode("append").parquet(log_root)
-    return forecasts
+        F.lit(MONTHLY_MODEL).alias("model_name"), "horizon_months",
+        F.make_date(year, F.col("target") - year * 12, F.lit(1)).alias("month"),
+        "state", "store_id", "forecast_445_sales", "forecast_448_sales")
+
+
+def log_monthly_forecasts(spark: SparkSession, data_dir: str,
+                          run_at: datetime = datetime(2024, 10, 2, 6, 0, 0),
+                          root: str | None = None) -> DataFrame:
+    """The monthly forecast run: forecast every store's next three months from
+    what had landed by ``run_at`` and append them to the stored forecast log.
+
+    Returns the run's rows.  A retry adds none.  The log below ``root`` has the
+    columns of ``forecast_log``, so the accuracy reports read it as it is.
+    Without a ``root`` it is made in a new shared folder.
+    """
+    root = root or fresh_location(spark, "forecasts")
+    at = F.lit(run_at).cast("timestamp_ntz")
+    stored = storage.read_current(spark, root, "forecast_log")
+    if stored is None or stored.filter(F.col("run_at") == at).isEmpty():
+        t = Tables(spark, data_dir)
+        logs = t.forecast_log.select("forecast_id")
+        if stored is not None:
+            logs = logs.unionByName(stored.select("forecast_id"))
+        first_id = (logs.agg(F.max("forecast_id")).first()[0] or 0) + 1
+        known = models(spark, data_dir, run_at, landed_by=run_at).inputs.sales
+        rows = monthly_forecasts_from(known, t.state_codes, run_at, first_id,
+                                      f"{root}/models/run-{run_at:%Y%m%dT%H%M%S}")
+        storage.append_run(rows, root, "forecast_log", run_at)
+        stored = storage.read_current(spark, root, "forecast_log")
+    return stored.filter(F.col("run_at") == at)
 
 
 def forecast_bias(spark: SparkSession, data_dir: str, now: datetime = L.DEFAULT_NOW):

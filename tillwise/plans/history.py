@@ -53,24 +53,32 @@ def _ts(v):
 # type-2 snapshot of the analysis mart
 
 
-def snapshot_from(history: DataFrame, current: DataFrame, keys: list[str],
+def snapshot_step(opened: DataFrame, current: DataFrame, keys: list[str],
                   now: datetime) -> DataFrame:
-    """New history after one snapshot run at ``now``.
+    """What one snapshot run at ``now`` makes of the open versions.
 
-    Open versions of keys in ``current`` close at ``now``; every current row
-    opens a new version; closed versions and open versions of vanished keys
-    are kept as they are.
+    Those of keys in ``current`` close at ``now`` and every current row opens a
+    new version.  Versions of vanished keys stay open.  A key that already has a
+    version from ``now`` keeps it, so a repeated run changes nothing.
     """
+    done = F.col("valid_from") >= _ts(now)
     cur_keys = current.select(*keys).distinct().withColumn("_cur", F.lit(True))
-    h = history.join(cur_keys, keys, "left")
-    close = F.col("valid_to").isNull() & F.coalesce(F.col("_cur"), F.lit(False))
-    kept = h.select(*[F.when(close, _ts(now)).otherwise(F.col("valid_to")).alias(c)
-                      if c == "valid_to" else F.col(c) for c in history.columns])
-    new = current.select(*[c for c in history.columns
-                           if c not in ("updated_at", "valid_from", "valid_to")],
-                         _ts(now).alias("updated_at"), _ts(now).alias("valid_from"),
-                         F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-    return kept.unionByName(new.select(*history.columns))
+    old = opened.join(cur_keys, keys, "left").select(*[
+        F.when(F.col("_cur") & ~done, _ts(now)).alias(c) if c == "valid_to" else F.col(c)
+        for c in opened.columns])
+    new = current.join(opened.filter(done).select(*keys), keys, "left_anti").select(
+        *[c for c in opened.columns if c not in ("updated_at", "valid_from", "valid_to")],
+        _ts(now).alias("updated_at"), _ts(now).alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+    return old.unionByName(new)
+
+
+def snapshot_from(history: DataFrame, current: DataFrame, keys: list[str],
+                  now: datetime) -> DataFrame:
+    """New history after one snapshot run at ``now``: closed versions as they
+    are, open ones by :func:`snapshot_step`."""
+    return history.filter("valid_to is not null").unionByName(
+        snapshot_step(history.filter("valid_to is null"), current, keys, now))
 
 
 def empty_history(spark: SparkSession) -> DataFrame:
@@ -86,13 +94,41 @@ def snapshot_metrics(spark: SparkSession, data_dir: str, now: datetime = L.DEFAU
 
 
 # ---------------------------------------------------------------------------
-# value-based revision history of the stored sales table
+# value-based revision histories of the stored tables
 
 SOURCE_HISTORY_COLUMNS = [*L.SALES_KEY, *P.SALES_MEASURES, "last_updated",
                           "valid_from", "valid_to"]
-
-
-def sales_versions_from(feed: DataFrame) -> DataFrame:
+_PERIOD = "valid_from timestamp_ntz, valid_to timestamp_ntz"
+SALES_HISTORY_SCHEMA = (
+    "month date, state string, store_id bigint, "
+    + "".join(f"{m} double, " for m in P.SALES_MEASURES)
+    + f"last_updated timestamp_ntz, {_PERIOD}")
+INDICATOR_HISTORY_SCHEMA = (
+    "month date, " + "".join(f"{m} double, " for m in P.INDICATOR_METRICS) + _PERIOD)
+WEATHER_HISTORY_SCHEMA = (
+    "state string, month string, "
+    + "".join(f"{m} double, " for m in P.WEATHER_MEASURES) + _PERIOD)
+
+
+def _versions(records: DataFrame, opened: DataFrame | None, keys: list[str],
+              values: list[str], order: list[str]) -> DataFrame:
+    """Versions of each key, one per unbroken run of records with equal ``values``.
+
+    ``opened`` holds the versions still open from earlier files; they go before
+    the ``records``, all of which landed later.
+    """
+    if opened is not None:
+        records = records.unionByName(
+            opened.withColumnRenamed("valid_from", "landed_at").drop("valid_to"),
+            allowMissingColumns=True)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    same = F.struct(*values).eqNullSafe(F.lag(F.struct(*values)).over(w))
+    return records.withColumn("_same", same).filter(~F.col("_same")).select(
+        *[c for c in records.columns if c not in order],
+        F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(w).alias("valid_to"))
+
+
+def sales_versions_from(feed: DataFrame, opened: DataFrame | None = None) -> DataFrame:
     """Versions of each sales key as files land (see module docstring)."""
     recs = L.sales_records_from(feed).filter(F.col("reject").isNull())
     file_key = [*L.SALES_KEY, "landed_at", "file_name"]
@@ -100,39 +136,56 @@ def sales_versions_from(feed: DataFrame) -> DataFrame:
     per_file = latest_per_key(
         recs.select(*file_key, "month_pos", "state_pos", *P.SALES_MEASURES,
                     "last_updated"),
-        file_key, ["month_pos", "state_pos"])
-    w = Window.partitionBy(*L.SALES_KEY).orderBy("landed_at", "file_name")
-    prev = F.lag(F.struct(*P.SALES_MEASURES)).over(w)
-    cur = F.struct(*P.SALES_MEASURES)
-    changed = prev.isNull() | ~cur.eqNullSafe(prev)
-    marked = per_file.withColumn("_changed", changed)
-    versions = marked.filter("_changed")
-    wv = Window.partitionBy(*L.SALES_KEY).orderBy("landed_at", "file_name")
-    versions = versions.select(
-        *L.SALES_KEY, *P.SALES_MEASURES, "last_updated",
-        F.col("landed_at").alias("valid_from"),
-        F.lead("landed_at").over(wv).alias("valid_to"))
+        file_key, ["month_pos", "state_pos"]).drop("month_pos", "state_pos")
+    versions = _versions(per_file, opened, L.SALES_KEY, P.SALES_MEASURES,
+                         ["landed_at", "file_name"])
     return versions.filter(F.col("valid_to").isNull()
                            | (F.col("valid_to") > F.col("valid_from"))) \
         .select(*SOURCE_HISTORY_COLUMNS)
 
 
+def indicator_versions_from(feed: DataFrame, opened: DataFrame | None = None) -> DataFrame:
+    """Versions of each month's indicators; files of one instant act together."""
+    recs = L.indicator_records_from(feed).filter(F.col("month").isNotNull())
+    at_once = latest_per_key(
+        recs.select("month", "landed_at", "file_name", "month_pos", *P.INDICATOR_METRICS),
+        ["month", "landed_at"], ["file_name", "month_pos"]).drop("file_name", "month_pos")
+    return _versions(at_once, opened, ["month"], P.INDICATOR_METRICS, ["landed_at"])
+
+
+def weather_versions_from(feed: DataFrame, opened: DataFrame | None = None) -> DataFrame:
+    """Versions of each state's weather per month of year; files of one instant
+    act together."""
+    recs = L.weather_records_from(feed).filter(F.col("reject").isNull())
+    order = ["file_name", "position", "month_pos"]
+    at_once = latest_per_key(
+        recs.select("state", "month", "landed_at", *order, *P.WEATHER_MEASURES),
+        ["state", "month", "landed_at"], order).drop(*order)
+    return _versions(at_once, opened, ["state", "month"], P.WEATHER_MEASURES, ["landed_at"])
+
+
 def snapshot_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revision history of the stored sales table, versioned on change."""
     return sales_versions_from(Tables(spark, data_dir).sales_feed)
 
 
-def as_of_from(versions: DataFrame, t: datetime) -> DataFrame:
-    tt = _ts(t)
-    return versions.filter((F.col("valid_from") <= tt)
-                           & (F.col("valid_to").isNull() | (tt < F.col("valid_to")))) \
-        .drop("valid_from", "valid_to")
+def snapshot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revision history of the stored indicator table, versioned on change."""
+    return indicator_versions_from(Tables(spark, data_dir).indicator_feed)
+
+
+def snapshot_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revision history of the stored weather table, versioned on change."""
+    return weather_versions_from(Tables(spark, data_dir).weather_feed)
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str,
                    t: datetime = datetime(2023, 1, 1)) -> DataFrame:
-    """The stored sales table as it was known at time ``t``."""
-    return as_of_from(snapshot_sources(spark, data_dir), t)
+    """The stored sales table as it was known at time ``t``.
+
+    Only files landed by then are read: the filter reaches the scan.
+    """
+    return L.sales_batch_from(_split(Tables(spark, data_dir).sales_feed, t)[0])
 
 
 # ---------------------------------------------------------------------------
@@ -207,34 +260,43 @@ def _split(feed: DataFrame, cutoff: datetime):
     return feed.filter(F.col("landed_at") <= c), feed.filter(F.col("landed_at") > c)
 
 
+def merge_sales(stored: DataFrame, feed: DataFrame, now: datetime) -> DataFrame:
+    """Stored sales with the records of newer files applied."""
+    return upsert(stored, L.sales_batch_from(feed), L.SALES_KEY,
+                  [*P.SALES_MEASURES, "last_updated"], now).select(*L.SALES_COLUMNS)
+
+
+def merge_indicators(stored: DataFrame, feed: DataFrame, now: datetime) -> DataFrame:
+    """Stored indicators with newer deliveries applied: NULLs overwrite and a
+    matched month keeps its first load time."""
+    return upsert(stored, L.indicator_batch_from(feed), ["month"], P.INDICATOR_METRICS, now,
+                  touch=["last_updated"], keep_on_match=["loaded_at"]) \
+        .select(*L.INDICATOR_COLUMNS)
+
+
+def merge_weather(stored: DataFrame, feed: DataFrame, now: datetime) -> DataFrame:
+    """Stored weather with newer climate files applied, the last record winning."""
+    return upsert(stored, L.weather_batch_from(feed), ["state", "month"],
+                  P.WEATHER_MEASURES, now).select(*L.WEATHER_COLUMNS)
+
+
 def upsert_sales(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF,
                  now1: datetime = DEFAULT_NOW1, now2: datetime = L.DEFAULT_NOW) -> DataFrame:
     """Stored sales (files landed by ``cutoff``) merged with the later batch."""
     early, late = _split(Tables(spark, data_dir).sales_feed, cutoff)
-    target = L.load_retail_sales_from(early, now1)
-    batch = L.sales_batch_from(late)
-    return upsert(target, batch, L.SALES_KEY, [*P.SALES_MEASURES, "last_updated"], now2,
-                  touch=["loaded_at"]).select(*L.SALES_COLUMNS)
+    return merge_sales(L.load_retail_sales_from(early, now1), late, now2)
 
 
 def upsert_indicators(spark: SparkSession, data_dir: str,
                       cutoff: datetime = DEFAULT_CUTOFF, now1: datetime = DEFAULT_NOW1,
                       now2: datetime = L.DEFAULT_NOW) -> DataFrame:
-    """Stored indicators merged with later deliveries: NULLs overwrite and a
-    matched month keeps its first load time."""
+    """Stored indicators merged with later deliveries."""
     early, late = _split(Tables(spark, data_dir).indicator_feed, cutoff)
-    target = L.load_economic_indicators_from(early, now1)
-    batch = L.indicator_batch_from(late)
-    return upsert(target, batch, ["month"], P.INDICATOR_METRICS, now2,
-                  touch=["last_updated"], keep_on_match=["loaded_at"]) \
-        .select(*L.INDICATOR_COLUMNS)
+    return merge_indicators(L.load_economic_indicators_from(early, now1), late, now2)
 
 
 def upsert_weather(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF,
                    now1: datetime = DEFAULT_NOW1, now2: datetime = L.DEFAULT_NOW) -> DataFrame:
-    """Stored weather merged with later climate files, last record winning."""
+    """Stored weather merged with later climate files."""
     early, late = _split(Tables(spark, data_dir).weather_feed, cutoff)
-    target = L.load_weather_stats_from(early, now1)
-    batch = L.weather_batch_from(late)
-    return upsert(target, batch, ["state", "month"], P.WEATHER_MEASURES, now2,
-                  touch=["loaded_at"]).select(*L.WEATHER_COLUMNS)
+    return merge_weather(L.load_weather_stats_from(early, now1), late, now2)

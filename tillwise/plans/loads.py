@@ -146,6 +146,14 @@ def load_economic_indicators(spark: SparkSession, data_dir: str,
     return load_economic_indicators_from(Tables(spark, data_dir).indicator_feed, now)
 
 
+def indicator_rejections_from(feed: DataFrame) -> DataFrame:
+    """Refused indicator files with the reason.  A file is taken or refused as
+    a whole, so there are no refused records."""
+    parsed = P.parse_indicators(feed.select("file_name", "landed_at", "body"))
+    return parsed.filter(F.col("reason").isNotNull()).select(
+        "file_name", "landed_at", "reason")
+
+
 def flatten_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid indicator deliveries as one record per file and month."""
     recs = indicator_records_from(Tables(spark, data_dir).indicator_feed)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import indicator_bands as _indicator_bands
 from tillwise.functions.columns import clean_state, safe_divide
-from tillwise.operators.quantiles import approx_quantiles, exact_quantiles
+from tillwise.operators.quantiles import approx_quantiles, cumulative_counts, exact_quantiles
 from tillwise.plans import loads as L
-from tillwise.plans.models import CATS, models
+from tillwise.plans.forecasts import forecast_vs_actual, latest_forecasts, mape_by
+from tillwise.plans.models import CATS, SAFETY_Z, models
 from tillwise.sources.tables import Tables
 
 
@@ -118,6 +119,96 @@ def stockout_risk(spark: SparkSession, data_dir: str, now: datetime = L.DEFAULT_
     return inv.select(*out)
 
 
+def stockout_risk_by_state(spark: SparkSession, data_dir: str,
+                           now: datetime = L.DEFAULT_NOW):
+    """Mean stockout risk of the stores per month, for states and regions."""
+    codes = Tables(spark, data_dir).state_codes
+    rows = stockout_risk(spark, data_dir, now).join(codes, "state")
+    areas = F.explode(F.array(
+        F.struct(F.lit("state").alias("level"), F.col("state").alias("area")),
+        F.struct(F.lit("region").alias("level"), F.col("region").alias("area"))))
+    return rows.select("month", areas.alias("_a"), *[f"stockout_risk_{c}" for c in CATS]) \
+        .groupBy("month", F.col("_a.level").alias("level"), F.col("_a.area").alias("area")) \
+        .agg(*[f(f"stockout_risk_{c}").alias(f"{name}_{c}") for c in CATS
+               for f, name in ((F.avg, "stockout_risk"), (F.count, "stores"))])
+
+
+def service_level_calibration(spark: SparkSession, data_dir: str, level_percent: int = 95,
+                              now: datetime = L.DEFAULT_NOW):
+    """How often the safety stock covered a month's sales, per state and category.
+
+    A month's need is the factor with which its safety stock would just have
+    covered its sales.  ``factor_needed`` is the smallest need that covers at
+    least ``level_percent`` of the group's rows.
+    """
+    long = _by_category(models(spark, data_dir, now).int_inventory_metrics, ["state"], {
+        "sales": "category_{c}_sales", "mean": "avg_monthly_{c}_sales",
+        "std": "std_monthly_{c}_sales"})
+    needs = long.filter(F.col("std") > 0).select(
+        "state", "category_code", ((F.col("sales") - F.col("mean")) / F.col("std")).alias("need"))
+    # The group's key may be null, which a join would lose.
+    known = cumulative_counts(needs.withColumn("state", F.struct("state")),
+                              ["state", "category_code"], "need")
+    covered = F.sum(F.when(F.col("need") <= SAFETY_Z, F.col("rows")).otherwise(0))
+    enough = 100 * F.col("rows_upto") >= level_percent * F.col("n")
+    return known.groupBy("state.state", "category_code").agg(
+        F.sum("rows").alias("n_rows"), (covered / F.sum("rows")).alias("achieved_level"),
+        F.min(F.when(enough, F.col("need"))).alias("factor_needed"))
+
+
+def replenishment_plan(spark: SparkSession, data_dir: str, model_name: str = "gbm_v3",
+                       now: datetime = L.DEFAULT_NOW):
+    """What each store should order per month and category: forecast sales plus
+    last month's safety stock, less last month's closing stock."""
+    m = models(spark, data_dir, now)
+    forecasts = latest_forecasts(spark, data_dir).filter(F.col("model_name") == model_name)
+    plan = _by_category(forecasts, ["month", "state", "store_id"],
+                        {"expected_sales": "forecast_{c}_sales"})
+    next_month = F.add_months("month", 1).alias("month")
+    safety = _by_category(m.mart_inventory_planning, ["month", "state", "store_id"],
+                          {"safety_stock": "adjusted_safety_stock_{c}"}) \
+        .select(next_month, "state", "store_id", "category_code", "safety_stock")
+    stock = m.inputs.operations.select(next_month, "store_id", "category_code",
+                                       F.col("inventory_value").alias("stock_on_hand"))
+    order = F.col("expected_sales") + F.col("safety_stock") - F.col("stock_on_hand")
+    return plan.join(safety, ["month", "state", "store_id", "category_code"], "left") \
+        .join(stock, ["month", "store_id", "category_code"], "left") \
+        .select("month", "state", "store_id", "category_code", "expected_sales",
+                "safety_stock", "stock_on_hand",
+                F.when(order < 0, 0.0).otherwise(order).alias("order_value"))
+
+
+def executive_summary(spark: SparkSession, data_dir: str, now: datetime = L.DEFAULT_NOW):
+    """Each month's sales, growth, forecast error, stock advice, stockouts, costs
+    and economic setting in one row."""
+    m = models(spark, data_dir, now)
+    sales = m.mart_retail_analysis.groupBy("month").agg(
+        *[F.sum(f"category_{c}_sales").alias(f"total_{c}_sales") for c in CATS],
+        *[F.max(x).alias(x) for x in ("consumer_confidence", "unemployment_rate")])
+    earlier = sales.select(F.add_months("month", 12).alias("month"),
+                           *[F.col(f"total_{c}_sales").alias(f"_before_{c}") for c in CATS])
+    errors = mape_by(forecast_vs_actual(spark, data_dir, now), ["month"])
+    advice = m.mart_inventory_planning.groupBy("month").agg(*[
+        F.count_if(F.col(f"stock_recommendation_{c}") == word).alias(f"{word.lower()}_{c}")
+        for c in CATS for word in ("Increase", "Decrease")])
+    costs = m.inputs.operations.groupBy("month").agg(
+        F.sum("stockout_events").alias("stockout_events"),
+        F.sum("lost_sales_value").alias("lost_sales_value"),
+        F.sum("total_carrying_cost").alias("carrying_cost"))
+    out = sales
+    for part in (earlier, errors, advice, costs):
+        out = out.join(part, "month", "left")
+    total, before = (lambda c: F.col(f"total_{c}_sales")), (lambda c: F.col(f"_before_{c}"))
+    return out.select(
+        "month", *[f"total_{c}_sales" for c in CATS],
+        *[safe_divide(total(c) - before(c), before(c)).alias(f"yoy_growth_{c}") for c in CATS],
+        *[f"mape_{c}" for c in CATS],
+        *[F.coalesce(f"{word}_{c}", F.lit(0)).alias(f"{word}_{c}")
+          for c in CATS for word in ("increase", "decrease")],
+        "stockout_events", "lost_sales_value", "carrying_cost", "consumer_confidence",
+        "unemployment_rate")
+
+
 def sales_outliers(spark: SparkSession, data_dir: str, k: float = 3.0,
                    now: datetime = L.DEFAULT_NOW):
     """Store-months more than k trailing deviations from the trailing mean."""
