@@ -74,10 +74,30 @@ def materialize(df: DataFrame, name: str = "step", keep: bool = False) -> DataFr
     path = fresh_location(spark, name)
     if _scratch and not keep:
         _scratch[-1].append(path)
-    df.write.parquet(path)
+    with _shuffles_removed(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Spark removes the shuffle files of each write in this block at its end.
+
+    It would otherwise keep them until the driver collects garbage, so a job of
+    several steps would hold the shuffles of all of them on disk.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[None]:
     """Delete the tables that :func:`materialize` makes in this block at its end."""
