@@ -158,6 +158,8 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
 def repeated_windows(texts: list[bytes], owners: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Spans of each text whose 50-byte windows also occur in a text with a
     smaller owner: number of the text, start and end."""
+    if not texts:
+        return
     sizes = np.array([len(t) for t in texts])
     joined = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8) + np.uint8(1)  # separators: 0
     starts = np.r_[0, np.cumsum(sizes + 1)[:-1]]
@@ -195,16 +197,22 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(np.r_[True, whole[1:] != whole[:-1]])
         group = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(whole)]))
         later = doc_id > doc_id[first][group]
-        around = table.column("around").drop_null().to_pylist()
-        given = group[table.column("around").is_valid().to_numpy()]
-        texts = [b""] * len(first)
-        for g, content in zip(given, around):
+        # Equal windows hold the same anchor, so surroundings that are the only
+        # ones of their anchor need no sorting.
+        edge = np.r_[True, np.diff(table.column("key").to_numpy()[first]) != 0, True]
+        unsettled = np.flatnonzero(~(edge[:-1] & edge[1:]))
+        number = np.full(len(first), -1)
+        number[unsettled] = np.arange(len(unsettled))
+        number = number[group]
+        given = np.flatnonzero(table.column("around").is_valid().to_numpy() & (number >= 0))
+        texts = [b""] * len(unsettled)
+        for g, content in zip(number[given], table.column("around").take(pa.array(given)).to_pylist()):
             texts[g] = content
         rows, begins, ends = [np.flatnonzero(later)], [start[later]], [(start + size)[later]]
         own = np.flatnonzero(~later)
         bounds = np.searchsorted(group[own], np.arange(len(first) + 1))
-        for text, a, b in repeated_windows(texts, doc_id[first]):
-            at = own[bounds[text]:bounds[text + 1]]
+        for text, a, b in repeated_windows(texts, doc_id[first][unsettled]):
+            at = own[bounds[unsettled[text]]:bounds[unsettled[text] + 1]]
             rows.append(at)
             begins.append(start[at] + a)
             ends.append(start[at] + b)
@@ -289,13 +297,15 @@ def cut_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     has split.
     """
     rows = docs.select("doc", "doc.doc_id", "doc.text")
+    keyed = docs.select("doc", "doc.doc_id", F.xxhash64("doc.text").alias("version"))
     with scratch_tables(docs.sparkSession):
         spans = materialize(
             repeated_spans(rows).groupBy(F.col("doc_id").alias("of"), F.col("version").alias("of_version"))
             .agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans", keep=True)
     kind = docs.schema["doc"].dataType.simpleString()
-    return (rows.join(spans, (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("of_version")), "left")
-            .select("doc", "text", "spans")
+    # Each text is shuffled once, inside its row.
+    return (keyed.join(spans, (F.col("doc_id") == F.col("of")) & (F.col("version") == F.col("of_version")), "left")
+            .select("doc", "doc.text", "spans")
             .mapInArrow(lambda batches: _cut(batches, as_text),
                         f"doc {kind}, n_bytes long, n_removed long, n_spans long,"
                         f" kept {'string' if as_text else 'binary'}"))
