@@ -58,6 +58,14 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+#: Settings while an intermediate step is written.  Spark removes its shuffle files
+#: at once; it would otherwise keep those of every step until the driver collects
+#: garbage.  Python workers get fewer rows at a time, as texts can be long.
+STEP_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
+
 #: Paths of the tables that each open block of :func:`scratch_tables` made.
 _scratch: list[list[str]] = []
 
@@ -74,28 +82,25 @@ def materialize(df: DataFrame, name: str = "step", keep: bool = False) -> DataFr
     path = fresh_location(spark, name)
     if _scratch and not keep:
         _scratch[-1].append(path)
-    with _shuffles_removed(spark):
+    with _step_settings(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Spark removes the shuffle files of each write in this block at its end.
-
-    It would otherwise keep them until the driver collects garbage, so a job of
-    several steps would hold the shuffles of all of them on disk.
-    """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Use :data:`STEP_CONF` for the writes in this block."""
+    before = {key: spark.conf.get(key, None) for key in STEP_CONF}
+    for key, value in STEP_CONF.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @contextmanager
