@@ -349,13 +349,13 @@ def feature_engineering_observed_from(stg_sales: DataFrame, stg_fred: DataFrame,
             ("is_dry", rain == 0, rain), ("is_heavy_rain", rain > 50, rain)]:
         flags.append(F.when(src.isNotNull(), F.when(cond, 1).otherwise(0))
                      .cast("int").alias(name))
-    # The rollup has one row per state and calendar month; a state-month
-    # table grows only with states x months, so it is broadcast-sized.
+    # One row per state and month, but nothing bounds the state codes of raw
+    # reports, so Spark chooses the join by the measured size.
     obs = rollup.select(F.col("state").alias("_w_state"),
                         F.col("month").alias("_w_date"), *flags)
     return _features_with_weather(
         stg_sales, stg_fred,
-        lambda p: p.join(F.broadcast(obs), (p["state"] == obs["_w_state"])
+        lambda p: p.join(obs, (p["state"] == obs["_w_state"])
                          & (p["month"] == obs["_w_date"]), "left"))
 
 
