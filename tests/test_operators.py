@@ -121,3 +121,13 @@ def test_materialize_model_as_view_and_table(spark, scratch):
     table = storage.materialize_model(spark, df, "model_as_table", "table", scratch)
     assert storage.current_version(spark, scratch, "model_as_table") is not None
     assert spark.table("model_as_table").count() == 2 == table.count()
+
+
+def test_cumulative_counts_of_a_group_with_mostly_equal_values(spark):
+    from tillwise.operators.quantiles import cumulative_counts
+
+    rows = [("a", 1.0)] * 18 + [("a", 2.0), ("a", 3.0), ("b", 5.0), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    out = cumulative_counts(df, ["g"], "v")
+    assert sorted(tuple(r) for r in out.select("g", "v", "rows", "rows_upto", "n").collect()) == [
+        ("a", 1.0, 18, 18, 20), ("a", 2.0, 1, 19, 20), ("a", 3.0, 1, 20, 20), ("b", 5.0, 1, 1, 1)]
