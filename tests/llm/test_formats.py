@@ -164,3 +164,12 @@ def test_embedding_links_equal_brute_force(spark):
     assert [found[i]["n_links"] for i in range(700)] == links.sum(1).tolist()
     assert all(found[i]["kept"] and found[i]["n_links"] == 0 for i in (900, 901, 902, 903, 904, None))
     assert found[159]["component_id"] == 100
+
+
+def test_groups_larger_than_a_neighbour_list_are_linked(spark):
+    noise = np.random.default_rng(3).normal(scale=0.004, size=(18, 16))
+    centres = np.eye(16)[[0] * 18] + np.repeat([0, 0.4], 9)[:, None] * np.eye(16)[1]
+    rows = [(i, v.tolist()) for i, v in enumerate(centres + noise)]
+    found = embedding_links.near_duplicates(spark.createDataFrame(
+        rows + [(18, rows[0][1])], "vec_id long, embedding array<float>"))
+    assert {tuple(r) for r in found.collect()} == {(i, 18, 0, i == 0) for i in range(19)}

@@ -3,17 +3,17 @@
 Comparing all vectors with each other is quadratic.  Instead every vector keeps
 a short list of its nearest neighbours so far:
 
-1. Vectors start with neighbours from random cells (which side of some random
-   planes they lie on).
-2. Neighbours of neighbours are compared, and lists keep what is nearer, until
+1. Equal vectors are collapsed into one that counts for all of them.
+2. Vectors meet in random cells (which side of some random planes they lie on).
+   The nearest go on the lists.  All pairs in a cell at or above the threshold
+   are links, also those that full lists have no room for.
+3. Neighbours of neighbours are compared, and lists keep what is nearer, until
    hardly any list changes.
-3. A sample of vectors is compared with all others to audit how many links the
-   lists have found; below the wanted recall the search goes on from new cells.
-4. Pairs at or above the threshold are links.  A list that holds nothing but
-   links is saturated: there are more links than it has room for.  Links are
-   transitive enough to find the rest: lists are enlarged to the vectors' whole
-   connected component, whose members are compared block by block, and only
-   counts leave a block.
+4. This is repeated from new cells until they join no more components and an
+   audit, which compares a sample of vectors with all others, finds the wanted
+   share of links within the components.
+5. The members of each connected component are compared block by block to count
+   their links, and only counts leave a block.
 
 Cosines are computed in double precision.  Vectors that are null, zero, or hold
 null or non-finite components link with nothing, and so do rows without an id.
@@ -23,15 +23,17 @@ with the largest vector counts.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.graphs import components
+from tillwise.llm.graphs import components, small_side
 from tillwise.session import materialize
 from tillwise.sources.tables import read_table
 
@@ -42,7 +44,7 @@ TREES = 4
 #: A round ends when fewer than this share of list entries changed, and after
 #: so many steps at the latest.
 SETTLED, STEPS = 0.01, 4
-AUDITED, RECALL, ROUNDS = 256, 0.99, 3
+AUDITED, RECALL = 256, 0.99
 BLOCK = 512
 
 
@@ -62,8 +64,18 @@ def _usable(vectors: DataFrame) -> DataFrame:
                     & F.exists("vec", lambda x: x != 0)))
 
 
+def _in_blocks(members: DataFrame, key: str, size: int) -> DataFrame:
+    """``members`` once per pair (``one``, ``two``) of blocks that their own
+    block is in, so that any two rows with the same ``key`` meet."""
+    blocks = members.groupBy(key).agg(F.ceil(F.count("*") / size).cast("long").alias("blocks"))
+    return (members.join(blocks, key).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+            .withColumn("against", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .withColumn("one", F.least("block", "against")).withColumn("two", F.greatest("block", "against"))
+            .drop("blocks", "against"))
+
+
 def _cells(points: DataFrame, count: int, seed: int) -> DataFrame:
-    """Each vector once per tree with its cell; large cells are split at random."""
+    """Each vector once per tree with its cell."""
     planes = max(0, math.ceil(math.log2(max(count, 1) / CELL)))
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,20 +92,38 @@ def _cells(points: DataFrame, count: int, seed: int) -> DataFrame:
                                                      ["vec_id", "vec", "cell"])
 
     kind = points.schema["vec"].dataType.simpleString()
-    cells = points.mapInArrow(sides, f"vec_id long, vec {kind}, cell long")
-    parts = (cells.groupBy("cell").agg(F.ceil(F.count("*") / (4 * CELL)).alias("parts")))
-    return cells.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id", "cell"), "parts"))
-
-
-def _nearest_in_cell(table: pa.Table) -> pa.Table:
+    return points.select("vec_id", "vec").mapInArrow(sides, f"vec_id long, vec {kind}, cell long")
+
+
+def _reached(links: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix the first row that links reach."""
+    first = np.arange(len(links))
+    unseen = links.any(axis=1)
+    for row in np.flatnonzero(unseen):
+        front = np.array([row]) if unseen[row] else first[:0]
+        unseen[row] = False
+        while len(front):
+            first[front] = row
+            front = np.flatnonzero(links[front].any(axis=0) & unseen)
+            unseen[front] = False
+    return first
+
+
+def _met_in_cell(table: pa.Table) -> pa.Table:
+    """The nearest of each vector, and without a cosine the pairs that connect
+    what the cell's links connect."""
     ids = table.column("vec_id").to_numpy()
     rows = unit(table.column("vec").combine_chunks())
     cosines = rows @ rows.T
     np.fill_diagonal(cosines, -2)
+    first = _reached(cosines >= THRESHOLD)
+    tied = np.flatnonzero(first != np.arange(len(ids)))
     k = min(NEIGHBOURS, len(ids) - 1)
     near = np.argpartition(-cosines, k - 1, axis=1)[:, :k] if k else np.zeros((len(ids), 0), int)
-    return pa.table({"vec_id": np.repeat(ids, k), "other": ids[near].ravel(),
-                     "cosine": np.take_along_axis(cosines, near, 1).ravel()})
+    cosine = np.r_[np.take_along_axis(cosines, near, 1).ravel(), np.zeros(len(tied))]
+    return pa.table({"vec_id": np.r_[np.repeat(ids, k), ids[tied]],
+                     "other": np.r_[ids[near].ravel(), ids[first[tied]]],
+                     "cosine": pa.array(cosine, mask=np.arange(len(cosine)) >= len(ids) * k)})
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,70 +177,81 @@ def _descend(points: DataFrame, lists: DataFrame) -> DataFrame:
     return lists
 
 
-def _audit(points: DataFrame, lists: DataFrame) -> float:
-    """The share of a sample's links that are in the lists, or would be but for
-    lists that are full of links."""
-    sample = points.orderBy(F.xxhash64("vec_id")).limit(AUDITED).collect()
-    by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for size in {len(r["vec"]) for r in sample}:
-        rows = [r for r in sample if len(r["vec"]) == size]
-        by_size[size] = np.array([r["vec_id"] for r in rows]), unit(pa.array([r["vec"] for r in rows]))
+def _audit(points: DataFrame, stars: DataFrame) -> float:
+    """The share of a sample's links, all of them, that lie within components."""
+    placed = points.join(stars.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
+        "vec_id", "vec", F.coalesce("root", "vec_id").alias("root"))
+    sample = placed.orderBy(F.xxhash64("vec_id")).limit(AUDITED).toArrow().combine_chunks()
+    total, known = _links_of(placed, sample)
+    return known / total if total else 1.0
+
+
+def _links_of(placed: DataFrame, sample: pa.Table) -> tuple[int, int]:
+    """How many links the ``sample`` has, and how many within a component."""
+    by_size = {}
+    lengths = pc.list_value_length(sample.column("vec"))
+    for size in pc.unique(lengths).to_pylist():
+        part = sample.filter(pc.equal(lengths, size))
+        by_size[size] = (part.column("vec_id").to_numpy(), part.column("root").to_numpy(),
+                         unit(part.column("vec").combine_chunks()))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = known = 0
         for batch in batches:
-            sizes = np.array([len(v) for v in batch.column("vec")])
-            for size in set(sizes.tolist()) & set(by_size):
-                part = batch.take(pa.array(np.flatnonzero(sizes == size)))
-                ids, others = by_size[size][0], part.column("vec_id").to_numpy()
-                x, y = np.nonzero(by_size[size][1] @ unit(part.column("vec")).T >= THRESHOLD)
-                apart = ids[x] != others[y]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[x][apart]), pa.array(others[y][apart])], ["vec_id", "other"])
-
-    true = points.mapInArrow(links, "vec_id long, other long").groupBy("vec_id").agg(F.count("*").alias("links"))
-    found = lists.filter(F.col("cosine") >= THRESHOLD).groupBy("vec_id").agg(F.count("*").alias("found"))
-    total, seen = true.join(found, "vec_id", "left").select(
-        F.least("links", F.lit(NEIGHBOURS)).alias("links"), F.coalesce("found", F.lit(0)).alias("found")).agg(
-        F.sum("links"), F.sum(F.least("links", "found"))).first()
-    return seen / total if total else 1.0
-
-
-def neighbour_lists(points: DataFrame) -> DataFrame:
-    """Nearest neighbours of each of ``points`` (``vec_id``, ``vec``)."""
+            sizes = pc.list_value_length(batch.column("vec"))
+            for size in set(sizes.to_pylist()) & set(by_size):
+                part = batch.filter(pc.equal(sizes, size))
+                ids, roots, rows = by_size[size]
+                # Rounding must not make a link here of what is none elsewhere.
+                near = rows @ unit(part.column("vec")).T >= THRESHOLD + 1e-12
+                near &= ids[:, None] != part.column("vec_id").to_numpy()
+                total += int(near.sum())
+                known += int((near & (roots[:, None] == part.column("root").to_numpy())).sum())
+        yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([known])], ["total", "known"])
+
+    found = placed.mapInArrow(links, "total long, known long").agg(F.sum("total"), F.sum("known")).first()
+    return found[0] or 0, found[1] or 0
+
+
+def linked(points: DataFrame) -> DataFrame:
+    """The components (``node``, ``root``) of ``points`` (``vec_id``, ``vec``)."""
     count = points.count()
-    lists = None
-    for seed in range(ROUNDS):
-        kind = "vec_id long, other long, cosine double"
-        pairs = _cells(points, count, seed).groupBy("cell", "part").applyInArrow(_nearest_in_cell, kind)
-        if lists is not None:
-            pairs = pairs.unionByName(lists.select("vec_id", "other", "cosine"))
-        lists = _descend(points, _shortlist(pairs))
-        if _audit(points, lists) >= RECALL:
-            break
-    return lists
+    lists = stars = None
+    joined = 0
+    for seed in itertools.count():
+        met = materialize(
+            _in_blocks(_cells(points, count, seed), "cell", 4 * CELL).groupBy("cell", "one", "two")
+            .applyInArrow(_met_in_cell, "vec_id long, other long, cosine double"), "met")
+        near = met.filter("cosine is not null")
+        lists = _descend(points, _shortlist(near if lists is None else near.unionByName(lists.select(near.columns))))
+        edges = met.filter("cosine is null").unionByName(lists.filter(F.col("cosine") >= THRESHOLD).select(
+            met.columns)).select(F.col("vec_id").alias("a"), F.col("other").alias("b"))
+        if stars is not None:
+            edges = edges.unionByName(stars.toDF("a", "b"))
+        stars = components(edges)
+        before, joined = joined, stars.count()
+        if (joined == before or count <= CELL) and _audit(points, stars) >= RECALL:
+            return stars
 
 
 def _block_links(key: tuple, table: pa.Table) -> pa.Table:
     """Links of each vector within one pair of a component's blocks."""
-    ids, block = table.column("vec_id").to_numpy(), table.column("block").to_numpy()
+    ids, block, copies = (table.column(c).to_numpy() for c in ("vec_id", "block", "copies"))
     rows = unit(table.column("vec").combine_chunks())
     one, two = (block == key[i].as_py() for i in (1, 2))
     links = rows[one] @ rows[two].T >= THRESHOLD
     if key[1] == key[2]:
         np.fill_diagonal(links, False)
-        return pa.table({"vec_id": ids, "n_links": links.sum(1)})
-    return pa.table({"vec_id": np.r_[ids[one], ids[two]], "n_links": np.r_[links.sum(1), links.sum(0)]})
+        return pa.table({"vec_id": ids, "n_links": links @ copies})
+    return pa.table({"vec_id": np.r_[ids[one], ids[two]],
+                     "n_links": np.r_[links @ copies[two], copies[one] @ links]})
 
 
 def link_counts(points: DataFrame, stars: DataFrame) -> DataFrame:
-    """``vec_id`` and ``n_links`` for the members of all components."""
+    """``vec_id`` and ``n_links``, the links to other vectors and their copies,
+    for the members of all components."""
     members = stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
-    blocks = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
-    placed = (points.join(members.withColumnRenamed("node", "vec_id"), "vec_id").join(blocks, "root")
-              .withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-              .withColumn("against", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .select("root", "vec_id", "vec", "block", F.least("block", "against").alias("one"),
-                      F.greatest("block", "against").alias("two")))
+    placed = _in_blocks(points.join(members.withColumnRenamed("node", "vec_id"), "vec_id"), "root", BLOCK)
     return (placed.groupBy("root", "one", "two").applyInArrow(_block_links, "vec_id long, n_links long")
             .groupBy("vec_id").agg(F.sum("n_links").alias("n_links")))
 
@@ -218,14 +259,22 @@ def link_counts(points: DataFrame, stars: DataFrame) -> DataFrame:
 def near_duplicates(vectors: DataFrame) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` (the smallest id that links
     reach) and ``kept`` (whether that is the row's own) for each ``vec_id``."""
-    points = materialize(_usable(vectors), "vectors")
-    edges = neighbour_lists(points).filter(F.col("cosine") >= THRESHOLD).select(
-        F.col("vec_id").alias("a"), F.col("other").alias("b"))
-    stars = components(edges)
-    counts = link_counts(points, stars)
+    # Two 64-bit hashes with different seeds tell vectors apart.
+    usable = materialize(_usable(vectors).withColumns(
+        {"hash": F.xxhash64("vec"), "hash2": F.xxhash64(F.lit(1), "vec")}), "vectors")
+    leaders = materialize(usable.groupBy("hash", "hash2").agg(
+        F.min("vec_id").alias("leader"), F.count("*").alias("copies")), "leaders")
+    points = materialize(usable.join(leaders.select(F.col("leader").alias("vec_id"), "copies"), "vec_id")
+                         .select("vec_id", "vec", "copies"), "points")
+    stars = linked(points)
+    of_leader = (leaders.join(link_counts(points, stars).withColumnRenamed("vec_id", "leader"), "leader", "left")
+                 .join(stars.withColumnRenamed("node", "leader"), "leader", "left")
+                 .select("hash", "hash2", F.coalesce("root", "leader").alias("root"),
+                         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    found = (usable.select("vec_id", "hash", "hash2")
+             .join(small_side(materialize(of_leader, "links")), ["hash", "hash2"]).drop("hash", "hash2"))
     component = F.coalesce("root", "vec_id")
-    return (vectors.select("vec_id").distinct().join(counts, "vec_id", "left")
-            .join(stars.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    return (vectors.select("vec_id").distinct().join(found, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept")))
 
