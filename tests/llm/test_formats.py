@@ -5,6 +5,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -173,3 +174,17 @@ def test_groups_larger_than_a_neighbour_list_are_linked(spark):
     found = embedding_links.near_duplicates(spark.createDataFrame(
         rows + [(18, rows[0][1])], "vec_id long, embedding array<float>"))
     assert {tuple(r) for r in found.collect()} == {(i, 18, 0, i == 0) for i in range(19)}
+
+
+def test_isolated_pairs_are_found_in_large_tables(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(20_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    # Even rows below 400 link with the next row, at a cosine of about 0.905.
+    vectors[1:400:2] = vectors[:400:2] + 0.47 * vectors[1:400:2]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(20_000), "embedding": list(vectors)}))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    pairs = {(i + 1, i) for i in range(0, 400, 2) if unit[i] @ unit[i + 1] >= 0.9}
+    found = {(r["vec_id"], r["component_id"]) for r in
+             embedding_links.near_duplicates(table).filter("not kept").collect()}
+    assert len(pairs) > 50 and found <= pairs and len(found) >= 0.99 * len(pairs)

@@ -9,9 +9,11 @@ a short list of its nearest neighbours so far:
    are links, also those that full lists have no room for.
 3. Neighbours of neighbours are compared, and lists keep what is nearer, until
    hardly any list changes.
-4. This is repeated from new cells until they join no more components and an
-   audit, which compares a sample of vectors with all others, finds the wanted
-   share of links within the components.
+4. This is repeated from new cells.  The more vectors, the smaller the share of
+   space in a cell, so the number of rounds grows until any one pair at the
+   threshold has met with the wanted chance.  Rounds then go on until hardly any
+   component is joined, and an audit, which compares a sample of vectors with
+   all others, finds the wanted share of links within the components.
 5. The members of each connected component are compared block by block to count
    their links, and only counts leave a block.
 
@@ -24,6 +26,7 @@ with the largest vector counts.
 from __future__ import annotations
 
 import itertools
+import logging
 import math
 from collections.abc import Iterator
 
@@ -37,14 +40,19 @@ from tillwise.llm.graphs import components, small_side
 from tillwise.session import materialize
 from tillwise.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 THRESHOLD = 0.9
 NEIGHBOURS = 8
-CELL = 256
+CELL = 512
 TREES = 4
 #: A round ends when fewer than this share of list entries changed, and after
 #: so many steps at the latest.
 SETTLED, STEPS = 0.01, 4
-AUDITED, RECALL = 256, 0.99
+#: The wanted share of links, and how much the last round may still join.
+RECALL, JOINED = 0.99, 0.001
+#: The audit takes so many vectors at a time until it has seen enough links.
+AUDITED, AUDITED_LINKS, AUDITS = 4096, 1000, 16
 BLOCK = 512
 
 
@@ -74,9 +82,20 @@ def _in_blocks(members: DataFrame, key: str, size: int) -> DataFrame:
             .drop("blocks", "against"))
 
 
+def _planes(count: int) -> int:
+    return max(0, math.ceil(math.log2(max(count, 1) / CELL)))
+
+
+def rounds_needed(count: int) -> int:
+    """Rounds until a pair at the threshold, among ``count`` vectors, has shared
+    a cell with a chance of :data:`RECALL`."""
+    share = (1 - math.acos(THRESHOLD) / math.pi) ** _planes(count)
+    return 1 if share == 1 else math.ceil(math.log(1 - RECALL) / math.log(1 - share) / TREES)
+
+
 def _cells(points: DataFrame, count: int, seed: int) -> DataFrame:
     """Each vector once per tree with its cell."""
-    planes = max(0, math.ceil(math.log2(max(count, 1) / CELL)))
+    planes = _planes(count)
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,12 +196,21 @@ def _descend(points: DataFrame, lists: DataFrame) -> DataFrame:
     return lists
 
 
-def _audit(points: DataFrame, stars: DataFrame) -> float:
+def _audit(points: DataFrame, stars: DataFrame, count: int) -> float:
     """The share of a sample's links, all of them, that lie within components."""
     placed = points.join(stars.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
         "vec_id", "vec", F.coalesce("root", "vec_id").alias("root"))
-    sample = placed.orderBy(F.xxhash64("vec_id")).limit(AUDITED).toArrow().combine_chunks()
-    total, known = _links_of(placed, sample)
+    parts = max(1, math.ceil(count / AUDITED))
+    total = known = 0
+    for part in range(min(parts, AUDITS)):
+        sample = placed.filter(F.pmod(F.xxhash64("vec_id"), F.lit(parts)) == part).toArrow().combine_chunks()
+        links, within = _links_of(placed, sample)
+        total, known = total + links, known + within
+        if total >= AUDITED_LINKS:
+            break
+    else:
+        if parts > AUDITS:
+            log.warning("links are rare: the audit saw %d, of which %d were found", total, known)
     return known / total if total else 1.0
 
 
@@ -220,7 +248,7 @@ def linked(points: DataFrame) -> DataFrame:
     joined = 0
     for seed in itertools.count():
         met = materialize(
-            _in_blocks(_cells(points, count, seed), "cell", 4 * CELL).groupBy("cell", "one", "two")
+            _in_blocks(_cells(points, count, seed), "cell", 2 * CELL).groupBy("cell", "one", "two")
             .applyInArrow(_met_in_cell, "vec_id long, other long, cosine double"), "met")
         near = met.filter("cosine is not null")
         lists = _descend(points, _shortlist(near if lists is None else near.unionByName(lists.select(near.columns))))
@@ -230,7 +258,8 @@ def linked(points: DataFrame) -> DataFrame:
             edges = edges.unionByName(stars.toDF("a", "b"))
         stars = components(edges)
         before, joined = joined, stars.count()
-        if (joined == before or count <= CELL) and _audit(points, stars) >= RECALL:
+        settled = joined - before <= JOINED * joined or not _planes(count)
+        if seed + 1 >= rounds_needed(count) and settled and _audit(points, stars, count) >= RECALL:
             return stars
 
 
