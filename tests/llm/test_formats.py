@@ -188,3 +188,12 @@ def test_isolated_pairs_are_found_in_large_tables(spark):
     found = {(r["vec_id"], r["component_id"]) for r in
              embedding_links.near_duplicates(table).filter("not kept").collect()}
     assert len(pairs) > 50 and found <= pairs and len(found) >= 0.99 * len(pairs)
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='right-sidebar'><div class='sidebar'>no</div><article>The text<p class=ad>no</p></article></body>",
+    "<div class='content has-sidebar'><main>The text</main></div><div class=related><article>no</article></div>",
+    "<form><main>The text</main></form>",
+    "<div class='content has-sidebar'><p>The text</p><div class=share>no</div></div>"])
+def test_containers_named_like_asides_keep_their_article(page):
+    assert page_text.main_text(page) == "The text"

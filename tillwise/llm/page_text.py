@@ -4,11 +4,18 @@ The pages of a host are merged into one tree of element paths (tag and class
 from the root down).  A branch whose text is the same on most pages belongs to
 the site, not to the article: its importance is the entropy of its contents
 over the pages that have it, from 0 (always the same) to 1 (always different).
-Branches of low importance are removed from every page of the host.
+Branches of low importance are removed from every page of the host, and so is a
+single element whose text most pages repeat in the same place of the tree.
+Pages with the same text count once, and a page never loses all its text to
+the tree.
 
 Where a page marks its article (``article`` or ``main``), only that is read and
-all of it counts as important; elements that are never article text by their
-tag, role or class (menus, footers, adverts, forms, comments...) go everywhere.
+all of it counts as important.
+Asides, elements that are not article text by their tag, role or class (menus,
+footers, adverts, forms, comments...), go everywhere.  Such a name can also
+stand on a container (``has-sidebar``), so an element around the page's article
+is no aside; nor is, on pages without one, an element named so that holds most
+of the text.  The tree decides on what these contain.
 
 White space inside a block becomes one space, and blocks are joined by one.  A
 null page is empty and has an empty text; pages without a usable host share
@@ -20,7 +27,9 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,23 +65,25 @@ CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "
 
 
 class Branch:
-    """An open element."""
+    """An open element: ``asides`` are the numbers of the asides it is in, and
+    ``article`` is the number of its outermost article, or 0."""
 
-    __slots__ = ("tag", "path", "aside", "article", "first")
+    __slots__ = ("tag", "path", "asides", "article", "first")
 
-    def __init__(self, tag: str, path: str, aside: bool, article: bool, first: int):
-        self.tag, self.path, self.aside, self.article, self.first = tag, path, aside, article, first
+    def __init__(self, tag: str, path: str, asides: tuple[int, ...], article: int, first: int):
+        self.tag, self.path, self.asides, self.article, self.first = tag, path, asides, article, first
 
 
-def read_page(page: str) -> tuple[list[tuple[str, bool, tuple[str, ...]]], list[tuple[str, int, int]], bool]:
-    """The blocks of a page (text, whether in an article, paths of the elements
-    around it), its branches (path, first and last block), and whether it marks
-    an article.  Blocks of elements that are never article text are left out."""
-    blocks: list[tuple[str, bool, tuple[str, ...]]] = []
+def read_page(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
+    """The blocks of text of a page's article, or of the whole page if it marks
+    none, and the branches (path, first and last block) that hold them.  Asides
+    are left out."""
+    blocks: list[tuple[str, int, tuple[int, ...]]] = []
     branches: list[tuple[str, int, int]] = []
-    stack = [Branch("", "", False, False, 0)]
+    stack = [Branch("", "", (), 0, 0)]
     pieces: list[str] = []
-    marked = False
+    articles: list[tuple[int, ...]] = [()]
+    named: list[bool] = []
     at = 0
 
     def end_block() -> None:
@@ -80,17 +91,17 @@ def read_page(page: str) -> tuple[list[tuple[str, bool, tuple[str, ...]]], list[
             text = " ".join(html.unescape("".join(pieces)).split())
             pieces.clear()
             if text:
-                blocks.append((text, stack[-1].article, tuple(b.path for b in stack[1:] if b.tag not in INLINE)))
+                blocks.append((text, stack[-1].article, stack[-1].asides))
 
     def close(depth: int) -> None:
         end_block()
         while len(stack) > depth:
             gone = stack.pop()
-            if not gone.aside and not gone.article and len(blocks) > gone.first:
+            if len(blocks) > gone.first:
                 branches.append((gone.path, gone.first, len(blocks)))
 
     while tag := TAG.search(page, at):
-        if tag.start() > at and not stack[-1].aside:
+        if tag.start() > at:
             pieces.append(page[at:tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
@@ -120,16 +131,46 @@ def read_page(page: str) -> tuple[list[tuple[str, bool, tuple[str, ...]]], list[
             close(len(stack) - 1)
             above = stack[-1]
         names = " ".join(a or b or c for a, b, c in NAMES.findall(tag[3])) if tag[3] else ""
-        aside = (above.aside or name in ASIDE or bool(names and ASIDE_NAMES.search(names))
-                 or name == "header" and not above.article)
-        article = above.article or name in ARTICLE and not aside
-        marked |= article
-        stack.append(Branch(name, f"{above.path}/{name}" + (f".{names}" if names else ""), aside, article,
+        asides, article = above.asides, above.article
+        by_tag = name in ASIDE or name == "header" and not article
+        if by_tag or names and ASIDE_NAMES.search(names):
+            asides += (len(named),)
+            named.append(not by_tag)
+        if name in ARTICLE and not article:
+            article = len(articles)
+            articles.append(asides)
+        stack.append(Branch(name, f"{above.path}/{name}" + (f".{names}" if names else ""), asides, article,
                             len(blocks)))
-    if not stack[-1].aside:
-        pieces.append(page[at:])
+    pieces.append(page[at:])
     close(1)
-    return blocks, branches, marked
+    return _without_asides(blocks, branches, articles, named)
+
+
+def _without_asides(blocks: list[tuple[str, int, tuple[int, ...]]], branches: list[tuple[str, int, int]],
+                    articles: list[tuple[int, ...]], named: list[bool]) -> tuple[list[str], list[tuple[str, int, int]]]:
+    """What :func:`read_page` returns, from all blocks of a page."""
+    # The page's article is in the fewest asides; of several, the longest counts.
+    sizes: Counter[tuple[int, ...]] = Counter()
+    for text, article, asides in blocks:
+        if article and asides == articles[article]:
+            sizes[asides] += len(text)
+    marked = bool(sizes)
+    if marked:
+        around = set(min(sizes, key=lambda a: (len(a), -sizes[a])))
+    else:
+        held = Counter()
+        for text, _, asides in blocks:
+            if all(named[a] for a in asides):
+                held.update(dict.fromkeys((None, *asides), len(text)))
+        around = {a for a in held if a is not None and 2 * held[a] > held[None]}
+    stays = [around.issuperset(asides) and (article > 0 or not marked) for _, article, asides in blocks]
+    before = [0, *accumulate(stays)]
+    return ([b[0] for b, stay in zip(blocks, stays) if stay],
+            [(path, before[first], before[last]) for path, first, last in branches if before[last] > before[first] and not marked])
+
+
+def _content(blocks: list[str]) -> int:
+    return hash(tuple(zlib.crc32(b.encode("utf-8", "replace")) for b in blocks))
 
 
 def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,32 +178,43 @@ def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "html"):
             rows = []
             for host, page in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
-                blocks, branches, _ = read_page(page or "")
-                for path, first, last in branches:
-                    content = hash(tuple(zlib.crc32(b[0].encode("utf-8", "replace")) for b in blocks[first:last]))
-                    rows.append((host, path, content))
-            columns = list(zip(*rows)) or [()] * 3
+                blocks, branches = read_page(page or "")
+                text = _content(blocks)
+                rows += {(host, path, _content(blocks[first:last]), text)
+                         for path, first, last in [("", 0, len(blocks)), *branches]}
+            columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int64()))],
-                ["host", "path", "content"])
+                [pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))],
+                ["host", "path", "content", "text"])
 
 
 def site_branches(pages: DataFrame) -> DataFrame:
-    """The branches to remove, as an array ``paths`` per ``host``."""
-    contents = (pages.mapInArrow(_branches, "host string, path string, content long")
-                .groupBy("host", "path", "content").agg(F.count("*").alias("n")))
+    """The branches to remove, as an array ``paths`` per ``host``; a path with a
+    content after it stands for the elements with that content only."""
+    contents = materialize(
+        pages.mapInArrow(_branches, "host string, path string, content long, text long").distinct()
+        .groupBy("host", "path", "content").agg(F.count("*").alias("n")), "site-contents")
     total = F.sum("n")
     entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-    return (contents.groupBy("host", "path").agg(total.alias("pages"), entropy.alias("entropy"))
+    same = (contents.filter("path <> ''").groupBy("host", "path").agg(total.alias("pages"), entropy.alias("entropy"))
             .filter((F.col("pages") >= MIN_PAGES) & (F.col("entropy") < MIN_IMPORTANCE * F.log("pages")))
-            .groupBy("host").agg(F.collect_list("path").alias("paths")))
+            .select("host", "path"))
+    texts = contents.filter("path = ''").groupBy("host").agg(total.alias("texts")).filter(F.col("texts") >= MIN_PAGES)
+    repeated = (contents.filter((F.col("path") != "") & (F.col("n") >= (1 - MIN_IMPORTANCE) * MIN_PAGES))
+                .join(texts, "host").filter(F.col("n") >= (1 - MIN_IMPORTANCE) * F.col("texts"))
+                .select("host", F.concat_ws(" ", "path", "content").alias("path")))
+    return same.unionByName(repeated).groupBy("host").agg(F.collect_list("path").alias("paths"))
 
 
 def main_text(page: str, removed: frozenset[str] = frozenset()) -> str:
     """The article of one page, without the ``removed`` branches of its site."""
-    blocks, _, marked = read_page(page)
-    return " ".join(text for text, article, paths in blocks
-                    if (article if marked else removed.isdisjoint(paths)))
+    blocks, branches = read_page(page)
+    stays = [True] * len(blocks)
+    if removed:
+        for path, first, last in branches:
+            if path in removed or f"{path} {_content(blocks[first:last])}" in removed:
+                stays[first:last] = [False] * (last - first)
+    return " ".join(compress(blocks, stays) if any(stays) else blocks)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
