@@ -197,3 +197,13 @@ def test_isolated_pairs_are_found_in_large_tables(spark):
     "<div class='content has-sidebar'><p>The text</p><div class=share>no</div></div>"])
 def test_containers_named_like_asides_keep_their_article(page):
     assert page_text.main_text(page) == "The text"
+
+
+def test_blocks_that_a_site_repeats_leave_marked_articles(spark):
+    rows = [(f"http://a.example/{i}", f"<main><p>Text {i}</p><p>more {i}</p><p>Call us</p><div>All rights</div></main>")
+            for i in range(20)]
+    rows += [(f"http://b.example/{i}", "<main><p>One page</p></main>") for i in range(20)]
+    table = spark.createDataFrame(rows, "url string, html string")
+    texts = {r["page"]["url"]: r["text"] for r in
+             page_text.extract_text(table.select(F.struct("*").alias("page"))).collect()}
+    assert texts == {u: f"Text {u[17:]} more {u[17:]}" if "a.ex" in u else "One page" for u, _ in rows}

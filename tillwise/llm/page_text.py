@@ -9,8 +9,7 @@ single element whose text most pages repeat in the same place of the tree.
 Pages with the same text count once, and a page never loses all its text to
 the tree.
 
-Where a page marks its article (``article`` or ``main``), only that is read and
-all of it counts as important.
+Where a page marks its article (``article`` or ``main``), only that is read.
 Asides, elements that are not article text by their tag, role or class (menus,
 footers, adverts, forms, comments...), go everywhere.  Such a name can also
 stand on a container (``has-sidebar``), so an element around the page's article
@@ -166,7 +165,7 @@ def _without_asides(blocks: list[tuple[str, int, tuple[int, ...]]], branches: li
     stays = [around.issuperset(asides) and (article > 0 or not marked) for _, article, asides in blocks]
     before = [0, *accumulate(stays)]
     return ([b[0] for b, stay in zip(blocks, stays) if stay],
-            [(path, before[first], before[last]) for path, first, last in branches if before[last] > before[first] and not marked])
+            [(path, before[first], before[last]) for path, first, last in branches if before[last] > before[first]])
 
 
 def _content(blocks: list[str]) -> int:
