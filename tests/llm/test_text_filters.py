@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillwise.llm import ngram_join, quality_classifier, quality_rules, repeated_text
@@ -172,3 +173,11 @@ def test_classifier_on_held_out_rows(spark):
     held = {r["doc_id"] for r in docs.filter(quality_classifier.held_out(docs["doc_id"])).collect()}
     right = [(i in ids) == bool(q) for i, _, q, _ in rows if i in held]
     assert len(right) > 50 and np.mean(right) > 0.95
+
+
+@pytest.mark.parametrize("one, other", [
+    ("a reading of it", "a sleeping of it"), ("今日は天気がいいです", "明日は天気がいいです"), ("x" * 50 + "y" * 50, "z" * 50 + "y" * 50)])
+def test_quality_features_read_whole_words(one, other):
+    vectors = np.random.default_rng(1).normal(size=(quality_classifier.FORMS, quality_classifier.WIDTH))
+    first, second, again = quality_classifier.pooled(pa.array([one, other, one]), vectors)
+    assert not np.allclose(first, second) and np.allclose(first, again)

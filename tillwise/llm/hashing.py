@@ -72,6 +72,12 @@ def hash_windows(data: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:-width]) * down[:len(data) - width + 1])
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end."""
+    sums, down = _sums(data)
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def spaces(data: np.ndarray) -> np.ndarray:
     """True at space, tab, newline, vertical tab, form feed, carriage return."""
     return (data == 32) | ((data >= 9) & (data <= 13))
@@ -92,6 +98,4 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     edge[offsets] = True
     starts = np.flatnonzero(word[1:] & (~word[:-1] | edge))
     ends = np.flatnonzero(word[:-1] & (~word[1:] | edge))
-    sums, down = _sums(data)
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return hash_spans(data, starts, ends), np.searchsorted(starts, offsets)

@@ -2,8 +2,9 @@
 
 Every word form owns a sparse random index vector.  Random indexing gives a
 form the sum of the index vectors of the words found beside it, so forms used
-alike get like vectors.  Forms are told apart by their last bytes, which lets
-unseen words share what is known of words that end the same way.  A text is
+alike get like vectors.  Words are told apart by all their bytes.  Their last
+bytes are a second form, which lets words that were not seen in training share
+what is known of words that end the same way.  A text is
 pooled into the mean and the spread of its words' vectors, the share of words
 that repeat the one before, and its length; a two-layer network, written in
 numpy, turns that into a probability.  One temperature,
@@ -27,16 +28,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.hashing import mix, slices, spaces, utf8
+from tillwise.llm.hashing import hash_spans, mix, slices, spaces, utf8
 from tillwise.session import materialize
 from tillwise.sources.tables import read_table
 
 SAMPLE_ROWS = 10_000
-FORMS = 1 << 15
+#: Numbers of forms for whole words and, after those, for endings.
+WORDS, ENDINGS = 1 << 16, 1 << 15
+FORMS = WORDS + ENDINGS
 WIDTH = 32
 FEATURES = 2 * WIDTH + 2
 HIDDEN = 32
 ENDING_BYTES = 4
+#: Longer words are cut into grams of so many characters.
+LONG_BYTES, GRAM = 40, 3
+#: Words with fewer neighbours in the training texts count as unseen.
+COMMON_WORD = 100
 #: Rows with a lower score count as poor.
 THRESHOLD = 0.3
 
@@ -46,8 +53,28 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
-def word_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The form of every word, and where each text's words begin."""
+def _character_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the overlapping runs of :data:`GRAM` characters in each span begin
+    and end; a shorter span is one."""
+    sizes = ends - starts
+    span = np.repeat(np.arange(len(starts)), sizes)
+    at = np.arange(len(span)) + (starts - np.cumsum(sizes) + sizes)[span]
+    first_byte = (data[at] & 0xC0 != 0x80) | (at == starts[span])
+    at, span = at[first_byte], span[first_byte]
+    # The character after each gram, if the span goes on so far.
+    after, last = np.full(len(at), -1), np.full(len(at), -1)
+    after[:-GRAM], last[:1 - GRAM] = span[GRAM:], span[GRAM - 1:]
+    stop = ends[span]
+    inside = np.flatnonzero(after == span)
+    stop[inside] = at[inside + GRAM]
+    whole = (last == span) | (at == starts[span])
+    return at[whole], stop[whole]
+
+
+def word_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The form of every word, that of its ending, and where each text's words
+    begin.  Long words and those in scripts without spaces are cut into
+    overlapping character grams, which count as words."""
     data, offsets = utf8(texts)
     word = np.zeros(len(data) + 2, bool)
     word[1:-1] = ~spaces(data)
@@ -55,12 +82,23 @@ def word_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     edge[offsets] = True
     starts = np.flatnonzero(word[1:] & (~word[:-1] | edge))
     ends = np.flatnonzero(word[:-1] & (~word[1:] | edge))
+    # First bytes of kana and Han characters, and first two of Thai and Lao.
+    unspaced = (data >= 0xE3) & (data <= 0xE9)
+    unspaced[:-1] |= (data[:-1] == 0xE0) & (data[1:] >= 0xB8) & (data[1:] <= 0xBB)
+    seen = np.r_[0, np.cumsum(unspaced)]
+    long = (ends - starts > LONG_BYTES) | (seen[ends] - seen[starts] > GRAM)
+    if long.any():
+        more = _character_grams(data, starts[long], ends[long])
+        starts, ends = np.r_[starts[~long], more[0]], np.r_[ends[~long], more[1]]
+        order = np.argsort(starts, kind="stable")
+        starts, ends = starts[order], ends[order]
     ending = np.zeros(len(ends), np.uint64)
     for i in range(1, ENDING_BYTES + 1):
         at = ends - i
         ending = ending * np.uint64(257) + np.where(
             at >= starts, data[np.maximum(at, 0)].astype(np.uint64) + np.uint64(1), np.uint64(0))
-    return (mix(ending) % np.uint64(FORMS)).astype(np.int64), np.searchsorted(starts, offsets)
+    words = (hash_spans(data, starts, ends) % np.uint64(WORDS)).astype(np.int64)
+    return words, WORDS + (mix(ending) % np.uint64(ENDINGS)).astype(np.int64), np.searchsorted(starts, offsets)
 
 
 def index_vectors() -> np.ndarray:
@@ -78,15 +116,17 @@ def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     sums, seen = np.zeros((FORMS, WIDTH)), np.zeros(FORMS)
     for batch in batches:
         for part in slices(batch, "text"):
-            forms, first = word_forms(part.column("text"))
-            inside = np.ones(max(len(forms) - 1, 0), bool)
-            cut = first[(first > 0) & (first < len(forms))]
+            words, endings, first = word_forms(part.column("text"))
+            inside = np.ones(max(len(words) - 1, 0), bool)
+            cut = first[(first > 0) & (first < len(words))]
             inside[cut - 1] = False
-            left, right = forms[:-1][inside], forms[1:][inside]
+            left, right = slice(None, -1), slice(1, None)
             for one, other in ((left, right), (right, left)):
-                seen += np.bincount(one, minlength=FORMS)
-                for d in range(WIDTH):
-                    sums[:, d] += np.bincount(one, index[other, d], FORMS)
+                beside = index[words[other][inside]]
+                for forms in (words[one][inside], endings[one][inside]):
+                    seen += np.bincount(forms, minlength=FORMS)
+                    for d in range(WIDTH):
+                        sums[:, d] += np.bincount(forms, beside[:, d], FORMS)
     yield pa.RecordBatch.from_arrays(
         [pa.array([sums.tobytes()]), pa.array([seen.tobytes()])], ["sums", "seen"])
 
@@ -94,7 +134,8 @@ def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """A row of features per text: mean and spread of its words' vectors, share
     of words equal to the one before, and logarithm of the word count."""
-    forms, first = word_forms(texts)
+    words, endings, first = word_forms(texts)
+    forms = np.where(vectors.any(axis=1)[words], words, endings)
     out = np.zeros((len(first) - 1, FEATURES))
     count = np.diff(first)
     some = np.flatnonzero(count)
@@ -107,7 +148,7 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
         weighted = found * times[:, None]
         mean = np.add.reduceat(weighted, at) / count[some, None]
         square = np.add.reduceat(weighted * found, at) / count[some, None]
-        same = np.r_[False, forms[1:] == forms[:-1]]
+        same = np.r_[False, words[1:] == words[:-1]]
         same[first[some]] = False
         out[some] = np.column_stack([
             mean, np.sqrt(np.maximum(square - mean * mean, 0)),
@@ -197,6 +238,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
     # Forms that were never seen have no direction; common ones are damped.
     vectors = (sums / np.sqrt(seen + 1)[:, None]).astype(np.float32)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + np.float32(1e-3)
+    # A word met a few times has a vector of those texts only; its ending knows more.
+    vectors[:WORDS][seen[:WORDS] < COMMON_WORD] = 0
 
     def features(batches):
         for batch in batches:
