@@ -36,8 +36,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay all documents out in training sequences."""
-    return packing.pack(packing.token_pieces(docs))
+    """Lay all documents out in training sequences, with their tokens."""
+    return packing.pack(packing.token_pieces(docs, with_ids=True))
 
 
 STAGES = [

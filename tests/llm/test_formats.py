@@ -11,6 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillwise.llm import (
     chat_format, embedding_links, packing, page_text, sentence_pieces, warc)
 
@@ -207,3 +208,10 @@ def test_blocks_that_a_site_repeats_leave_marked_articles(spark):
     texts = {r["page"]["url"]: r["text"] for r in
              page_text.extract_text(table.select(F.struct("*").alias("page"))).collect()}
     assert texts == {u: f"Text {u[17:]} more {u[17:]}" if "a.ex" in u else "One page" for u, _ in rows}
+
+
+@needs_tokenizers
+def test_packed_corpus_carries_its_tokens(spark):
+    docs = spark.createDataFrame([(1, "the cat"), (2, None)], "doc_id long, text string")
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert {r["doc_id"]: len(r["ids"]) for r in rows} == {r["doc_id"]: r["length"] for r in rows} and len(rows) == 2
