@@ -181,3 +181,12 @@ def test_quality_features_read_whole_words(one, other):
     vectors = np.random.default_rng(1).normal(size=(quality_classifier.FORMS, quality_classifier.WIDTH))
     first, second, again = quality_classifier.pooled(pa.array([one, other, one]), vectors)
     assert not np.allclose(first, second) and np.allclose(first, again)
+
+
+def test_one_row_stays_of_rows_that_share_an_id(spark):
+    text, other = "one two three four five six", "seven eight nine ten eleven twelve"
+    rows = [(1, text, "a"), (1, text, "b"), (1, text, "b"), (1, other, "a"), (None, "no id at all here", "a"),
+            (None, "no id at all here", "a"), (2, other, "a"), (3, "alone in its own small group", "a"), (4, "", "a"), (4, "", "a")]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter(
+        [(1, text), (1, other), (None, rows[4][1]), (3, rows[7][1]), (4, ""), (4, "")])

@@ -233,10 +233,9 @@ def _linked(shared: DataFrame, sets: DataFrame) -> DataFrame:
     return settle(pairs)[1]
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``
-    (columns ``doc_id`` and ``text``); the component's id is its smallest
-    ``doc_id``."""
+def _rooted(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``node`` (the text's class), ``n_shingles`` and ``root`` (its
+    component) for each row of ``docs``; blank texts have no class."""
     docs = docs.select("doc_id", "text")
     classes = materialize(docs.mapInArrow(
         _classes, "doc_id long, node long, n_shingles long"), "classes")
@@ -253,19 +252,53 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .select("node", "text").mapInArrow(_sets, "node long, size long, sketch array<long>, shingles array<long>")
             .dropDuplicates(["node"]), "sets")
         stars = materialize(_linked(shared, sets), "components", keep=True)
-    rooted = classes.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return classes.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``
+    (columns ``doc_id`` and ``text``); the component's id is its smallest
+    ``doc_id``."""
+    rooted = _rooted(docs)
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return rooted.join(smallest, "root", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"))
 
 
+def _with_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text"):
+            nodes = [set_id(s) if len(s) else None for s in shingle_sets(part.column("text"))]
+            yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(nodes, pa.int64())], ["doc", "node"])
+
+
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each component the row
-    with the smallest ``doc_id`` stays."""
-    keep = materialize(near_duplicates(docs).filter("doc_id <=> component_id")
-                       .select(F.col("doc_id").alias("kept_id")).distinct(), "kept")
-    return docs.join(small_side(keep), docs["doc_id"].eqNullSafe(keep["kept_id"]), "left_semi")
+    """The rows of ``docs`` without near duplicates: of each component one row
+    with the smallest ``doc_id`` stays, and so does every blank text.  Where
+    rows share that id, or have none, a hash of the row decides."""
+    rooted = materialize(_rooted(docs).select("doc_id", "node", "root"), "rooted")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "node")).alias("first")
+    keep = (rooted.filter("root is not null").groupBy("root").agg(first).select("first.doc_id", "first.node")
+            .unionByName(rooted.filter("root is null").select("doc_id", "node").distinct()))
+    shared = rooted.groupBy("doc_id").agg((F.count("*") > 1).alias("shared")).withColumnRenamed("doc_id", "id")
+    keep = materialize(keep.join(shared, F.col("doc_id").eqNullSafe(F.col("id")))
+                       .select(F.col("doc_id").alias("kept_id"), F.col("node").alias("kept_node"), "shared"), "kept")
+    same_id = docs["doc_id"].eqNullSafe(F.col("kept_id"))
+    once = docs.join(small_side(keep.filter("not shared")), same_id, "left_semi")
+    shared = keep.filter("shared")
+    if shared.isEmpty():
+        return once
+    # An id alone does not tell these rows apart, so their texts are read again.
+    rows = docs.join(small_side(shared.select("kept_id").distinct()), same_id, "left_semi").select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
+    kind = rows.schema["doc"].dataType.simpleString()
+    rows = rows.mapInArrow(_with_class, f"doc {kind}, node long").join(
+        small_side(shared), F.col("doc.doc_id").eqNullSafe(F.col("kept_id"))
+        & F.col("node").eqNullSafe(F.col("kept_node")), "left_semi")
+    chosen = (rows.filter("node is not null").groupBy("doc.doc_id", "node")
+              .agg(F.min_by("doc", F.xxhash64("doc")).alias("doc")).select("doc.*"))
+    return once.unionByName(chosen).unionByName(rows.filter("node is null").select("doc.*"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
