@@ -73,6 +73,25 @@ def test_monthly_run_saves_its_models_and_numbers_later_runs_on(spark, scratch):
     assert len(model.coefficients) == len(forecasts.RATIOS)
 
 
+def test_a_run_for_an_earlier_month_is_logged_too(spark, scratch):
+    d = data_dir("sf0.001")
+    runs = [datetime(2024, 8, 2, 6), datetime(2024, 7, 2, 6), datetime(2024, 8, 2, 6)]
+    counts = [forecasts.log_monthly_forecasts(spark, d, run_at, scratch).count() for run_at in runs]
+    assert min(counts) > 0 and counts[0] == counts[2]
+    assert storage.read_current(spark, scratch, "forecast_log").count() == counts[0] + counts[1]
+
+
+def test_demand_forecasts_are_logged_with_their_model(spark, scratch):
+    d = data_dir("sf0.001")
+    found = forecasts.demand_forecast(spark, d, root=scratch)
+    forecasts.demand_forecast(spark, d, root=scratch)
+    log = storage.read_current(spark, scratch, "forecast_log")
+    assert log.columns == Tables(spark, d).forecast_log.columns
+    assert log.count() == log.select("forecast_id").distinct().count() == found.count() > 0
+    for c in ("445", "448"):
+        LinearRegressionModel.load(f"{scratch}/models/trained-before-{forecasts.TRAIN_CUTOFF}/category_{c}")
+
+
 def test_stores_with_little_history_still_get_a_forecast(spark):
     # Made-up stores: one sold food once, one is in no valid state.
     sales = spark.createDataFrame(

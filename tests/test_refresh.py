@@ -1,33 +1,31 @@
 """The monthly job writes and publishes its tables, and the quality gate
 decides whether the history snapshot is written."""
 
-import os
+import json
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillwise.operators import storage
+from tillwise.operators.warehouse import Warehouse
 from tillwise.plans import checks, history, loads, refresh
-from tillwise.sources.tables import Tables
+from tillwise.sources.tables import RAW_SCHEMAS, Tables
 
 
 def test_two_monthly_runs_version_every_mart_row(spark, scratch):
     d = data_dir("sf0.001")
     t1, t2 = datetime(2025, 7, 5, 8, 0), datetime(2025, 8, 5, 8, 0)
     refresh.run_monthly_refresh(spark, d, scratch, now=t1)
-    mart_rows = storage.read_current(spark, scratch, "mart_retail_analysis").count()
+    mart_rows = Warehouse(spark, scratch).read("mart_retail_analysis").count()
     refresh.run_monthly_refresh(spark, d, scratch, now=t2)
-    hist = storage.read_current(spark, scratch, "retail_metrics_snapshot",
-                                history.HISTORY_SCHEMA)
+    store = Warehouse(spark, scratch)
+    hist = store.read("retail_metrics_snapshot")
     assert hist.count() == 2 * mart_rows
     assert hist.filter("valid_to is null").count() == mart_rows
-    report = storage.read_current(spark, scratch, "data_test_report")
-    assert report.count() == 35
-    before = storage.current_version(spark, scratch, "retail_metrics_snapshot")
+    assert store.read("data_test_report").count() == 35
     refresh.run_monthly_refresh(spark, d, scratch, now=t2)  # a repeated run
-    assert storage.current_version(spark, scratch, "retail_metrics_snapshot") == before
+    assert Warehouse(spark, scratch).paths("retail_metrics_snapshot") == store.paths("retail_metrics_snapshot")
 
 
 def test_gate_blocks_on_any_failed_test(spark):
@@ -48,17 +46,17 @@ def test_failed_gate_stops_before_the_snapshot(spark, scratch, monkeypatch):
     monkeypatch.setattr(refresh.C, "data_tests_report", failing_report)
     with pytest.raises(refresh.QualityGateFailed):
         refresh.run_monthly_refresh(spark, data_dir("sf0.001"), scratch)
-    assert storage.read_current(spark, scratch, "retail_metrics_snapshot") is None
-    assert storage.read_current(spark, scratch, "mart_retail_analysis") is not None
+    store = Warehouse(spark, scratch)
+    assert store.read("retail_metrics_snapshot") is None
+    assert store.read("mart_retail_analysis") is not None
 
 
-def test_stored_sales_table_is_partitioned_by_month(spark, scratch):
+def test_stored_sales_table_is_kept_by_month(spark, scratch):
     d = data_dir("sf0.001")
     refresh.merge_deliveries(spark, d, scratch, loads.DEFAULT_NOW)
-    path, = storage.current_version(spark, scratch, "retail_sales")["paths"]
-    folders = [f for f in os.listdir(path) if f.startswith("month=")]
-    stored = spark.read.parquet(path)
-    assert len(folders) == stored.select("month").distinct().count() > 1
+    store = Warehouse(spark, scratch)
+    stored = store.read("retail_sales")
+    assert len(store.paths("retail_sales")) == stored.select("month").distinct().count() > 1
     pruned = stored.filter(F.col("month") == F.lit("2021-03-01").cast("date"))
     assert "PartitionFilters: [isnotnull(month" in pruned._jdf.queryExecution().executedPlan().toString()
     expect = loads.load_retail_sales(spark, d)
@@ -71,34 +69,102 @@ def test_a_second_delivery_is_merged_into_the_stored_tables(spark, scratch):
     d = data_dir("odd")
     t1, t2 = datetime(2023, 1, 5, 8), loads.DEFAULT_NOW
     refresh.merge_deliveries(spark, d, scratch, t1)
-    history_paths = {f.table: storage.current_version(spark, scratch, f"{f.table}_history")["paths"]
-                     for f in refresh.FEEDS}
+    before = Warehouse(spark, scratch)
     report = refresh.merge_deliveries(spark, d, scratch, t2).collect()
     assert [r.table_name for r in report] == ["sales", "indicators", "weather"]
-    tables = Tables(spark, d)
+    tables, store = Tables(spark, d), Warehouse(spark, scratch)
     for f, row in zip(refresh.FEEDS, report):
-        stored = storage.read_current(spark, scratch, f.table)
+        stored = store.read(f.table)
         feed = getattr(tables, f.feed)
         cols = [*f.keys, *f.measures]
         assert same_rows(stored.select(*cols), f.load(feed, t2).select(*cols))
         assert row.total == stored.count() == row.inserted + row.revised + row.kept
+        old = before.read(f.table).select(*f.keys, F.struct(*f.measures).alias("old"))
+        both = stored.select(*f.keys, F.struct(*f.measures).alias("new")).join(old, f.keys)
+        assert row.revised == both.filter("not new <=> old").count()
+        assert row.inserted == row.total - both.count()
         assert row.new_landings == feed.filter(F.col("landed_at") > F.lit(t1)) \
             .select("file_name", "landed_at").distinct().count() > 0
         # Every refused file and record is in quarantine once.
-        assert same_rows(storage.read_current(spark, scratch, f"rejected_{f.table}"),
-                         f.refused(feed))
+        assert same_rows(store.read(f"rejected_{f.table}"), f.refused(feed))
         # The history grew by the new files alone and equals a full replay.
-        kept = storage.read_current(spark, scratch, f"{f.table}_history", f.history_schema)
+        kept, table = store.read(f"{f.table}_history"), f"{f.table}_history"
         assert same_rows(kept, f.versions(feed, None).select(*kept.columns))
-        paths = storage.current_version(spark, scratch, f"{f.table}_history")["paths"]
-        assert paths[:-2] == history_paths[f.table][:-1]
-    months = storage.read_current(spark, scratch, "economic_indicators")
+        assert store.paths(table)[:-2] == before.paths(table)[:-1]
+    months = store.read("economic_indicators")
     assert {r[0] for r in months.select("loaded_at").distinct().collect()} == {t1, t2}
 
-    versions = [storage.current_version(spark, scratch, f.table) for f in refresh.FEEDS]
     again = refresh.merge_deliveries(spark, d, scratch, datetime(2025, 9, 5, 8)).collect()
     assert all(r.new_landings == r.inserted == r.revised == 0 for r in again)
-    assert versions == [storage.current_version(spark, scratch, f.table) for f in refresh.FEEDS]
+    assert Warehouse(spark, scratch).number == store.number
+
+
+def sales_file(month, store, value, last_updated="2024-01-31"):
+    """A sales document of one store and month, made up for the test."""
+    entry = {c: {"sales_value": value, "state_share": 0.5} for c in ("category_445", "category_448")}
+    return json.dumps({"metadata": {"last_updated": last_updated, "store_id": store, "source": "test"},
+                       "sales_data": {month: {"national_total": {"category_445": 10.0, "category_448": 10.0},
+                                              "states": {"TX": entry}}}})
+
+
+def landing(spark, folder, sales):
+    """A landing folder with these sales files and empty other feeds."""
+    rows = [(name, 1, at, body) for name, at, body in sales]
+    spark.createDataFrame(rows, RAW_SCHEMAS["sales_feed"]).write.mode("overwrite").parquet(f"{folder}/sales_feed.parquet")
+    for feed in ("indicator_feed", "weather_feed"):
+        spark.createDataFrame([], RAW_SCHEMAS[feed]).write.mode("overwrite").parquet(f"{folder}/{feed}.parquet")
+
+
+def test_a_file_that_appears_late_is_applied_once(spark, scratch, tmp_path):
+    early, later = datetime(2024, 1, 2), datetime(2024, 1, 9)
+    files = [("a", later, sales_file("2023-12-01", 1, 5.0)), ("b", later, sales_file("2023-11-01", 2, 6.0))]
+    landing(spark, tmp_path, files)
+    refresh.merge_deliveries(spark, str(tmp_path), scratch, datetime(2024, 2, 5, 8))
+    before = Warehouse(spark, scratch)
+    # It landed before the others but was not there yet: it tells an older value
+    # of one key, which stays, and a new key.
+    files += [("late", early, sales_file("2023-12-01", 1, 4.0)), ("new", early, sales_file("2023-12-01", 3, 7.0))]
+    landing(spark, tmp_path, files)
+    first = refresh.merge_deliveries(spark, str(tmp_path), scratch, datetime(2024, 3, 5, 8)).first()
+    assert (first.new_landings, first.inserted, first.revised, first.kept) == (2, 1, 0, 2)
+    store = Warehouse(spark, scratch)
+    sales = {r.store_id: r.category_445_sales for r in store.read("retail_sales").collect()}
+    assert sales == {1: 5.0, 2: 6.0, 3: 7.0}
+    # Only the month of the late files was written again.
+    kept = set(before.paths("retail_sales")) & set(store.paths("retail_sales"))
+    assert len(kept) == 1 and "month=2023-11-01" in kept.pop()
+    versions = store.read("retail_sales_history").filter("store_id = 1").orderBy("valid_from").collect()
+    assert [(v.category_445_sales, v.valid_from, v.valid_to) for v in versions] == [(4.0, early, later), (5.0, later, None)]
+    again = refresh.merge_deliveries(spark, str(tmp_path), scratch, datetime(2024, 4, 5, 8)).first()
+    assert (again.new_landings, again.kept) == (0, 3) and Warehouse(spark, scratch).number == store.number
+
+
+def test_a_failed_run_changes_no_table(spark, scratch, tmp_path, monkeypatch):
+    landing(spark, tmp_path, [("a", datetime(2024, 1, 2), sales_file("2023-12-01", 1, 5.0))])
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "upsert", None)
+        with pytest.raises(TypeError):
+            refresh.merge_deliveries(spark, str(tmp_path), scratch, datetime(2024, 2, 5, 8))
+    assert not Warehouse(spark, scratch).tables
+    report = refresh.merge_deliveries(spark, str(tmp_path), scratch, datetime(2024, 2, 5, 8)).collect()
+    assert [r.inserted for r in report] == [1, 0, 0]
+
+
+def test_a_run_before_the_first_landing_stores_empty_tables(spark, tmp_path):
+    landing(spark, tmp_path, [("a", datetime(2024, 1, 2), sales_file("2023-12-01", 1, 5.0))])
+    report = refresh.merge_monthly_deliveries(spark, str(tmp_path), datetime(2020, 1, 5), datetime(2024, 2, 5)).collect()
+    assert [(r.new_landings, r.inserted, r.total) for r in report] == [(1, 1, 1), (0, 0, 0), (0, 0, 0)]
+
+
+def test_ledger_counts_the_keys_each_file_decides(spark, tmp_path):
+    first, run, after = datetime(2024, 1, 2), datetime(2024, 1, 5, 8), datetime(2024, 1, 5, 8, 0, 1)
+    landing(spark, tmp_path, [
+        ("a", first, sales_file("2023-12-01", 1, 5.0)), ("a", first, sales_file("2023-12-01", 1, 5.0)),
+        ("b", run, sales_file("2023-12-01", 1, 5.0)), ("c", after, sales_file("2023-11-01", 1, 5.0)), ("d", after, "{")])
+    rows = {r.file_name: (r.run_at, r.reason, r.keys_delivered, r.keys_current)
+            for r in refresh.delivery_ledger(spark, str(tmp_path)).collect()}
+    assert rows == {"a": (run, None, 1, 0), "b": (run, None, 1, 1), "c": (datetime(2024, 2, 5, 8), None, 1, 1),
+                    "d": (datetime(2024, 2, 5, 8), "unparseable", 0, 0)}
 
 
 def same_rows(a, b):

@@ -166,6 +166,10 @@ def _assembler(c: str):
     return VectorAssembler(inputCols=[f"{k}_{c}" for k in CANDIDATES], outputCol="features")
 
 
+#: Name of these forecasts in the forecast log.
+DEMAND_MODEL = "feature_stack"
+
+
 def fit_forecaster(design: DataFrame, cutoff: date = TRAIN_CUTOFF):
     """Fit one linear stack of the candidates per category (MLlib, Huber
     loss, so a few extreme months do not dominate) on rows before
@@ -199,15 +203,31 @@ def score_forecaster(fitted, design: DataFrame, start: date = TRAIN_CUTOFF,
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, now: datetime = L.DEFAULT_NOW,
-                    cutoff: date = TRAIN_CUTOFF, end: date = SCORE_END) -> DataFrame:
+                    cutoff: date = TRAIN_CUTOFF, end: date = SCORE_END,
+                    root: str | None = None) -> DataFrame:
     """Next-month food and clothing forecasts for July to December 2024.
 
     The design rows are computed once and materialised: the fit passes over
-    them many times and the scoring reads them again.
+    them many times and the scoring reads them again.  The models are saved under
+    their training cutoff, and the forecasts join the forecast log below ``root``
+    (a new shared folder if none is given); a retry at the same ``now`` adds none.
     """
+    root = root or fresh_location(spark, "forecasts")
     design = materialize(_design(models(spark, data_dir, now).feature_engineering))
     fitted = fit_forecaster(design, cutoff)
-    return score_forecaster(fitted, design, cutoff, end)
+    for c, model in fitted.items():
+        model.write().overwrite().save(f"{root}/models/trained-before-{cutoff}/category_{c}")
+    found = materialize(score_forecaster(fitted, design, cutoff, end), "forecasts")
+    stored = storage.read_current(spark, root, "forecast_log")
+    ids = Tables(spark, data_dir).forecast_log.select("forecast_id")
+    if stored is not None:
+        ids = ids.unionByName(stored.select("forecast_id"))
+    first_id = (ids.agg(F.max("forecast_id")).first()[0] or 0) + 1
+    storage.append_run(found.select(
+        (F.monotonically_increasing_id() + first_id).alias("forecast_id"),
+        F.lit(now).cast("timestamp_ntz").alias("run_at"), F.lit(DEMAND_MODEL).alias("model_name"),
+        F.lit(1).alias("horizon_months"), *found.columns), root, "forecast_log", now)
+    return found
 
 
 # ---------------------------------------------------------------------------

@@ -185,7 +185,7 @@ def snapshot_as_of(spark: SparkSession, data_dir: str,
 
     Only files landed by then are read: the filter reaches the scan.
     """
-    return L.sales_batch_from(_split(Tables(spark, data_dir).sales_feed, t)[0])
+    return L.sales_batch_from(_split(Tables(spark, data_dir).sales_feed, t)[0]).drop(*L.SOURCE)
 
 
 # ---------------------------------------------------------------------------

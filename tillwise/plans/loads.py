@@ -14,6 +14,7 @@ operators; the others read a data folder and serve as named queries.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,29 +46,44 @@ BUSINESS_COLUMNS = [
 ]
 
 
+#: Which file a record came from: the order in which records apply.
+SOURCE = ["landed_at", "file_name"]
+
+
 def _ts(value: datetime):
     return F.lit(value).cast("timestamp_ntz")
 
 
+def _parsed(feed: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The feed's documents, parsed.  A feed that was parsed before, and maybe
+    stored, stays as it is, so that several jobs can share one parse."""
+    return feed if "reason" in feed.columns else parse(feed.select("file_name", "landed_at", "body"))
+
+
 # ---------------------------------------------------------------------------
 # sales
 
 
 def sales_records_from(feed: DataFrame) -> DataFrame:
     """All records of valid sales documents, accepted or rejected."""
-    parsed = P.parse_sales(feed.select("file_name", "landed_at", "body"))
+    parsed = _parsed(feed, P.parse_sales)
     return P.sales_records(parsed)
 
 
+def accepted_sales_from(feed: DataFrame) -> DataFrame:
+    """The records that the load takes."""
+    return sales_records_from(feed).filter(F.col("reject").isNull())
+
+
 def sales_batch_from(feed: DataFrame) -> DataFrame:
-    """Accepted records reduced to the last applied one per key (no audit
-    column yet)."""
-    recs = sales_records_from(feed).filter(F.col("reject").isNull())
+    """Accepted records reduced to the last applied one per key, with the file
+    it came from (no audit column yet)."""
+    recs = accepted_sales_from(feed)
     cols = ["landed_at", "file_name", "month_pos", "state_pos",
             *P.SALES_MEASURES, "last_updated"]
     latest = latest_per_key(recs.select(*SALES_KEY, *cols), SALES_KEY,
                             ["landed_at", "file_name", "month_pos", "state_pos"])
-    return latest.select(*SALES_KEY, *P.SALES_MEASURES, "last_updated")
+    return latest.select(*SALES_KEY, *P.SALES_MEASURES, "last_updated", *SOURCE)
 
 
 def load_retail_sales_from(feed: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
@@ -79,7 +95,7 @@ def load_retail_sales_from(feed: DataFrame, now: datetime = DEFAULT_NOW) -> Data
 
 def sales_rejections_from(feed: DataFrame) -> DataFrame:
     """Every refused document (one row per feed row) and refused record."""
-    parsed = P.parse_sales(feed.select("file_name", "landed_at", "body"))
+    parsed = _parsed(feed, P.parse_sales)
     bad_docs = parsed.filter(F.col("reason").isNotNull()).select(
         "file_name", "landed_at", "store_id",
         F.lit(None).cast("string").alias("month_key"),
@@ -118,18 +134,23 @@ def flatten_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_records_from(feed: DataFrame) -> DataFrame:
-    parsed = P.parse_indicators(feed.select("file_name", "landed_at", "body"))
+    parsed = _parsed(feed, P.parse_indicators)
     return P.indicator_records(parsed)
 
 
+def accepted_indicator_from(feed: DataFrame) -> DataFrame:
+    """The records that the load takes."""
+    return indicator_records_from(feed).filter(F.col("month").isNotNull())
+
+
 def indicator_batch_from(feed: DataFrame) -> DataFrame:
     """Last applied record per month, all six metrics taken together."""
-    recs = indicator_records_from(feed).filter(F.col("month").isNotNull())
+    recs = accepted_indicator_from(feed)
     latest = latest_per_key(
         recs.select("month", "landed_at", "file_name", "month_pos",
                     *P.INDICATOR_METRICS),
         ["month"], ["landed_at", "file_name", "month_pos"])
-    return latest.select("month", *P.INDICATOR_METRICS)
+    return latest.select("month", *P.INDICATOR_METRICS, *SOURCE)
 
 
 def load_economic_indicators_from(feed: DataFrame,
@@ -149,7 +170,7 @@ def load_economic_indicators(spark: SparkSession, data_dir: str,
 def indicator_rejections_from(feed: DataFrame) -> DataFrame:
     """Refused indicator files with the reason.  A file is taken or refused as
     a whole, so there are no refused records."""
-    parsed = P.parse_indicators(feed.select("file_name", "landed_at", "body"))
+    parsed = _parsed(feed, P.parse_indicators)
     return parsed.filter(F.col("reason").isNotNull()).select(
         "file_name", "landed_at", "reason")
 
@@ -165,17 +186,22 @@ def flatten_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_records_from(feed: DataFrame) -> DataFrame:
-    parsed = P.parse_weather(feed.select("file_name", "landed_at", "body"))
+    parsed = _parsed(feed, P.parse_weather)
     return P.weather_records(parsed)
 
 
+def accepted_weather_from(feed: DataFrame) -> DataFrame:
+    """The records that the load takes."""
+    return weather_records_from(feed).filter(F.col("reject").isNull())
+
+
 def weather_batch_from(feed: DataFrame) -> DataFrame:
-    recs = weather_records_from(feed).filter(F.col("reject").isNull())
+    recs = accepted_weather_from(feed)
     latest = latest_per_key(
         recs.select("state", "month", "landed_at", "file_name", "position",
                     "month_pos", *P.WEATHER_MEASURES),
         ["state", "month"], ["landed_at", "file_name", "position", "month_pos"])
-    return latest.select("state", "month", *P.WEATHER_MEASURES)
+    return latest.select("state", "month", *P.WEATHER_MEASURES, *SOURCE)
 
 
 def load_weather_stats_from(feed: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
@@ -198,7 +224,7 @@ def flatten_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_rejections_from(feed: DataFrame) -> DataFrame:
     """Refused climate files and records, with the first reason."""
-    parsed = P.parse_weather(feed.select("file_name", "landed_at", "body"))
+    parsed = _parsed(feed, P.parse_weather)
     bad_files = parsed.filter(F.col("reason").isNotNull()).select(
         "file_name", "landed_at", F.lit(None).cast("int").alias("position"),
         F.lit(None).cast("string").alias("month_key"), "reason")
