@@ -69,8 +69,8 @@ def test_one_of_each_group_stays(docs):
 
 
 def test_common_passage_does_not_hide_links(spark, monkeypatch):
-    """With a limit of two holders nearly every value counts as common."""
-    monkeypatch.setattr(ngram_join, "COMMON", 2)
+    """With blocks of two holders most values are compared across many blocks."""
+    monkeypatch.setattr(ngram_join, "HOLDERS", 2)
     rows = spark.createDataFrame(corpus(), SCHEMA)
     found = Counter(map(tuple, ngram_join.near_duplicates(rows).collect()))
     monkeypatch.undo()

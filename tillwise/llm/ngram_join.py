@@ -17,7 +17,8 @@ of 0.8 or more.  The join is exact:
 
 A large group of near copies would agree pairwise everywhere.  Therefore each
 block value first links its holders to one leader; only holders that are still
-in different components are then paired with each other.  Components, which are
+in different components are then compared with each other, inside tasks, and
+only pairs with close sketches become rows.  Components, which are
 all that is returned, do not change by that.
 
 Words are runs of non-white-space bytes with A-Z in lower case.  Texts of fewer
@@ -34,6 +35,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +47,8 @@ from tillwise.sources.tables import read_table
 WORDS = 5
 #: Blocks in which two linked sets must agree, at least.
 AGREE = 2
-#: Block values held by more classes than this count as common.
-COMMON = 64
+#: Holders of one block value that a task compares with as many others at a time.
+HOLDERS = 2048
 #: Bits of the short sketch that candidates are compared on.
 SKETCH_BITS = 1024
 _FACTORS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -182,24 +184,65 @@ def _paired(held: DataFrame, other: DataFrame, key: str) -> DataFrame:
             .agg(F.count("*").alias("agree")))
 
 
-def _rare_pairs(holders: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of ``holders`` (``node``, ``root``) that can be similar, found by
-    their rarest shingles.
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs within each group of rows that their sketches let through.
 
-    Two similar sets have one of their rarest fifth (and one more) in common, in
-    any order of rarity that both follow.
+    Rows arrive sorted by ``team``.  Every row is compared with those up to the
+    end of its group, a distance at a time, so all groups move on together.
     """
-    shingles = materialize(sets.join(holders, "node").select(
-        "node", "root", "size", F.explode("shingles").alias("shingle")), "shingles")
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n"))
-    rarest = F.slice(F.sort_array(F.collect_list(F.struct("n", "shingle"))), 1,
-                     (F.first("size") - F.ceil(F.first("size") * 4 / 5) + 1).cast("int"))
-    first = materialize(
-        shingles.join(counts, "shingle").groupBy("node", "root").agg(rarest.alias("rarest"))
-        .select("node", "root", F.explode("rarest").alias("r")).filter("r.n > 1")
-        .select("r.shingle", "node", "root"), "shingles")
-    other = first.toDF("shingle", "other", "other_root")
-    return _paired(first, other, "shingle").select("a", "b")
+    held: pa.Table | None = None
+
+    def compared(rows: pa.Table) -> pa.RecordBatch:
+        team, side, node, root, size = (rows.column(c).to_numpy() for c in ("team", "side", "node", "root", "size"))
+        sketch = pc.list_flatten(rows.column("sketch")).to_numpy().reshape(len(team), -1)
+        end = np.searchsorted(team, team, "right")
+        at, pairs, distance = np.arange(len(team)), [np.zeros((0, 2), np.int64)], 1
+        while len(at := at[at + distance < end[at]]):
+            a, b = at, at + distance
+            # Teams of two blocks compare across them; each block has its own team.
+            fits = ((root[a] != root[b]) & (side[a] != side[b]) | (side[a] < 0) & (root[a] != root[b])) \
+                & (np.minimum(size[a], size[b]) * 5 >= np.maximum(size[a], size[b]) * 4)
+            a, b = a[fits], b[fits]
+            apart = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
+            near = apart * 9 <= size[a] + size[b]
+            pairs.append(np.sort(np.column_stack([node[a[near]], node[b[near]]]), axis=1))
+            distance += 1
+        found = np.unique(np.concatenate(pairs), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([batch])
+        held = pa.concat_tables([held, rows]).combine_chunks() if held else rows
+        # The last group may go on in the next batch.
+        team = held.column("team").to_numpy()
+        whole = int(np.searchsorted(team, team[-1]))
+        if whole:
+            yield compared(held.slice(0, whole))
+            held = held.slice(whole)
+    if held:
+        yield compared(held)
+
+
+def _close_pairs(holders: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of classes in different components that share a block value and
+    whose short sketches are close enough.
+
+    ``holders`` has the columns ``key``, ``node``, ``root`` and, per key, the
+    number of ``holders``.  A value's holders are cut into blocks of at most
+    about :data:`HOLDERS`, and every pair of blocks is compared in one task: no
+    task holds more than two blocks, and only pairs that pass leave it.
+    """
+    blocks = F.ceil(F.col("holders") / HOLDERS).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    dealt = (holders.withColumn("blocks", blocks).withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("node", "root", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("team"),
+                     F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side")))
+    return (dealt.join(sets.select("node", "size", "sketch"), "node")
+            .repartition("team").sortWithinPartitions("team")
+            .select("team", "side", "node", "root", "size", "sketch").mapInArrow(_close, "a long, b long").distinct())
 
 
 def _linked(shared: DataFrame, sets: DataFrame) -> DataFrame:
@@ -220,17 +263,14 @@ def _linked(shared: DataFrame, sets: DataFrame) -> DataFrame:
         first = held.groupBy("key").agg(leader(F.struct("node", "root")).alias("o")).select(
             "key", F.col("o.node").alias("other"), F.col("o.root").alias("other_root"))
         held, _ = settle(_paired(held, first, "key").filter(F.col("agree") >= AGREE))
-    # What is left: values held in several components.  A value that very many
-    # classes hold (a passage they all quote) says little, so its holders are
-    # paired by their rarest shingles instead.
-    values = held.groupBy("key").agg(
-        F.count("*").alias("holders"), F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
+    # What is left: values held in several components, such as those of a passage
+    # that many texts quote.  Values with the same holders say the same.
+    values = (held.groupBy("key").agg(
+        F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("who"),
+        F.min("root").alias("x"), F.max("root").alias("y"))
+        .filter("x <> y").groupBy("holders", "who").agg(F.min("key").alias("key")))
     held = materialize(held.join(values.select("key", "holders"), "key"), "blocks")
-    few = held.filter(F.col("holders") <= COMMON).drop("holders")
-    many = held.filter(F.col("holders") > COMMON).select("node", "root").distinct()
-    pairs = (_paired(few, few.toDF("key", "other", "other_root"), "key").filter(F.col("agree") >= 2 * AGREE)
-             .select("a", "b").unionByName(_rare_pairs(many, sets)).distinct())
-    return settle(pairs)[1]
+    return settle(_close_pairs(held, sets))[1]
 
 
 def _rooted(docs: DataFrame) -> DataFrame:
@@ -284,13 +324,14 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     shared = rooted.groupBy("doc_id").agg((F.count("*") > 1).alias("shared")).withColumnRenamed("doc_id", "id")
     keep = materialize(keep.join(shared, F.col("doc_id").eqNullSafe(F.col("id")))
                        .select(F.col("doc_id").alias("kept_id"), F.col("node").alias("kept_node"), "shared"), "kept")
-    same_id = docs["doc_id"].eqNullSafe(F.col("kept_id"))
-    once = docs.join(small_side(keep.filter("not shared")), same_id, "left_semi")
+    # Column names of the documents are their own: both sides are told apart.
+    docs, same_id = docs.alias("docs"), F.col("docs.doc_id").eqNullSafe(F.col("keep.kept_id"))
+    once = docs.join(small_side(keep.filter("not shared")).alias("keep"), same_id, "left_semi")
     shared = keep.filter("shared")
     if shared.isEmpty():
         return once
     # An id alone does not tell these rows apart, so their texts are read again.
-    rows = docs.join(small_side(shared.select("kept_id").distinct()), same_id, "left_semi").select(
+    rows = docs.join(small_side(shared.select("kept_id").distinct()).alias("keep"), same_id, "left_semi").select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
     kind = rows.schema["doc"].dataType.simpleString()
     rows = rows.mapInArrow(_with_class, f"doc {kind}, node long").join(

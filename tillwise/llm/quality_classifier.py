@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,8 @@ ENDING_BYTES = 4
 LONG_BYTES, GRAM = 40, 3
 #: Words with fewer neighbours in the training texts count as unseen.
 COMMON_WORD = 100
+#: Distinct words whose vectors are looked up at a time.
+BLOCK = 20_000
 #: Rows with a lower score count as poor.
 THRESHOLD = 0.3
 
@@ -143,11 +146,14 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
         # Few distinct forms make up most words: weigh each by its count.
         text = np.repeat(np.arange(len(count)), count)
         pairs, times = np.unique(text * FORMS + forms, return_counts=True)
-        at = np.searchsorted(pairs, some * FORMS)
-        found = vectors[pairs % FORMS]
-        weighted = found * times[:, None]
-        mean = np.add.reduceat(weighted, at) / count[some, None]
-        square = np.add.reduceat(weighted * found, at) / count[some, None]
+        sums = np.zeros((len(count), 2 * WIDTH))
+        for at in range(0, len(pairs), BLOCK):
+            which, form = np.divmod(pairs[at:at + BLOCK], FORMS)
+            first_of = np.flatnonzero(np.r_[True, which[1:] != which[:-1]])
+            found = vectors[form]
+            weighted = found * times[at:at + BLOCK, None]
+            sums[which[first_of]] += np.add.reduceat(np.hstack([weighted, weighted * found]), first_of)
+        mean, square = np.hsplit(sums[some] / count[some, None], 2)
         same = np.r_[False, words[1:] == words[:-1]]
         same[first[some]] = False
         out[some] = np.column_stack([
@@ -223,6 +229,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
 
     Labels that are null or that disagree for one id are left out.
     """
+    docs = docs.select("doc_id", "text")
     known = (labels.filter("doc_id is not null and quality in (0, 1)").filter(~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.min("quality").alias("y"), F.max("quality").alias("y2"))
              .filter("y = y2").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
@@ -255,11 +262,14 @@ def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
 
 
 def score(docs: DataFrame, model: Classifier) -> DataFrame:
-    """The struct column ``doc`` of ``docs`` with the score of its ``text``."""
+    """The struct column ``doc`` of ``docs`` with the score of its text, which is
+    in the column ``text`` or, without one, in the struct."""
     kind = docs.schema["doc"].dataType.simpleString()
 
     def scored(batches):
         for batch in batches:
+            if "text" not in batch.schema.names:
+                batch = batch.append_column("text", pc.struct_field(batch.column("doc"), "text"))
             for part in slices(batch, "text"):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc"), pa.array(model.scores(pooled(part.column("text"), model.vectors)))],
@@ -271,7 +281,7 @@ def score(docs: DataFrame, model: Classifier) -> DataFrame:
 def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` with a score of at least :data:`THRESHOLD`."""
     model = fit(docs, labels)
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     return score(packed, model).filter(F.col("score") >= THRESHOLD).select("doc.*")
 
 
