@@ -71,6 +71,24 @@ def test_packing_keeps_every_token(spark):
         assert sum((part for _, part in sorted(found[i])), []) == ids
 
 
+@needs_tokenizers
+def test_special_strings_and_long_blanks_give_the_vocabularys_ids():
+    tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    for text in ["hi <|endoftext|> you", "a" + " " * 200_000 + "b", "\n" * 6_000, "<|endoftext"]:
+        assert packing.document_ids(text, TOKENIZERS).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_full_pieces_stand_alone_and_columns_stay(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ISLAND_PIECES", 50)
+    pieces = spark.range(600).selectExpr(
+        "id as island", "cast(if(id % 3 = 0, 600, 1024) as long) as length", "'x' as room", "id as `y.z`")
+    packed = packing.pack(pieces)
+    assert packed.columns == ["island", "length", "room", "y.z", "sequence_id", "offset"]
+    rows = packed.collect()
+    assert sorted(r["island"] for r in rows) == list(range(600))
+    assert len({r["sequence_id"] for r in rows}) == 600 and {r["offset"] for r in rows} == {0}
+
+
 def test_islands_pack_nearly_without_room(spark, monkeypatch):
     monkeypatch.setattr(packing, "ISLAND_PIECES", 500)
     rng = np.random.default_rng(2)

@@ -190,3 +190,14 @@ def test_one_row_stays_of_rows_that_share_an_id(spark):
     kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter(
         [(1, text), (1, other), (None, rows[4][1]), (3, rows[7][1]), (4, ""), (4, "")])
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["source", "y", "kept_id", "kept_node", "island", "doc", "score", "id"]
+    rows = [(i, f"a short text about thing number {i % 3} and no more", *map(str, range(len(names)))) for i in range(6)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, quality int")
+    for kept in (quality_classifier.drop_poor_documents(docs, labels), quality_rules.filter_documents(docs),
+                 ngram_join.keep_one_of_each(docs), repeated_text.remove_repeats(docs)):
+        assert kept.columns == docs.columns
+        assert all(tuple(r)[2:] == tuple(map(str, range(len(names)))) for r in kept.collect())

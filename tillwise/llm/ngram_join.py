@@ -270,7 +270,7 @@ def _linked(shared: DataFrame, sets: DataFrame) -> DataFrame:
         F.min("root").alias("x"), F.max("root").alias("y"))
         .filter("x <> y").groupBy("holders", "who").agg(F.min("key").alias("key")))
     held = materialize(held.join(values.select("key", "holders"), "key"), "blocks")
-    return settle(_close_pairs(held, sets))[1]
+    return settle(materialize(_close_pairs(held, sets), "close"))[1]
 
 
 def _rooted(docs: DataFrame) -> DataFrame:

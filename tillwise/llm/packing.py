@@ -11,17 +11,19 @@ size, each a Spark group with a share of the pieces:
   this displaces;
 - between two epochs the make-up of each island's full sequences (their
   lengths) moves on to the next island, which rebuilds them from its own pieces;
-- at the end, poorly filled sequences of neighbouring islands are packed anew
-  together.
+- at the end, poorly filled sequences of several islands are packed anew
+  together, in groups of bounded size.
 
 Null texts are empty; every document ends with one separator token, so even
-those give a piece.  Repeated rows are packed each.
+those give a piece.  Repeated rows are packed each, and texts are read whole
+however long they are.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -32,6 +34,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 from tillwise.llm.hashing import slices
 from tillwise.session import materialize
@@ -46,8 +50,10 @@ GENERATIONS = 8
 ELITE = 500
 #: Sequences with at least this much room are packed again at the end.
 POOR_ROOM = 32
-#: Islands whose poorly filled sequences are packed together.
-NEIGHBOURS = 64
+#: The string of the vocabulary's special token, and how many blanks in a row the
+#: fast encoder can't split.
+SPECIAL, LONG_BLANKS = "<|endoftext|>", 5_000
+_BLANKS = re.compile(r"\s{%d}" % LONG_BLANKS)
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -61,20 +67,33 @@ def byte_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def full_tokenizer(path: str) -> Tokenizer:
+    """The same vocabulary with its special tokens."""
+    return Tokenizer.from_file(path)
+
+
+def document_ids(text: str, folder: str) -> np.ndarray:
+    """Token ids of a text.  Strings of special tokens become those tokens."""
+    if SPECIAL in text or len(text) > LONG_BLANKS and _BLANKS.search(text):
+        found = full_tokenizer(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False)
+        return np.array(found.ids, np.uint32)
+    # Several times as fast, with the same ids where neither case applies.
+    return byte_encoding(os.path.join(folder, "byte_bpe_50k.tiktoken")).encode_to_numpy(text, disallowed_special=())
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
     """The pieces of every document (``doc_id``, ``text``), none longer than a
     sequence: ``piece``, its ``start`` in the document, ``length``, a CRC-32 of
     its ids and, if asked for, the ``ids``."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_encoding(path)
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
                 for at, text in enumerate(part.column("text").to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()),
-                                    SEPARATOR).astype("<u4")
+                    ids = np.append(document_ids(text or "", folder), SEPARATOR).astype("<u4")
                     ends = list(range(len(ids), 0, -CAPACITY))[::-1]
                     for piece, (start, end) in enumerate(zip([0, *ends], ends)):
                         some = ids[start:end]
@@ -223,35 +242,33 @@ def _laid_out(table: pa.Table, of: np.ndarray, group: int) -> pa.Table:
 
 def _pack(table: pa.Table, group: int, make_ups: list[list[int]] | None = None) -> pa.Table:
     lengths = table.column("length").to_numpy()
-    loose = np.flatnonzero(lengths < CAPACITY)
-    of = np.zeros(len(lengths), np.int64)
-    used = 0
-    if len(loose):
-        own = lengths[loose].tolist()
-        started = [best_fit(own)]
-        if make_ups is not None:
-            before = table.column("sequence_id").to_numpy()[loose]
-            names, of_piece = np.unique(before, return_inverse=True)
-            room = CAPACITY - np.bincount(of_piece, lengths[loose]).astype(int)
-            started = [Layout(own, of_piece, room.tolist()), rebuilt(own, make_ups)]
-        best = evolve(own, started, group)
-        of[loose] = best.of
-        used = len(best.room)
-    full = lengths == CAPACITY
-    of[full] = used + np.arange(int(full.sum()))
-    return _laid_out(table, of, group)
+    own = lengths.tolist()
+    started = [best_fit(own)]
+    if make_ups is not None:
+        _, of_piece = np.unique(table.column("sequence_id").to_numpy(), return_inverse=True)
+        room = CAPACITY - np.bincount(of_piece, lengths).astype(int)
+        started = [Layout(own, of_piece, room.tolist()), rebuilt(own, make_ups)]
+    return _laid_out(table, evolve(own, started, group).of, group)
 
 
 def pack(pieces: DataFrame) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to
-    :data:`CAPACITY`; other columns are kept."""
-    columns = pieces.columns
-    pieces = materialize(pieces, "pieces")
-    islands = max(1, -(-pieces.filter(F.col("length") < CAPACITY).count() // ISLAND_PIECES))
-    keys = [c for c in columns if c != "ids"]
-    items = pieces.withColumn("island", F.pmod(F.xxhash64(*keys), F.lit(islands)))
-    kind = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema)
-    kind += ", sequence_id long, offset long, room long"
+    :data:`CAPACITY`; other columns are kept.
+
+    Pieces that fill a sequence need no partner.  The others are dealt to islands
+    of about :data:`ISLAND_PIECES`, whatever their lengths.
+    """
+    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    pieces = materialize(pieces.select(*[F.col(f"`{c}`") for c in columns]), "pieces")
+    alone = pieces.filter(F.col("length") == CAPACITY).withColumns({
+        "sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    loose = pieces.filter(F.col("length") < CAPACITY)
+    islands = max(1, -(-loose.count() // ISLAND_PIECES))
+    keys = [F.col(f"`{c}`") for c in columns if c != "ids"]
+    items = loose.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
+                         F.col("length").cast("long").alias("length"),
+                         F.pmod(F.xxhash64(*keys), F.lit(islands)).alias("island"))
+    kind = StructType(items.schema.fields + [StructField(c, LongType()) for c in ("sequence_id", "offset", "room")])
     laid = materialize(items.groupBy("island").applyInArrow(
         lambda key, table: _pack(table, key[0].as_py()), kind), "packed")
     if islands > 1:
@@ -263,11 +280,14 @@ def pack(pieces: DataFrame) -> DataFrame:
         laid = materialize(laid.groupBy("island").cogroup(moved.groupBy("island")).applyInArrow(
             lambda key, table, elite: _pack(table, key[0].as_py(), elite.column("make_up").to_pylist()),
             kind), "packed")
-        poor = laid.filter(F.col("room") >= POOR_ROOM).withColumn(
-            "island", F.floor(F.col("island") / NEIGHBOURS) + islands)
+        # Poorly filled sequences of several islands are packed together, in groups
+        # no larger than a few islands.
+        poor = laid.filter(F.col("room") >= POOR_ROOM)
+        groups = max(1, -(-poor.count() // (4 * ISLAND_PIECES)))
+        poor = poor.withColumn("island", F.pmod(F.xxhash64("sequence_id"), F.lit(groups)) + islands)
         laid = laid.filter(F.col("room") < POOR_ROOM).unionByName(poor.groupBy("island").applyInArrow(
             lambda key, table: _pack(table, key[0].as_py()), kind))
-    return laid.select(*columns, "sequence_id", "offset")
+    return laid.select("row.*", "sequence_id", "offset").unionByName(alone)
 
 
 def token_sequences(packed: DataFrame) -> DataFrame:
