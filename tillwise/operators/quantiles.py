@@ -114,6 +114,28 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     return stats.join(pivoted, groups).select(*groups, "n", "min", "max", *names)
 
 
+def distribution_distance(df: DataFrame, groups: Sequence[str], value: str, side: str) -> DataFrame:
+    """``distance`` per group: the largest difference between the cumulative
+    distributions of the rows where the boolean ``side`` holds and of the others.
+
+    Nulls count on neither side; a group with rows on one side only has a null
+    distance.  Sorted over many partitions like :func:`exact_quantiles`.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(
+        df.filter(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("_v"))
+        .agg(F.count_if(F.col(side)).alias("_a"), F.count_if(~F.col(side)).alias("_b"))
+        .repartitionByRange(parts, *groups, "_v").withColumn("_pid", F.spark_partition_id()), "value-counts")
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = counts.groupBy("_pid", *groups).agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b")).select(
+        "_pid", *groups, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("_a", "_b")],
+        *[F.sum(c).over(Window.partitionBy(*groups)).alias(f"{c}_all") for c in ("_a", "_b")])
+    upto = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    share = [(F.col(f"{c}_before") + F.col(f"{c}_upto")) / F.nullif(F.col(f"{c}_all"), F.lit(0)) for c in ("_a", "_b")]
+    return (counts.withColumns({f"{c}_upto": F.sum(c).over(upto) for c in ("_a", "_b")})
+            .join(blocks, ["_pid", *groups]).groupBy(*groups).agg(F.max(F.abs(share[0] - share[1])).alias("distance")))
+
+
 def approx_quantiles(df: DataFrame, groups: Sequence[str], value: str,
                      qs: Sequence[float], names: Sequence[str],
                      accuracy: int = 10000) -> DataFrame:

@@ -178,6 +178,35 @@ def replenishment_plan(spark: SparkSession, data_dir: str, model_name: str = "gb
                 F.when(order < 0, 0.0).otherwise(order).alias("order_value"))
 
 
+def stock_transfers_from(plan: DataFrame) -> DataFrame:
+    """Who sends how much surplus stock to whom, within a state.
+
+    Senders and receivers of a month, state and category each stand in a row, as
+    long as their surplus or need.  Laid side by side, every stretch between two
+    ends belongs to one sender and one receiver, which gives the transfers without
+    pairing stores.
+    """
+    group = ["month", "state", "category_code"]
+    balance = F.col("stock_on_hand") - F.col("expected_sales") - F.col("safety_stock")
+    stores = plan.select(*group, "store_id", balance.alias("balance")).filter("balance <> 0") \
+        .withColumn("sends", F.col("balance") > 0)
+    row = Window.partitionBy(*group, "sends").orderBy("store_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = stores.withColumn("end", F.sum(F.abs("balance")).over(row))
+    along = Window.partitionBy(*group).orderBy("end", "sends", "store_id")
+    back = Window.partitionBy(*group).orderBy(F.col("end").desc(), F.col("sends").desc(), F.col("store_id").desc())
+    nearest = lambda which: F.last(F.when(which, F.col("store_id")), ignorenulls=True).over(back)
+    return ends.select(
+        *group, nearest(F.col("sends")).alias("from_store"), nearest(~F.col("sends")).alias("to_store"),
+        (F.col("end") - F.coalesce(F.lag("end").over(along), F.lit(0.0))).alias("value")) \
+        .filter("from_store is not null and to_store is not null and value > 0")
+
+
+def stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surplus stock that stores of a state can pass on before anything is ordered."""
+    return stock_transfers_from(replenishment_plan(spark, data_dir))
+
+
 def executive_summary(spark: SparkSession, data_dir: str, now: datetime = L.DEFAULT_NOW):
     """Each month's sales, growth, forecast error, stock advice, stockouts, costs
     and economic setting in one row."""
