@@ -32,13 +32,13 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about :data:`SLICE_BYTES` of text;
-    a longer text is a part of its own."""
+def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds about ``limit`` bytes of text; a longer
+    text is a part of its own."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     start = total = 0
     for i, size in enumerate(sizes):
-        if i > start and total + size > SLICE_BYTES:
+        if i > start and total + size > limit:
             yield batch.slice(start, i - start)
             start, total = i, 0
         total += size

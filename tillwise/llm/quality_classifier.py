@@ -45,6 +45,8 @@ ENDING_BYTES = 4
 LONG_BYTES, GRAM = 40, 3
 #: Words with fewer neighbours in the training texts count as unseen.
 COMMON_WORD = 100
+#: Bytes of text that are pooled at a time; each takes about a hundred.
+POOLED_BYTES = 400_000
 #: Distinct words whose vectors are looked up at a time.
 BLOCK = 20_000
 #: Rows with a lower score count as poor.
@@ -118,7 +120,7 @@ def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     index = index_vectors()
     sums, seen = np.zeros((FORMS, WIDTH)), np.zeros(FORMS)
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", POOLED_BYTES):
             words, endings, first = word_forms(part.column("text"))
             inside = np.ones(max(len(words) - 1, 0), bool)
             cut = first[(first > 0) & (first < len(words))]
@@ -250,7 +252,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
 
     def features(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", POOLED_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("y"),
                      pa.array([x.tobytes() for x in pooled(part.column("text"), vectors)])],
@@ -270,7 +272,7 @@ def score(docs: DataFrame, model: Classifier) -> DataFrame:
         for batch in batches:
             if "text" not in batch.schema.names:
                 batch = batch.append_column("text", pc.struct_field(batch.column("doc"), "text"))
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", POOLED_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc"), pa.array(model.scores(pooled(part.column("text"), model.vectors)))],
                     ["doc", "score"])
