@@ -116,7 +116,8 @@ def index_vectors() -> np.ndarray:
 
 
 def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per task: the summed index vectors of each form's neighbours."""
+    """One row per task: the forms seen, and the summed index vectors and number
+    of their neighbours.  The sums are whole numbers, exact in single precision."""
     index = index_vectors()
     sums, seen = np.zeros((FORMS, WIDTH)), np.zeros(FORMS)
     for batch in batches:
@@ -132,8 +133,10 @@ def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     seen += np.bincount(forms, minlength=FORMS)
                     for d in range(WIDTH):
                         sums[:, d] += np.bincount(forms, beside[:, d], FORMS)
+    forms = np.flatnonzero(seen)
     yield pa.RecordBatch.from_arrays(
-        [pa.array([sums.tobytes()]), pa.array([seen.tobytes()])], ["sums", "seen"])
+        [pa.array([part.tobytes()]) for part in (forms.astype(np.int32), sums[forms].astype(np.float32), seen[forms])],
+        ["forms", "sums", "seen"])
 
 
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -241,9 +244,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
         .select("doc_id", "text", F.col("y").cast("double").alias("y"))
         .dropDuplicates(["doc_id"]).repartition(8, "doc_id"), "labelled")
     sums, seen = np.zeros((FORMS, WIDTH)), np.zeros(FORMS)
-    for row in sample.select("text").mapInArrow(_neighbour_sums, "sums binary, seen binary").toLocalIterator():
-        sums += np.frombuffer(row["sums"]).reshape(FORMS, WIDTH)
-        seen += np.frombuffer(row["seen"])
+    for row in sample.select("text").mapInArrow(_neighbour_sums, "forms binary, sums binary, seen binary").toLocalIterator():
+        forms = np.frombuffer(row["forms"], np.int32)
+        sums[forms] += np.frombuffer(row["sums"], np.float32).reshape(-1, WIDTH)
+        seen[forms] += np.frombuffer(row["seen"])
     # Forms that were never seen have no direction; common ones are damped.
     vectors = (sums / np.sqrt(seen + 1)[:, None]).astype(np.float32)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + np.float32(1e-3)
