@@ -233,3 +233,13 @@ def test_packed_corpus_carries_its_tokens(spark):
     docs = spark.createDataFrame([(1, "the cat"), (2, None)], "doc_id long, text string")
     rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
     assert {r["doc_id"]: len(r["ids"]) for r in rows} == {r["doc_id"]: r["length"] for r in rows} and len(rows) == 2
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<article><p class="social-policy">On welfare.</p><p>More.</p></article>', "On welfare. More."),
+    ('<article><div class="share-price-table">12 up</div><div class="share-buttons">Tweet</div></article>', "12 up"),
+    ('<p>See <a href="/market-share-report">the report</a>, please.</p>', "See the report, please."),
+    ('<article>A teaser</article><div>' + "The long story. " * 9 + '</div>', "A teaser" + " The long story." * 9),
+    ('<main>The story</main><div class="site-footer">Imprint</div>', "The story")])
+def test_names_and_links_leave_the_article_whole(page, text):
+    assert page_text.main_text(page) == text

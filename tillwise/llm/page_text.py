@@ -54,15 +54,29 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript iframe template svg".split())
 ARTICLE = frozenset("article main".split())
 ASIDE = frozenset("head nav footer aside form dialog menu select button object audio video canvas map".split())
+_ASIDE_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|"
+    r"newsletter|notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|"
+    r"toolbar|widget)")
+_LAYOUT_WORD = (
+    r"(?:area|articles?|bar|block|bottom|box|buttons?|container|global|has|icons?|inner|items?|left|links?|list|"
+    r"main|media|outer|page|panel|posts?|primary|right|secondary|section|site|top|wrap|wrapper|\d+)")
+#: Names of elements beside the article: such a word, alone or with words for its
+#: place.  Other words (``social-policy``) make it a name of something else.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|"
-    r"menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|social|"
-    r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    rf"(?:^|\s)(?:{_LAYOUT_WORD}[_-]+)*{_ASIDE_WORD}(?:[_-]+(?:{_ASIDE_WORD}|{_LAYOUT_WORD}))*(?=\s|$)", re.I)
+#: Articles with a smaller share of a page's text are teasers.
+ARTICLE_SHARE = 1 / 3
 #: An opening tag of the key closes an open element of these.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
           "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 
 
+def names_in(attributes: str) -> str:
+    """The class, id and role that a tag's attributes give."""
+    return " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
+
+
 class Branch:
     """An open element: ``asides`` are the numbers of the asides it is in, and
     ``article`` is the number of its outermost article, or 0."""
@@ -111,7 +125,7 @@ def read_page(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
                 end = re.compile(f"</{name}[^>]*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
             continue
-        if name in INLINE and not (tag[3] and ASIDE_NAMES.search(tag[3])):
+        if name in INLINE and not ASIDE_NAMES.search(names_in(tag[3])):
             if tag[1] and any(b.tag == name for b in stack[-1:]):
                 close(len(stack) - 1)
             continue
@@ -129,7 +143,7 @@ def read_page(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
         if above.tag in CLOSES.get(name, {"p"}):
             close(len(stack) - 1)
             above = stack[-1]
-        names = " ".join(a or b or c for a, b, c in NAMES.findall(tag[3])) if tag[3] else ""
+        names = names_in(tag[3])
         asides, article = above.asides, above.article
         by_tag = name in ASIDE or name == "header" and not article
         if by_tag or names and ASIDE_NAMES.search(names):
@@ -150,10 +164,13 @@ def _without_asides(blocks: list[tuple[str, int, tuple[int, ...]]], branches: li
     """What :func:`read_page` returns, from all blocks of a page."""
     # The page's article is in the fewest asides; of several, the longest counts.
     sizes: Counter[tuple[int, ...]] = Counter()
+    outside = 0
     for text, article, asides in blocks:
         if article and asides == articles[article]:
             sizes[asides] += len(text)
-    marked = bool(sizes)
+        elif not article and not asides:
+            outside += len(text)
+    marked = bool(sizes) and sum(sizes.values()) >= ARTICLE_SHARE * (outside + sum(sizes.values()))
     if marked:
         around = set(min(sizes, key=lambda a: (len(a), -sizes[a])))
     else:
