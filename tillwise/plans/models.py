@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import (calendar_columns, cyclical_month,
@@ -260,7 +260,12 @@ FEATURE_COLUMNS = [
 ]
 
 
-def _sales_features(stg_sales: DataFrame) -> DataFrame:
+#: Rows of a store before its current one that a feature may look at.
+FEATURE_ROWS_BACK = 12
+
+
+def sales_features_from(stg_sales: DataFrame, *more: Column) -> DataFrame:
+    """The features that need a store's earlier rows, with ``more`` columns."""
     w = ts.series_window(SERIES)
     cols = ["month", "state", "store_id"]
     for c in CATS:
@@ -270,10 +275,10 @@ def _sales_features(stg_sales: DataFrame) -> DataFrame:
         x = f"category_{c}_sales"
         cols += [ts.lag(x, 1, w).alias(f"prev_month_{c}"),
                  ts.lag(x, 2, w).alias(f"prev_2month_{c}"),
-                 ts.lag(x, 12, w).alias(f"prev_year_{c}"),
+                 ts.lag(x, FEATURE_ROWS_BACK, w).alias(f"prev_year_{c}"),
                  ts.rolling_mean(x, w, -3, -1).alias(f"moving_avg_3m_{c}"),
                  ts.growth(x, w).alias(f"mom_growth_{c}")]
-    return stg_sales.select(*cols)
+    return stg_sales.select(*cols, *more)
 
 
 def _economic_features(stg_fred: DataFrame) -> DataFrame:
@@ -294,9 +299,15 @@ def _economic_features(stg_fred: DataFrame) -> DataFrame:
 
 def feature_engineering_from(stg_sales: DataFrame, stg_fred: DataFrame,
                              stg_weather: DataFrame) -> DataFrame:
-    """Model-ready features per store and month (climate weather).
+    """Model-ready features per store and month (climate weather)."""
+    return feature_view_from(sales_features_from(stg_sales), stg_fred, stg_weather)
+
+
+def feature_view_from(sales_features: DataFrame, stg_fred: DataFrame,
+                      stg_weather: DataFrame) -> DataFrame:
+    """Add indicators, weather and calendar to a panel of sales features.
 
-    Weather applies to a row only when the row's year has indicator rows:
+    Needs no shuffle of the panel.  Weather applies to a row only when the row's year has indicator rows:
     the panel joins the distinct indicator years on its year, so each feature
     row appears exactly once.
     """
@@ -317,12 +328,11 @@ def feature_engineering_from(stg_sales: DataFrame, stg_fred: DataFrame,
         return panel.select(*[F.when(F.col("_has_year"), F.col(c)).alias(c) if c in flags
                               else F.col(c) for c in panel.columns])
 
-    return _features_with_weather(stg_sales, stg_fred, with_weather)
+    return _features_with_weather(sales_features, stg_fred, with_weather)
 
 
-def _features_with_weather(stg_sales: DataFrame, stg_fred: DataFrame,
+def _features_with_weather(sales_f: DataFrame, stg_fred: DataFrame,
                            add_weather) -> DataFrame:
-    sales_f = _sales_features(stg_sales)
     econ_f = _economic_features(stg_fred)
     panel = sales_f.join(F.broadcast(econ_f), "month", "left")
     panel = add_weather(panel)
@@ -354,7 +364,7 @@ def feature_engineering_observed_from(stg_sales: DataFrame, stg_fred: DataFrame,
     obs = rollup.select(F.col("state").alias("_w_state"),
                         F.col("month").alias("_w_date"), *flags)
     return _features_with_weather(
-        stg_sales, stg_fred,
+        sales_features_from(stg_sales), stg_fred,
         lambda p: p.join(obs, (p["state"] == obs["_w_state"])
                          & (p["month"] == obs["_w_date"]), "left"))
 
