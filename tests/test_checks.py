@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from tillwise.operators import quality as Q
+from tillwise.plans import checks
 
 
 def test_freshness_bands_and_missing_source(spark):
@@ -38,3 +39,17 @@ def test_orphans_count_distinct_child_keys(spark):
     child = spark.createDataFrame([("TX",), ("TX",), ("XX",), ("YY",)], "state string")
     parent = spark.createDataFrame([("TX",)], "state string")
     assert Q.orphans(child, parent, ["state"], "r").first()["orphans"] == 2
+
+
+def test_failures_are_counted_while_a_table_is_written(spark, scratch):
+    rows = [("2024-01-01", "TX", "Increase", "Maintain"), (None, "TX", "increase", None), (None, None, "Decrease", "?")]
+    mart = spark.createDataFrame(
+        rows, "month string, state string, stock_recommendation_445 string, stock_recommendation_448 string")
+    counts = checks.FailureCounts()
+    counts.watch("mart_inventory_planning", mart).write.parquet(f"{scratch}/mart")
+    assert [r[1:] for r in counts.rows()] == [
+        ("month", "not_null", 2), ("state", "not_null", 1),
+        ("stock_recommendation_445", "accepted_values", 1), ("stock_recommendation_448", "accepted_values", 1)]
+    none = checks.FailureCounts()
+    none.watch("mart_inventory_planning", mart.filter("false")).write.parquet(f"{scratch}/empty")
+    assert [r[3] for r in none.rows()] == [0, 0, 0, 0]

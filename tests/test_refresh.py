@@ -28,6 +28,18 @@ def test_two_monthly_runs_version_every_mart_row(spark, scratch):
     assert Warehouse(spark, scratch).paths("retail_metrics_snapshot") == store.paths("retail_metrics_snapshot")
 
 
+def test_tests_counted_while_writing_equal_those_run_alone(spark, scratch):
+    d = data_dir("odd")
+    try:
+        refresh.run_monthly_refresh(spark, d, scratch)
+    except refresh.QualityGateFailed:
+        pass
+    store = Warehouse(spark, scratch)
+    report = store.read("data_test_report")
+    assert same_rows(report, checks.run_data_tests(spark, d).select(*report.columns))
+    assert report.count() == 35
+
+
 def test_gate_blocks_on_any_failed_test(spark):
     # Made-up test report rows for the gate.
     rows = [("t", "c1", "not_null", 0, "pass"), ("t", "c2", "not_null", 3, "fail")]
@@ -38,7 +50,7 @@ def test_gate_blocks_on_any_failed_test(spark):
 
 
 def test_failed_gate_stops_before_the_snapshot(spark, scratch, monkeypatch):
-    def failing_report(m, raw):
+    def failing_report(m, raw, counts):
         return spark.createDataFrame(
             [("t", "c", "not_null", 1, "fail")],
             "table_name string, column_name string, rule string, failures bigint, status string")

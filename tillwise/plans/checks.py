@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import clean_state
 from tillwise.operators import quality as Q
+from tillwise.operators.warehouse import counted
 from tillwise.plans import loads as L
 from tillwise.plans.models import Models, models
 from tillwise.sources.tables import Tables
@@ -45,50 +46,93 @@ WEATHER_RANGES = [
 ]
 
 
-def not_null_report(m: Models, raw_operations: DataFrame) -> DataFrame:
-    """The 31 declared not-null tests, one row each."""
+#: Columns that must not be null, per table.
+NOT_NULL = {
+    "load_retail_sales": ["month", "state"],
+    "load_economic_indicators": ["month"],
+    "load_weather_stats": ["state", "month", "mean_temp"],
+    "business_performance": ["month", "state"],
+    "stg_census_retail_sales": ["month", "state", "category_445_sales", "category_448_sales",
+                                "category_445_share", "category_448_share"],
+    "stg_weather_stats": ["state", "month", "mean_temp", "mean_precipitation"],
+    "int_retail_metrics": ["month", "state", "category_445_sales", "category_448_sales"],
+    "mart_retail_analysis": ["state", "category_445_sales", "category_448_sales"],
+    "mart_inventory_planning": ["month", "state"],
+    "feature_engineering": ["month", "state", "target_445", "target_448"],
+}
+
+#: The values a column may have, per table (all five temperature labels that the
+#: staging model emits are accepted).
+ACCEPTED_VALUES = {
+    "stg_weather_stats": {"month": WEATHER_MONTHS, "temp_category": TEMPERATURE_LABELS},
+    "mart_inventory_planning": {"stock_recommendation_445": RECOMMENDATIONS,
+                                "stock_recommendation_448": RECOMMENDATIONS},
+}
+
+REPORT_COLUMNS = ["table_name", "column_name", "rule", "failures"]
+
+
+def _tested_tables(m: Models, raw_operations: DataFrame) -> dict[str, DataFrame]:
     i = m.inputs
-    return Q.union_all([
-        Q.not_null(i.sales, "load_retail_sales", ["month", "state"]),
-        Q.not_null(i.indicators, "load_economic_indicators", ["month"]),
-        Q.not_null(i.weather, "load_weather_stats", ["state", "month", "mean_temp"]),
-        Q.not_null(raw_operations, "business_performance", ["month", "state"]),
-        Q.not_null(m.stg_census_retail_sales, "stg_census_retail_sales",
-                   ["month", "state", "category_445_sales", "category_448_sales",
-                    "category_445_share", "category_448_share"]),
-        Q.not_null(m.stg_weather_stats, "stg_weather_stats",
-                   ["state", "month", "mean_temp", "mean_precipitation"]),
-        Q.not_null(m.int_retail_metrics, "int_retail_metrics",
-                   ["month", "state", "category_445_sales", "category_448_sales"]),
-        Q.not_null(m.mart_retail_analysis, "mart_retail_analysis",
-                   ["state", "category_445_sales", "category_448_sales"]),
-        Q.not_null(m.mart_inventory_planning, "mart_inventory_planning",
-                   ["month", "state"]),
-        Q.not_null(m.feature_engineering, "feature_engineering",
-                   ["month", "state", "target_445", "target_448"]),
-    ])
+    loaded = {"load_retail_sales": i.sales, "load_economic_indicators": i.indicators,
+              "load_weather_stats": i.weather, "business_performance": raw_operations}
+    return loaded | {name: getattr(m, name) for name in NOT_NULL if name not in loaded}
 
 
-def accepted_values_report(m: Models) -> DataFrame:
-    """The four declared accepted-value tests (all five temperature labels
-    the staging model emits are accepted)."""
-    return Q.union_all([
-        Q.accepted_values(m.stg_weather_stats, "stg_weather_stats", "month",
-                          WEATHER_MONTHS),
-        Q.accepted_values(m.stg_weather_stats, "stg_weather_stats", "temp_category",
-                          TEMPERATURE_LABELS),
-        Q.accepted_values(m.mart_inventory_planning, "mart_inventory_planning",
-                          "stock_recommendation_445", RECOMMENDATIONS),
-        Q.accepted_values(m.mart_inventory_planning, "mart_inventory_planning",
-                          "stock_recommendation_448", RECOMMENDATIONS),
-    ])
+def declared_tests(table: str) -> list[tuple[tuple[str, str, str], Column]]:
+    """The declared tests of a table: labels and the condition of a failing row."""
+    return [*[((table, c, "not_null"), F.col(c).isNull()) for c in NOT_NULL[table]],
+            *[((table, c, "accepted_values"), F.col(c).isNotNull() & ~F.col(c).isin(*values))
+              for c, values in ACCEPTED_VALUES.get(table, {}).items()]]
+
+
+class FailureCounts:
+    """Failures of declared tests, counted while the tested rows pass by.
+
+    ``watch`` marks a table within a job that writes it, or something made from
+    it; once that job is done, ``rows`` has the counts, and no test needs a scan
+    of its own.
+    """
+
+    def __init__(self) -> None:
+        self.seen: dict[str, Observation] = {}
+
+    def watch(self, table: str, df: DataFrame) -> DataFrame:
+        df, self.seen[table] = counted(df, **{
+            f"test_{i}": F.count_if(failing) for i, (_, failing) in enumerate(declared_tests(table))})
+        return df
 
+    def rows(self) -> list[tuple[str, str, str, int]]:
+        # A table without rows may leave no counts.
+        return [(*labels, seen.get.get(f"test_{i}", 0)) for table, seen in self.seen.items()
+                for i, (labels, _) in enumerate(declared_tests(table))]
 
-def data_tests_report(m: Models, raw_operations: DataFrame) -> DataFrame:
-    """All 35 declared tests with pass / fail."""
-    rep = not_null_report(m, raw_operations).unionByName(accepted_values_report(m))
-    return rep.withColumn("status", F.when(F.col("failures") == 0, "pass")
-                          .otherwise("fail"))
+
+def not_null_report(m: Models, raw_operations: DataFrame) -> DataFrame:
+    """The 31 declared not-null tests, one row each."""
+    tables = _tested_tables(m, raw_operations)
+    return Q.union_all([Q.not_null(tables[t], t, columns) for t, columns in NOT_NULL.items()])
+
+
+def accepted_values_report(m: Models) -> DataFrame:
+    """The four declared accepted-value tests."""
+    return Q.union_all([Q.accepted_values(getattr(m, t), t, column, values)
+                        for t, columns in ACCEPTED_VALUES.items() for column, values in columns.items()])
+
+
+def data_tests_report(m: Models, raw_operations: DataFrame, counts: FailureCounts | None = None) -> DataFrame:
+    """All 35 declared tests with pass / fail.
+
+    Each table is scanned once for all its tests, and not at all if ``counts``
+    has watched it.
+    """
+    watched = counts.seen if counts else {}
+    parts = [Q.rule_counts(df, declared_tests(t)).toDF(*REPORT_COLUMNS)
+             for t, df in _tested_tables(m, raw_operations).items() if t not in watched]
+    if watched:
+        parts.append(raw_operations.sparkSession.createDataFrame(
+            counts.rows(), "table_name string, column_name string, rule string, failures bigint"))
+    return Q.union_all(parts).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
 def gate_from(report: DataFrame) -> DataFrame:
