@@ -77,6 +77,52 @@ def test_common_passage_does_not_hide_links(spark, monkeypatch):
     assert found == Counter(map(tuple, ngram_join.near_duplicates(rows).collect()))
 
 
+def near_copies(edits, n=150):
+    """Made-up copies of one text, a few words of each replaced."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(9999)}" for _ in range(150)]
+    texts = []
+    for i in range(n):
+        copy = list(base)
+        for k in range(edits):
+            copy[rng.randrange(150)] = f"n{i}x{k}"
+        texts.append(" ".join(copy))
+    return texts
+
+
+def test_close_pairs_are_found_without_a_leader():
+    """Sketches of 64-bit integers with the sign bit set count like all others."""
+    sets = list(ngram_join.shingle_sets(pa.array(near_copies(1))))
+    linked = {(i, j) for i in range(0, 150, 2) for j in [i + 1]
+              if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))}
+    assert len(linked) == 75
+    rows = teams([i // 2 for i in range(150)], sets)
+    assert sum(len(found) for found in ngram_join._ties(iter([rows[:31], rows[31:]]))) == 75
+
+
+def test_large_group_of_near_copies_gives_few_pairs():
+    sets = list(ngram_join.shingle_sets(pa.array(near_copies(1))))
+    assert sum(len(found) for found in ngram_join._ties(iter([teams([7] * 150, sets)]))) == 149
+
+
+def teams(team, sets):
+    nodes = pa.array([ngram_join.set_id(s) for s in sets])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(team), pa.array([-1] * len(sets)), nodes, nodes, pa.array([len(s) for s in sets]),
+         pa.array([ngram_join.bit_sketch(s) for s in sets], pa.list_(pa.int64())),
+         pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+        ["team", "side", "node", "root", "size", "sketch", "shingles"])
+
+
+def test_sketches_of_unlike_lengths_are_compared():
+    rng = np.random.default_rng(4)
+    one = np.unique(rng.integers(1, 2**63, 1100).astype(np.uint64))
+    a, b = ngram_join.bit_sketch(one), ngram_join.bit_sketch(one[:1000])
+    assert len(a) == 2 * len(b)
+    apart = ngram_join.bits_apart(np.r_[a, b].view(np.uint64), np.array([len(a), len(b)]), np.array([0]), np.array([1]))
+    assert 80 < apart[0] <= 100
+
+
 def test_sketch_blocks_meet_for_every_similar_pair():
     rng = np.random.default_rng(3)
     for size in (4, 5, 9, 40, 333):

@@ -11,15 +11,16 @@ of 0.8 or more.  The join is exact:
 3. Similar sets have similar sizes, and their size bounds that difference.  So
    within a band of sizes, a pair that links must agree in a known number of
    blocks (pigeonhole).  Blocks are joined on their value.
-4. Pairs that agree often enough are first compared on a short parity sketch of
-   single bits, whose Hamming distance is no larger than the sets' difference
-   either; what passes is verified on the full sets.
+4. Pairs that agree often enough are compared on a short parity sketch of single
+   bits, whose Hamming distance is no larger than the sets' difference either.
+   What passes ties two classes into one cluster, so every link lies in a cluster.
+5. The full sets of a cluster meet in one task, or in one per two blocks of a
+   large cluster, and are compared there.
 
-A large group of near copies would agree pairwise everywhere.  Therefore each
-block value first links its holders to one leader; only holders that are still
-in different components are then compared with each other, inside tasks, and
-only pairs with close sketches become rows.  Components, which are
-all that is returned, do not change by that.
+Only components are returned, so a task never lists all pairs of a large group: it
+gives just those that tie together what was apart.  For the same reason each block
+value first ties its holders to one leader; only holders that are still in
+different clusters are then compared with each other.
 
 Words are runs of non-white-space bytes with A-Z in lower case.  Texts of fewer
 than five words have their whole word sequence as their only shingle; null or
@@ -36,7 +37,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.graphs import components, small_side
@@ -47,9 +48,12 @@ from tillwise.sources.tables import read_table
 WORDS = 5
 #: Blocks in which two linked sets must agree, at least.
 AGREE = 2
-#: Holders of one block value that a task compares with as many others at a time.
+#: Members of one group that a task compares with as many others at a time, and
+#: the shingles that they may have together.
 HOLDERS = 2048
-#: Bits of the short sketch that candidates are compared on.
+HELD_SHINGLES = 2_000_000
+#: Bits of the short sketch that candidates are compared on, at least.  Larger sets
+#: have the next power of two, so that unlike ones always differ in enough bits.
 SKETCH_BITS = 1024
 _FACTORS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -75,9 +79,32 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def bit_sketch(shingles: np.ndarray) -> np.ndarray:
-    """The parity of the number of shingles at each bit, as 64-bit integers."""
-    bits = (mix(shingles + np.uint64(1)) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    return np.packbits((np.bincount(bits, minlength=SKETCH_BITS) & 1).astype(bool)).view(np.int64)
+    """The parity of the number of shingles at each bit, as 64-bit integers.
+
+    The XOR of a sketch's halves is the set's sketch of half as many bits.
+    """
+    width = max(SKETCH_BITS, 1 << (len(shingles) - 1).bit_length())
+    bits = (mix(shingles + np.uint64(1)) % np.uint64(width)).astype(np.int64)
+    return np.packbits((np.bincount(bits, minlength=width) & 1).astype(bool)).view(np.int64)
+
+
+def bits_apart(flat: np.ndarray, words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits the sketches ``a`` and ``b`` differ, pair by pair.
+
+    ``flat`` holds all sketches one after the other, ``words`` their lengths.  The
+    longer one of a pair has at most twice the other's length and is folded.
+    """
+    first = np.cumsum(words) - words
+    short, apart = np.minimum(words[a], words[b]), np.zeros(len(a), np.int64)
+    for width in np.unique(short):
+        def rows(of: np.ndarray) -> np.ndarray:
+            at = first[of][:, None] + np.arange(width)
+            found, longer = flat[at], words[of] > width
+            found[longer] ^= flat[at[longer] + width]
+            return found
+        same = short == width
+        apart[same] = np.bitwise_count(rows(a[same]) ^ rows(b[same])).sum(axis=1, dtype=np.int64)
+    return apart
 
 
 def _bands() -> list[int]:
@@ -149,32 +176,50 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ["key", "node"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], whole: bool = False) -> Iterator[pa.RecordBatch]:
+    """The class, size and short sketch of each text, and its ``whole`` set if
+    wanted; a task gives equal sets once."""
+    seen = set()
     for batch in batches:
         for part in slices(batch, "text"):
-            rows = [(node, len(s), bit_sketch(s), s.view(np.int64)) for node, s in
-                    zip(part.column("node").to_pylist(), shingle_sets(part.column("text")))
-                    if len(s) and set_id(s) == node]
+            rows = []
+            for s in shingle_sets(part.column("text")):
+                if len(s) and (node := set_id(s)) not in seen:
+                    seen.add(node)
+                    rows.append((node, len(s), bit_sketch(s), s.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
-                    [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())])],
-                ["node", "size", "sketch", "shingles"])
+                    [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())][:3 + whole])],
+                ["node", "size", "sketch", "shingles"][:3 + whole])
+
 
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _sketches(batches, whole=True)
+
+
+def _texts_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts of the rows whose id one of ``classes`` (column ``id``) has."""
+    ids = materialize(classes.select("id").distinct(), "ids")
+    return docs.join(small_side(ids), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
+
+
+def _near(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of classes whose sketches are close enough."""
+    side = lambda node: sketches.select(
+        F.col("node").alias(node), F.col("size").alias(f"size_{node}"), F.col("sketch").alias(f"sketch_{node}"))
+    xor = lambda x, y: x.bitwiseXOR(y)
+
+    def folded(own: str, other: str) -> Column:
+        half = F.size(other)
+        return F.when(F.size(own) > half, F.zip_with(
+            F.slice(own, 1, half), F.slice(own, half + 1, half), xor)).otherwise(F.col(own))
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of classes whose full sets are similar."""
-    side = lambda node, *columns: sets.select(
-        F.col("node").alias(node), *[F.col(c).alias(f"{c}_{node}") for c in columns])
-    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+    apart = F.aggregate(F.zip_with(folded("sketch_a", "sketch_b"), folded("sketch_b", "sketch_a"),
+                                   lambda x, y: F.bit_count(xor(x, y))),
                         F.lit(0), lambda total, bits: total + bits)
-    near = materialize(
-        pairs.join(side("a", "size", "sketch"), "a").join(side("b", "size", "sketch"), "b")
-        .filter((F.least("size_a", "size_b") * 5 >= F.greatest("size_a", "size_b") * 4)
-                & (apart * 9 <= F.col("size_a") + F.col("size_b"))).select("a", "b"), "candidates")
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (near.join(side("a", "size", "shingles"), "a").join(side("b", "size", "shingles"), "b")
-            .withColumn("common", common)
-            .filter("100 * common >= 80 * (size_a + size_b - common)").select("a", "b"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .filter((F.least("size_a", "size_b") * 5 >= F.greatest("size_a", "size_b") * 4)
+                    & (apart * 9 <= F.col("size_a") + F.col("size_b"))).select("a", "b"))
 
 
 def _paired(held: DataFrame, other: DataFrame, key: str) -> DataFrame:
@@ -184,76 +229,103 @@ def _paired(held: DataFrame, other: DataFrame, key: str) -> DataFrame:
             .agg(F.count("*").alias("agree")))
 
 
-def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs within each group of rows that their sketches let through.
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets link."""
+    common = len(a) + len(b) - len(np.union1d(a, b))
+    return 100 * common >= 80 * (len(a) + len(b) - common)
 
-    Rows arrive sorted by ``team``.  Every row is compared with those up to the
-    end of its group, a distance at a time, so all groups move on together.
-    """
-    held: pa.Table | None = None
-
-    def compared(rows: pa.Table) -> pa.RecordBatch:
-        team, side, node, root, size = (rows.column(c).to_numpy() for c in ("team", "side", "node", "root", "size"))
-        sketch = pc.list_flatten(rows.column("sketch")).to_numpy().reshape(len(team), -1)
-        end = np.searchsorted(team, team, "right")
-        at, pairs, distance = np.arange(len(team)), [np.zeros((0, 2), np.int64)], 1
-        while len(at := at[at + distance < end[at]]):
-            a, b = at, at + distance
-            # Teams of two blocks compare across them; each block has its own team.
-            fits = ((root[a] != root[b]) & (side[a] != side[b]) | (side[a] < 0) & (root[a] != root[b])) \
-                & (np.minimum(size[a], size[b]) * 5 >= np.maximum(size[a], size[b]) * 4)
-            a, b = a[fits], b[fits]
-            apart = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
-            near = apart * 9 <= size[a] + size[b]
-            pairs.append(np.sort(np.column_stack([node[a[near]], node[b[near]]]), axis=1))
-            distance += 1
-        found = np.unique(np.concatenate(pairs), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
+def _tied(rows: pa.Table) -> pa.RecordBatch:
+    """Pairs that tie together the roots of each team, as far as they belong together.
+
+    Two rows do if their sketches are close and, where the rows have them, their
+    full sets are similar.  Every row is compared with those up to the end of its
+    team, a distance at a time, so all teams move on together; rows whose roots
+    are tied already are passed over.
+    """
+    team, side, node, root, size = (rows.column(c).to_numpy() for c in ("team", "side", "node", "root", "size"))
+    # Unsigned, as numpy counts the bits of a negative number's absolute value.
+    sketches = pc.list_flatten(rows.column("sketch")).to_numpy().view(np.uint64)
+    words = pc.list_value_length(rows.column("sketch")).to_numpy()
+    if whole := "shingles" in rows.column_names:
+        shingles = np.split(pc.list_flatten(rows.column("shingles")).to_numpy().view(np.uint64), np.cumsum(size)[:-1])
+    start, end = np.searchsorted(team, team), np.searchsorted(team, team, "right")
+    names, label = np.unique(root, return_inverse=True)
+    parent = np.arange(len(names))
+
+    def top(x: int) -> int:
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    at, pairs, distance, changed = np.arange(len(team)), [], 1, True
+    while len(at := at[at + distance < end[at]]):
+        if changed:  # teams with one root left are done
+            while (parent[parent] != parent).any():
+                parent = parent[parent]
+            label = parent[label]
+            firsts = np.unique(start)
+            several = np.minimum.reduceat(label, firsts) != np.maximum.reduceat(label, firsts)
+            at = at[several[np.searchsorted(firsts, start[at])]]
+            changed = False
+        a, b = at, at + distance
+        # Teams of two blocks compare across them; each block has its own team.
+        fits = ((label[a] != label[b]) & ((side[a] != side[b]) | (side[a] < 0))
+                & (np.minimum(size[a], size[b]) * 5 >= np.maximum(size[a], size[b]) * 4))
+        a, b = a[fits], b[fits]
+        near = bits_apart(sketches, words, a, b) * 9 <= size[a] + size[b]
+        for i, j in zip(a[near].tolist(), b[near].tolist()):
+            x, y = top(label[i]), top(label[j])
+            if x != y and (not whole or _similar(shingles[i], shingles[j])):
+                parent[max(x, y)] = min(x, y)
+                pairs.append((node[i], node[j]))
+                changed = True
+        distance += 1
+    found = np.array(pairs, np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+
+def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`_tied` for rows that arrive sorted by ``team``."""
+    held: list[pa.RecordBatch] = []  # the last team may go on in the next batch
     for batch in batches:
         if not len(batch):
             continue
-        rows = pa.Table.from_batches([batch])
-        held = pa.concat_tables([held, rows]).combine_chunks() if held else rows
-        # The last group may go on in the next batch.
-        team = held.column("team").to_numpy()
-        whole = int(np.searchsorted(team, team[-1]))
-        if whole:
-            yield compared(held.slice(0, whole))
-            held = held.slice(whole)
+        team = batch.column("team").to_numpy()
+        last = int(np.searchsorted(team, team[-1]))
+        if held and held[0].column("team")[-1].as_py() != team[-1] or last:
+            yield _tied(pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks())
+            held = []
+        held.append(batch.slice(last))
     if held:
-        yield compared(held)
+        yield _tied(pa.Table.from_batches(held).combine_chunks())
 
 
-def _close_pairs(holders: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of classes in different components that share a block value and
-    whose short sketches are close enough.
+def _teams(members: DataFrame, group: str) -> DataFrame:
+    """``members`` with the columns ``team`` and ``side``: each group is cut into
+    its number of ``blocks``, and every two blocks of it meet in a team."""
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (members.withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("team", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
+            .withColumn("side", F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own"))))
 
-    ``holders`` has the columns ``key``, ``node``, ``root`` and, per key, the
-    number of ``holders``.  A value's holders are cut into blocks of at most
-    about :data:`HOLDERS`, and every pair of blocks is compared in one task: no
-    task holds more than two blocks, and only pairs that pass leave it.
-    """
-    blocks = F.ceil(F.col("holders") / HOLDERS).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = (holders.withColumn("blocks", blocks).withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", "root", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("team"),
-                     F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side")))
-    return (dealt.join(sets.select("node", "size", "sketch"), "node")
-            .repartition("team").sortWithinPartitions("team")
-            .select("team", "side", "node", "root", "size", "sketch").mapInArrow(_close, "a long, b long").distinct())
+
+def _compared(members: DataFrame, *more: str) -> DataFrame:
+    """The pairs of :func:`_tied` in all teams."""
+    return (members.select("team", "side", "node", "root", "size", "sketch", *more)
+            .repartition("team").sortWithinPartitions("team").mapInArrow(_ties, "a long, b long"))
 
 
-def _linked(shared: DataFrame, sets: DataFrame) -> DataFrame:
-    """Columns ``node`` and ``root`` for the classes that link with another.
+def _clusters(shared: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Columns ``node`` and ``root`` for the classes that may link with another.
 
     ``shared`` holds the block values that several classes have.
     """
     edges: list[DataFrame] = []
 
     def settle(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        edges.append(materialize(_verified(pairs.select("a", "b"), sets), "links"))
+        edges.append(materialize(pairs, "close"))
         stars = components(reduce(DataFrame.unionByName, edges))
         return shared.join(stars, "node", "left").select(
             "key", "node", F.coalesce("root", "node").alias("root")), stars
@@ -262,15 +334,30 @@ def _linked(shared: DataFrame, sets: DataFrame) -> DataFrame:
     for leader in (F.min, F.max):
         first = held.groupBy("key").agg(leader(F.struct("node", "root")).alias("o")).select(
             "key", F.col("o.node").alias("other"), F.col("o.root").alias("other_root"))
-        held, _ = settle(_paired(held, first, "key").filter(F.col("agree") >= AGREE))
-    # What is left: values held in several components, such as those of a passage
+        held, _ = settle(_near(_paired(held, first, "key").filter(F.col("agree") >= AGREE), sketches))
+    # What is left: values held in several clusters, such as those of a passage
     # that many texts quote.  Values with the same holders say the same.
     values = (held.groupBy("key").agg(
         F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("who"),
         F.min("root").alias("x"), F.max("root").alias("y"))
-        .filter("x <> y").groupBy("holders", "who").agg(F.min("key").alias("key")))
-    held = materialize(held.join(values.select("key", "holders"), "key"), "blocks")
-    return settle(materialize(_close_pairs(held, sets), "close"))[1]
+        .filter("x <> y").groupBy("holders", "who").agg(F.min("key").alias("key"))
+        .select("key", F.ceil(F.col("holders") / HOLDERS).cast("int").alias("blocks")))
+    held = materialize(held.join(values, "key"), "blocks")
+    return settle(_compared(_teams(held, "key").join(sketches, "node")))[1]
+
+
+def _linked(clusters: DataFrame, wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Columns ``node`` and ``root`` for the classes that link with another."""
+    members = clusters.select("node", F.col("root").alias("cluster"))
+    members = members.unionByName(members.select(F.col("cluster").alias("node"), "cluster").distinct())
+    members = materialize(members.join(wanted, "node"), "members")
+    blocks = members.groupBy("cluster").agg(F.ceil(F.greatest(
+        F.count("*") / HOLDERS, F.sum("n_shingles") / HELD_SHINGLES)).cast("int").alias("blocks"))
+    dealt = materialize(members.join(blocks, "cluster").select("node", "cluster", "blocks"), "members")
+    sets = _texts_of(docs, members).mapInArrow(
+        _sets, "node long, size long, sketch array<long>, shingles array<long>")
+    met = _teams(sets.join(small_side(dealt), "node"), "cluster").withColumn("root", F.col("node"))
+    return components(materialize(_compared(met, "shingles"), "links"))
 
 
 def _rooted(docs: DataFrame) -> DataFrame:
@@ -286,12 +373,11 @@ def _rooted(docs: DataFrame) -> DataFrame:
                              .select("key", "node").distinct(), "blocks")
         wanted = materialize(
             classes.join(shared.select("node").distinct(), "node").groupBy("node")
-            .agg(F.min("doc_id").alias("id")), "classes")
-        sets = materialize(
-            docs.join(small_side(wanted), F.col("doc_id").eqNullSafe(F.col("id")))
-            .select("node", "text").mapInArrow(_sets, "node long, size long, sketch array<long>, shingles array<long>")
-            .dropDuplicates(["node"]), "sets")
-        stars = materialize(_linked(shared, sets), "components", keep=True)
+            .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles")), "classes")
+        sketches = materialize(
+            _texts_of(docs, wanted).mapInArrow(_sketches, "node long, size long, sketch array<long>")
+            .join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sketches")
+        stars = materialize(_linked(_clusters(shared, sketches), wanted, docs), "components", keep=True)
     return classes.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
