@@ -3,7 +3,8 @@
 Each stage reads what the one before it kept: poor texts go, then texts that
 fail the quality rules, then near duplicates, then passages that repeat across
 documents; what is left is packed into sequences.  Between stages the rows are
-stored as Parquet below the session's checkpoint folder.
+stored as Parquet below the session's checkpoint folder, until the next stage is
+through.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm import ngram_join, packing, quality_classifier, quality_rules, repeated_text
-from tillwise.session import materialize
+from tillwise.session import materialize, scratch_tables
 from tillwise.sources.tables import read_table
 
 
@@ -52,6 +53,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; returns the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
+    read: list[str] = []
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with scratch_tables(spark) as made:
+            docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+            written = made.pop()
+            made += read
+            read = [written]
     return docs

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.conftest import data_dir
+from tillwise import session
 from tillwise.llm import packing
 
 
@@ -27,3 +28,14 @@ def test_all_stages(spark):
             assert offset == end
             end += length
         assert end <= packing.CAPACITY
+
+
+def test_only_the_last_stage_stays_stored(spark, scratch, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [
+        ("first", lambda spark, docs, folder: docs.filter("doc_id % 2 = 0")),
+        ("second", lambda spark, docs, folder: session.materialize(docs.filter("doc_id % 3 = 0"), "aside"))])
+    monkeypatch.setattr(session, "checkpoint_root", lambda spark: scratch)
+    ids = {r["doc_id"] for r in corpus_pipeline.run(spark, data_dir("sf0.001")).select("doc_id").collect()}
+    assert ids and all(i % 6 == 0 for i in ids)
+    assert {name: len(os.listdir(f"{scratch}/{name}")) for name in os.listdir(scratch)} == {
+        "first": 0, "second": 1, "aside": 0}

@@ -5,11 +5,13 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tillwise import session
 from tillwise.llm import ngram_join, quality_classifier, quality_rules, repeated_text
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -194,6 +196,16 @@ def test_a_bad_host_loses_all_its_documents(spark):
     assert {r["doc_id"] for r in kept.collect()} == {*range(40), 202, 203}
 
 
+def test_verdicts_are_stored_without_the_texts(spark, scratch, monkeypatch):
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"{rng.getrandbits(64):x}" for _ in range(2000)), "x") for i in range(30)]
+    docs = spark.createDataFrame(rows + [(30, "few words", "x")], "doc_id long, text string, source string")
+    monkeypatch.setattr(session, "checkpoint_root", lambda spark: scratch)
+    assert quality_rules.filter_documents(docs).count() == 30
+    stored = sum(p.stat().st_size for p in Path(scratch).rglob("*.parquet"))
+    assert 0 < stored < sum(len(r[1]) for r in rows) / 5
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert ngram_join.near_duplicates(empty).count() == 0

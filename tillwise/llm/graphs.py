@@ -1,8 +1,8 @@
-"""Connected components and size-checked joins for the similarity operators."""
+"""Connected components and size-checked joins for the text operators."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.session import materialize
@@ -22,6 +22,25 @@ def small_side(df: DataFrame, elements: str | None = None) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def version(*columns: str) -> Column:
+    """A hash of ``text`` and other columns, to tell rows that share an id apart."""
+    return F.xxhash64(F.isnull("text"), "text", *columns)
+
+
+def without(docs: DataFrame, rejected: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` without the ``rejected`` rows, which are given by ``doc_id`` and
+    the :func:`version` of their text and ``columns``.
+
+    A verdict on texts is stored this way, without a second copy of them.
+    """
+    rejected = materialize(rejected.select(
+        F.col("doc_id").alias("rejected_id"), F.col("version").alias("rejected_version")), "rejected")
+    return docs.alias("docs").join(
+        small_side(rejected).alias("rejected"),
+        F.col("docs.doc_id").eqNullSafe(F.col("rejected.rejected_id"))
+        & (version(*columns) == F.col("rejected.rejected_version")), "left_anti")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Columns ``node`` and ``root``: the smallest node that each node with an
     edge can reach.  ``edges`` has the columns ``a`` and ``b`` of one type.

@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+#: Bytes of text that are hashed at a time; each takes up to a hundred.
+SLICE_BYTES = 500_000
 _BASE = 0x9E3779B97F4A7C15
 
 

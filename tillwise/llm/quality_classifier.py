@@ -29,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.graphs import version, without
 from tillwise.llm.hashing import hash_spans, mix, slices, spaces, utf8
 from tillwise.session import materialize
 from tillwise.sources.tables import read_table
@@ -287,8 +288,8 @@ def score(docs: DataFrame, model: Classifier) -> DataFrame:
 def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` with a score of at least :data:`THRESHOLD`."""
     model = fit(docs, labels)
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    return score(packed, model).filter(F.col("score") >= THRESHOLD).select("doc.*")
+    scored = score(docs.select(F.struct("doc_id", version().alias("version")).alias("doc"), "text"), model)
+    return without(docs, scored.filter(F.col("score") < THRESHOLD).select("doc.*"))
 
 
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.graphs import version, without
 from tillwise.session import materialize
 from tillwise.sources.tables import read_table
 
@@ -131,9 +132,8 @@ def judge(counted: DataFrame, host: str) -> DataFrame:
 def filter_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the rules, with all their columns."""
     counted = rule_counts(docs, F.col("text"), [
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-        F.col("source").alias("domain")])
-    return judge(materialize(counted, "rule-counts"), "domain").filter("kept").select("doc.*")
+        F.col("doc_id"), version("source").alias("version"), F.col("source")])
+    return without(docs, judge(materialize(counted, "rule-counts"), "source").filter("not kept"), "source")
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
